@@ -57,3 +57,28 @@ def space_tokens(cleaned: Column) -> Column:
 def word_tokens(text: Column) -> Column:
     """Lower-cased runs of Unicode letters and digits, for keyword rules."""
     return F.filter(F.split(F.lower(text), NON_WORD_PATTERN), lambda t: t != "")
+
+
+# The cleaning chain as a DuckDB expression over ``{col}``, for reference SQL.
+# DuckDB replaces only the first match unless given the 'g' option.
+CLEANING_DUCKDB_TEMPLATE = (
+    "regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace("
+    "regexp_replace(regexp_replace(lower({col}), '{rt}', ' ', 'g'), '(@[A-Za-z0-9_]+)', ' ', 'g'), "
+    "'(#[A-Za-z0-9_]+)', ' ', 'g'), 'https?://[A-Za-z0-9./]*', ' ', 'g'), '([^A-Za-z0-9 ])', ' ', 'g'), "
+    "'(\\s+[A-Za-z]\\s+)', ' ', 'g'), '\\s+ ', ' ', 'g')"
+)
+
+
+def cleaning_steps_duckdb(col: str) -> list[str]:
+    """The eight intermediate values of the cleaning chain as DuckDB SQL."""
+    steps = [f"lower({col})"]
+    for pattern in (RETWEET_PATTERN, MENTION_PATTERN, HASHTAG_WORD_PATTERN, LINK_PATTERN,
+                    SYMBOL_PATTERN, LONE_LETTER_PATTERN, SPACE_RUN_PATTERN):
+        steps.append(f"regexp_replace({steps[-1]}, '{pattern}', ' ', 'g')")
+    return steps
+
+
+def cleaning_duckdb(col: str, strip_retweet: bool = False) -> str:
+    """The cleaning chain as DuckDB SQL over column ``col``."""
+    rt = LOWER_RETWEET_PATTERN if strip_retweet else RETWEET_PATTERN
+    return CLEANING_DUCKDB_TEMPLATE.format(col=col, rt=rt)

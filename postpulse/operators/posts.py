@@ -54,7 +54,7 @@ WITH r AS (
       CASE WHEN text IS NULL THEN 'null_text' END,
       CASE WHEN epoch_us(received_at) - epoch_us(created_at) > 120000000 THEN 'late' END,
       CASE WHEN ROW_NUMBER() OVER (PARTITION BY post_id ORDER BY received_at) > 1 THEN 'repeat' END
-    ], x -> x IS NOT NULL) AS reasons
+    ], lambda x: x IS NOT NULL) AS reasons
   FROM posts)
 SELECT post_id, received_at, list_sort(reasons) AS reasons FROM r WHERE len(reasons) > 0
 """

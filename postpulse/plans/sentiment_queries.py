@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.numeric import percent_half_up
-from postpulse.functions.text import clean_text, cleaning_steps, extract_hashtags
+from postpulse.functions.text import (clean_text, cleaning_duckdb, cleaning_steps,
+                                     cleaning_steps_duckdb, extract_hashtags)
 from postpulse.operators import sentiment as S
 from postpulse.operators.posts import dedupe
 from postpulse.operators.rules import current_rules, match_rules
@@ -14,6 +15,104 @@ from postpulse.operators.tokens import token_frequencies, unknown_tokens
 from postpulse.plans.common import load
 from postpulse.session import broadcast_if_small
 
+# Reference SQL (DuckDB). The scoring SQL is written differently from the Spark
+# plan on purpose: tokens are unnested with their positions and the modifiers
+# before each token come from ``lag`` windows.
+CLEANED_POSTS_SQL = f"SELECT post_id, text, {cleaning_duckdb('text')} AS cleaned_text FROM posts"
+
+CLEANING_STEPS_SQL = "SELECT post_id, " + ", ".join(
+    f"{e} AS step{i}" for i, e in enumerate(cleaning_steps_duckdb("text"), start=1)) + " FROM posts"
+
+CLEANED_POSTS_WITHOUT_RETWEET_SQL = (
+    f"SELECT post_id, {cleaning_duckdb('text', strip_retweet=True)} AS cleaned_text FROM posts")
+
+CLEANED_DOCUMENTS_SQL = f"SELECT doc_id, {cleaning_duckdb('text')} AS cleaned_text FROM documents"
+
+_FIRST_RECEIVED = """
+first_rows AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY post_id ORDER BY received_at) AS rn
+                              FROM posts) WHERE rn = 1)"""
+
+_SCORES_CTE = """
+toks AS (SELECT k, cleaned, list_filter(string_split(cleaned, ' '), lambda x: x <> '') AS t FROM cleaned_rows),
+pos AS (SELECT k, UNNEST(t) AS tok, UNNEST(generate_series(1, len(t))) AS i FROM toks),
+ctx AS (SELECT k, i, tok,
+          lag(tok, 1) OVER w AS p1, lag(tok, 2) OVER w AS p2, lag(tok, 3) OVER w AS p3,
+          MIN(CASE WHEN tok = 'but' THEN i END) OVER (PARTITION BY k) AS but_i
+        FROM pos WINDOW w AS (PARTITION BY k ORDER BY i)),
+val AS (SELECT c.*, l.valence AS v, m1.kind AS k1, m2.kind AS k2, m3.kind AS k3
+        FROM ctx c JOIN lexicon l ON l.token = c.tok AND l.kind = 'valence' AND l.valence <> 0
+        LEFT JOIN lexicon m1 ON m1.token = c.p1 AND m1.kind IN ('booster', 'dampener', 'negator')
+        LEFT JOIN lexicon m2 ON m2.token = c.p2 AND m2.kind IN ('booster', 'dampener', 'negator')
+        LEFT JOIN lexicon m3 ON m3.token = c.p3 AND m3.kind IN ('booster', 'dampener', 'negator')),
+adj AS (SELECT k, (v + sign(v) * (
+            (CASE k1 WHEN 'booster' THEN 0.293 WHEN 'dampener' THEN -0.293 ELSE 0 END)
+          + (CASE k2 WHEN 'booster' THEN 0.293 * 0.95 WHEN 'dampener' THEN -0.293 * 0.95 ELSE 0 END)
+          + (CASE k3 WHEN 'booster' THEN 0.293 * 0.9 WHEN 'dampener' THEN -0.293 * 0.9 ELSE 0 END)))
+          * pow(-0.74, (CASE WHEN k1 = 'negator' THEN 1 ELSE 0 END) + (CASE WHEN k2 = 'negator' THEN 1 ELSE 0 END)
+                       + (CASE WHEN k3 = 'negator' THEN 1 ELSE 0 END))
+          * (CASE WHEN but_i IS NULL THEN 1.0 WHEN i < but_i THEN 0.5 WHEN i > but_i THEN 1.5 ELSE 1.0 END) AS a
+        FROM val),
+agg AS (SELECT k, SUM(a) AS s, SUM(CASE WHEN a > 0 THEN a + 1 ELSE 0 END) AS p_sum,
+               SUM(CASE WHEN a < 0 THEN 1 - a ELSE 0 END) AS n_sum, COUNT(*) AS nz FROM adj GROUP BY k),
+tot AS (SELECT t.k, t.cleaned, COALESCE(s, 0) AS s, COALESCE(p_sum, 0) AS p_sum, COALESCE(n_sum, 0) AS n_sum,
+               len(t.t) - COALESCE(nz, 0) AS z, COALESCE(p_sum, 0) + COALESCE(n_sum, 0) + len(t.t) - COALESCE(nz, 0) AS total
+        FROM toks t LEFT JOIN agg USING (k)),
+scores AS (SELECT k,
+  CASE WHEN cleaned IS NULL THEN NULL WHEN total = 0 THEN 0.0 ELSE round(n_sum / total, 3) END AS neg,
+  CASE WHEN cleaned IS NULL THEN NULL WHEN total = 0 THEN 0.0 ELSE round(z / total, 3) END AS neu,
+  CASE WHEN cleaned IS NULL THEN NULL WHEN total = 0 THEN 0.0 ELSE round(p_sum / total, 3) END AS pos,
+  CASE WHEN cleaned IS NULL THEN NULL ELSE round(s / sqrt(s * s + 15), 4) END AS compound
+  FROM tot)"""
+
+_LABEL = ("CASE WHEN compound <= -0.05 THEN 'negative' WHEN compound >= 0.05 THEN 'positive' "
+          "ELSE 'neutral' END")
+
+POST_POLARITY_SQL = (
+    "WITH " + _FIRST_RECEIVED + ",\ncleaned_rows AS (SELECT post_id AS k, "
+    + cleaning_duckdb("text") + " AS cleaned FROM first_rows)," + _SCORES_CTE
+    + "\nSELECT k AS post_id, neg, neu, pos, compound FROM scores")
+
+POST_LABELS_SQL = (
+    "WITH " + _FIRST_RECEIVED + ",\ncleaned_rows AS (SELECT post_id AS k, "
+    + cleaning_duckdb("text") + " AS cleaned FROM first_rows)," + _SCORES_CTE
+    + f"\nSELECT k AS post_id, compound, {_LABEL} AS sentiment FROM scores")
+
+STORED_SENTIMENT_ROWS_SQL = (
+    "WITH " + _FIRST_RECEIVED + ",\ncleaned_rows AS (SELECT post_id AS k, "
+    + cleaning_duckdb("text") + " AS cleaned FROM first_rows)," + _SCORES_CTE
+    + f"\nSELECT f.post_id, f.text, c.cleaned AS cleaned_text, f.created_at, {_LABEL} AS sentiment, "
+    "CAST(neg AS REAL) AS neg, CAST(neu AS REAL) AS neu, CAST(pos AS REAL) AS pos, "
+    "CAST(compound AS REAL) AS compound "
+    "FROM first_rows f JOIN cleaned_rows c ON c.k = f.post_id JOIN scores s ON s.k = f.post_id")
+
+DOCUMENT_SENTIMENT_SQL = (
+    "WITH cleaned_rows AS (SELECT doc_id AS k, " + cleaning_duckdb("text")
+    + " AS cleaned FROM documents)," + _SCORES_CTE
+    + f"\nSELECT k AS doc_id, neg, neu, pos, compound, {_LABEL} AS sentiment FROM scores")
+
+_BREAKDOWN = ("CAST(COUNT(*) AS BIGINT) AS n_posts, "
+              "CAST(COUNT(*) FILTER (WHERE sentiment = 'positive') AS BIGINT) AS positive, "
+              "CAST(COUNT(*) FILTER (WHERE sentiment = 'neutral') AS BIGINT) AS neutral, "
+              "CAST(COUNT(*) FILTER (WHERE sentiment = 'negative') AS BIGINT) AS negative, "
+              "AVG(compound) AS avg_compound")
+
+_SCORED_FIRST_ROWS = (
+    "WITH " + _FIRST_RECEIVED + ",\ncleaned_rows AS (SELECT post_id AS k, "
+    + cleaning_duckdb("text") + " AS cleaned FROM first_rows)," + _SCORES_CTE
+    + f",\nscored AS (SELECT f.*, s.compound, {_LABEL} AS sentiment FROM first_rows f "
+    "JOIN scores s ON s.k = f.post_id)\n")
+
+SENTIMENT_PER_LANGUAGE_SQL = _SCORED_FIRST_ROWS + f"SELECT lang, {_BREAKDOWN} FROM scored GROUP BY lang"
+
+SENTIMENT_PER_HASHTAG_SQL = (
+    _SCORED_FIRST_ROWS + f"SELECT hashtag, {_BREAKDOWN} FROM (SELECT UNNEST(list_distinct("
+    "regexp_extract_all(text, '#[A-Za-z0-9_]+'))) AS hashtag, sentiment, compound FROM scored) GROUP BY hashtag")
+
+SENTIMENT_PER_AUTHOR_SQL = (
+    _SCORED_FIRST_ROWS + f"SELECT s.author_id, a.username, n_posts, positive, neutral, negative, avg_compound "
+    f"FROM (SELECT author_id, {_BREAKDOWN} FROM scored GROUP BY author_id) s "
+    "LEFT JOIN authors a ON a.author_id = s.author_id")
+
 STORED_COLUMNS = ("post_id", "text", "cleaned_text", "created_at", "sentiment",
                   "neg", "neu", "pos", "compound")
 
