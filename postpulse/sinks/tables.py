@@ -102,7 +102,8 @@ def read_appended(spark: SparkSession, table_dir: str, schema: StructType | None
             raise ValueError(f"no committed batch in {table_dir}")
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("long"))
     paths = [f"{table_dir}/batch_id={i}" for i in ids]
-    return spark.read.option("basePath", table_dir).parquet(*paths)
+    rows = spark.read.option("basePath", table_dir).parquet(*paths)
+    return rows.withColumn("batch_id", F.col("batch_id").cast("long"))
 
 
 def replace_table(df: DataFrame, table_dir: str, version: int | None = None,
