@@ -80,3 +80,24 @@ def hashtag_table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     out = table.select("hashtag", parse_minute_text(F.col("window")).alias("window_start"), "count")
     out.createOrReplaceTempView("hashtags")
     return out
+
+
+# Reference SQL (DuckDB).
+HASHTAG_TABLE_SCAN_SQL = """
+SELECT hashtag, CASE WHEN regexp_full_match("window", '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+                     THEN TRY_CAST(try_strptime("window", '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) END AS window_start,
+       "count"
+FROM hashtag_windows
+"""
+
+FREQUENT_HASHTAGS_SQL = H.HASHTAG_OCCURRENCES_SQL + """
+, c AS (SELECT hashtag, CAST(COUNT(*) AS BIGINT) AS est_count FROM occ GROUP BY 1)
+SELECT hashtag, est_count FROM c WHERE est_count >= 0.01 * (SELECT SUM(est_count) FROM c)
+"""
+
+MERGED_HASHTAG_MINUTES_SQL = """
+WITH new AS (""" + H.HASHTAG_MINUTE_COUNTS_SQL + """)
+SELECT hashtag, "window", CAST(SUM("count") AS BIGINT) AS "count"
+FROM (SELECT hashtag, "window", "count" FROM hashtag_windows UNION ALL SELECT hashtag, "window", "count" FROM new)
+GROUP BY 1, 2
+"""
