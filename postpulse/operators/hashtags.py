@@ -60,7 +60,8 @@ FROM occ WHERE created_at IS NOT NULL GROUP BY 1
 """
 
 HASHTAG_COOCCURRENCE_SQL = """
-WITH p AS (SELECT DISTINCT post_id, text FROM posts),
+WITH p AS (SELECT post_id, text FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY post_id ORDER BY received_at) AS rn FROM posts) WHERE rn = 1),
 tags AS (SELECT DISTINCT post_id, UNNEST(regexp_extract_all(text, '#[A-Za-z0-9_]+')) AS h FROM p)
 SELECT a.h AS hashtag_a, b.h AS hashtag_b, CAST(COUNT(*) AS BIGINT) AS n_posts
 FROM tags a JOIN tags b ON a.post_id = b.post_id AND a.h < b.h
