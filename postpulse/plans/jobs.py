@@ -22,7 +22,7 @@ from postpulse.sources import feed
 # ---------------------------------------------------------------- relay ingest
 
 def relay_lines(feed_lines: DataFrame, out_dir: str, lines_per_file_hint: int = 8) -> dict:
-    """Forward accepted feed envelopes as two-key JSON wire lines.
+    """Forward accepted feed envelopes as two-key JSON wire lines into a new folder.
 
     Writes ``wire/`` (text, one JSON object per line, files and lines in line id
     order), ``forwarded/`` (the same rows with their line id, Parquet) and
@@ -39,15 +39,15 @@ def relay_lines(feed_lines: DataFrame, out_dir: str, lines_per_file_hint: int =
         obs = Observation("relay")
         observed = accepted.observe(obs, F.count(F.lit(1)).alias("forwarded"))
         ordered = observed.repartitionByRange(lines_per_file_hint, "line_id").sortWithinPartitions("line_id")
-        ordered.write.mode("overwrite").parquet(f"{out_dir}/forwarded")
+        ordered.write.parquet(f"{out_dir}/forwarded")
         spark = feed_lines.sparkSession
         forwarded = spark.read.parquet(f"{out_dir}/forwarded")
         wire = forwarded.select("line_id", F.to_json(F.struct("text", "created_at"),
                                                      {"ignoreNullFields": "false"}).alias("value"))
         (wire.repartitionByRange(lines_per_file_hint, "line_id").sortWithinPartitions("line_id")
-         .select("value").write.mode("overwrite").text(f"{out_dir}/wire"))
+         .select("value").write.text(f"{out_dir}/wire"))
         rejected = checked.where(F.col("reason").isNotNull()).select("line_id", "value", "reason")
-        rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        rejected.write.parquet(f"{out_dir}/quarantine")
         n_rejected = spark.read.parquet(f"{out_dir}/quarantine").count()
         return {"forwarded": obs.get["forwarded"], "rejected": n_rejected}
     finally:
@@ -74,7 +74,7 @@ def rule_filtered_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Matched posts written for the sentiment and hashtag jobs; returns them."""
     out = work_dir(spark, "matched-posts")
     matched = filter_by_rules(load(spark, base_dir, "posts"), load(spark, base_dir, "rule_log"))
-    matched.write.mode("overwrite").parquet(out)
+    matched.write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -116,19 +116,20 @@ def backfill(posts: DataFrame, lexicon: DataFrame, out_dir: str) -> None:
 
     Rows are de-duplicated by post id once; the sentiment table is stored by
     event date, and the hashtag minute table comes from the same distinct posts.
-    A rerun overwrites both tables instead of adding to them.
+    Each run publishes a new snapshot of both tables, so a rerun replaces the
+    previous result instead of adding to it.
     """
     distinct_posts = dedupe(posts.select("post_id", "text", "created_at", "received_at"))
     scored = scored_distinct_posts(distinct_posts, lexicon).select(*STORED_COLUMNS)
-    (scored.withColumn("event_date", F.to_date("created_at"))
-     .write.mode("overwrite").partitionBy("event_date").parquet(f"{out_dir}/sentiment"))
-    H.posts_minute_counts(distinct_posts).write.mode("overwrite").parquet(f"{out_dir}/hashtags")
+    replace_table(scored.withColumn("event_date", F.to_date("created_at")), f"{out_dir}/sentiment",
+                  partition_by=("event_date",))
+    replace_table(H.posts_minute_counts(distinct_posts), f"{out_dir}/hashtags")
 
 
 def backfill_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     out = work_dir(spark, "backfill")
     backfill(load(spark, base_dir, "posts"), load(spark, base_dir, "lexicon"), out)
-    return spark.read.parquet(f"{out}/sentiment").select(*STORED_COLUMNS)
+    return read_current(spark, f"{out}/sentiment").select(*STORED_COLUMNS)
 
 
 # ---------------------------------------------------------- merge new minutes

@@ -1,16 +1,18 @@
 """Result tables on shared storage with exactly-once appends and atomic replacement.
 
-A table folder holds data folders (``batch_id=N`` for appended batches,
-``version=N`` for whole snapshots) and a ``_commits`` log. A data folder becomes
-visible only once its commit record exists, so a reader never sees half a batch
-or a mix of two snapshots, and a replayed batch id finds its record and writes
-nothing. Readers pin the committed ids when they build the DataFrame, so every
-report derived from one read sees the same snapshot.
+A table folder holds data folders and a ``_commits`` log. Every write goes to a
+fresh, uniquely named folder (``attempt=<id>``), and only the folder named by a
+commit record is visible, so a reader never sees half a batch or a mix of two
+snapshots, a replayed batch id finds its record and writes nothing, and nothing
+is ever deleted: an interrupted attempt's folder is simply never referenced.
+Readers pin the committed folders when they build the DataFrame, so every report
+derived from one read sees the same snapshot. One writer per table is supported.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ _COMMIT_SCHEMA = StructType([
     StructField("kind", StringType(), False),
     StructField("batch_id", LongType(), False),
     StructField("source_batch", LongType(), True),
+    StructField("path", StringType(), False),
     StructField("committed_at", TimestampType(), False),
 ])
 
@@ -47,14 +50,26 @@ def committed_ids(spark: SparkSession, table_dir: str, kind: str, column: str =
     return sorted(r[0] for r in rows.collect())
 
 
-def _commit(spark: SparkSession, table_dir: str, kind: str, batch_id: int,
+def _commit(spark: SparkSession, table_dir: str, kind: str, batch_id: int, path: str,
             source_batch: int | None = None) -> None:
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    row = [(kind, int(batch_id), None if source_batch is None else int(source_batch), now)]
+    row = [(kind, int(batch_id), None if source_batch is None else int(source_batch), path, now)]
     spark.createDataFrame(row, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{table_dir}/{COMMITS}")
 
 
+def _committed_paths(spark: SparkSession, table_dir: str, kind: str) -> dict[int, str]:
+    log = _commits(spark, table_dir)
+    if log is None:
+        return {}
+    rows = log.where(F.col("kind") == kind).select("batch_id", "path").collect()
+    return {r[0]: r[1] for r in rows}
+
+
+def _fresh_folder(table_dir: str) -> str:
+    return f"{table_dir}/attempt={uuid.uuid4().hex}"
+
+
 def with_row_ids(df: DataFrame, batch_id: int, name: str = "id") -> DataFrame:
     """Add a 64-bit id unique across batches: batch id, partition and row bits.
 
@@ -76,38 +91,38 @@ def append_batch(df: DataFrame, table_dir: str, batch_id: int,
                  partition_by: tuple[str, ...] = ()) -> bool:
     """Append one batch exactly once. Returns False when the batch id was committed.
 
-    The batch is written to its own ``batch_id=N`` folder (overwriting what an
-    interrupted attempt left there), then committed.
+    The rows, with a ``batch_id`` column, go to a fresh folder that the commit
+    record then names.
     """
     spark = df.sparkSession
     if batch_id in committed_ids(spark, table_dir, "append"):
         return False
-    writer = df.write.mode("overwrite")
+    folder = _fresh_folder(table_dir)
+    writer = df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{table_dir}/batch_id={batch_id}")
-    _commit(spark, table_dir, "append", batch_id)
+    writer.parquet(folder)
+    _commit(spark, table_dir, "append", batch_id, folder)
     return True
 
 
 def read_appended(spark: SparkSession, table_dir: str, schema: StructType | None = None) -> DataFrame:
     """Rows of all committed batches, with their ``batch_id`` column.
 
-    The committed ids become a partition filter, so uncommitted folders are never
-    listed into the scan.
+    Only the committed folders are listed into the scan; event-date partitions
+    inside them stay prunable.
     """
-    ids = committed_ids(spark, table_dir, "append")
-    if not ids:
+    paths = _committed_paths(spark, table_dir, "append")
+    if not paths:
         if schema is None:
             raise ValueError(f"no committed batch in {table_dir}")
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("long"))
-    paths = [f"{table_dir}/batch_id={i}" for i in ids]
-    rows = spark.read.option("basePath", table_dir).parquet(*paths)
-    return rows.withColumn("batch_id", F.col("batch_id").cast("long"))
+    rows = spark.read.option("basePath", table_dir).parquet(*[paths[i] for i in sorted(paths)])
+    return rows.drop("attempt")
 
 
 def replace_table(df: DataFrame, table_dir: str, version: int | None = None,
-                  source_batch: int | None = None) -> int:
+                  source_batch: int | None = None, partition_by: tuple[str, ...] = ()) -> int:
     """Write a whole new snapshot and switch readers to it in one commit.
 
     With an explicit ``version`` a replay of a committed version writes nothing.
@@ -119,8 +134,12 @@ def replace_table(df: DataFrame, table_dir: str, version: int | None = None,
         version = (done[-1] + 1) if done else 0
     elif version in done:
         return version
-    df.write.mode("overwrite").parquet(f"{table_dir}/version={version}")
-    _commit(spark, table_dir, "version", version, source_batch)
+    folder = _fresh_folder(table_dir)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)
+    _commit(spark, table_dir, "version", version, folder, source_batch)
     return version
 
 
@@ -131,12 +150,12 @@ def current_version(spark: SparkSession, table_dir: str) -> int | None:
 
 def read_current(spark: SparkSession, table_dir: str, schema: StructType | None = None) -> DataFrame:
     """The latest committed snapshot; an empty typed table when none exists yet."""
-    version = current_version(spark, table_dir)
-    if version is None:
+    paths = _committed_paths(spark, table_dir, "version")
+    if not paths:
         if schema is None:
             raise ValueError(f"no committed snapshot in {table_dir}")
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{table_dir}/version={version}")
+    return spark.read.option("basePath", table_dir).parquet(paths[max(paths)]).drop("attempt")
 
 
 def merge_counts(new_counts: DataFrame, table_dir: str, keys: tuple[str, ...], batch_id: int,
