@@ -40,8 +40,17 @@ def cleaning_steps(text: Column, strip_retweet: bool = False) -> list[Column]:
 
 
 def clean_text(text: Column, strip_retweet: bool = False) -> Column:
-    """Cleaned text for scoring: only a-z, 0-9 and single spaces remain."""
-    return cleaning_steps(text, strip_retweet)[-1]
+    """Cleaned text for scoring: only a-z, 0-9 and single spaces remain.
+
+    The default retweet pattern is upper case and runs on lower-cased text, where
+    it can never match, so that pass is skipped here; ``cleaning_steps`` keeps it.
+    """
+    first = [LOWER_RETWEET_PATTERN] if strip_retweet else []
+    value = F.lower(text)
+    for pattern in first + [MENTION_PATTERN, HASHTAG_WORD_PATTERN, LINK_PATTERN,
+                            SYMBOL_PATTERN, LONE_LETTER_PATTERN, SPACE_RUN_PATTERN]:
+        value = F.regexp_replace(value, pattern, " ")
+    return value
 
 
 def extract_hashtags(text: Column) -> Column:

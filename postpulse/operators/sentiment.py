@@ -32,6 +32,10 @@ NEGATIVE_THRESHOLD = -0.05
 
 SCORE_COLUMNS = ("neg", "neu", "pos", "compound")
 
+# Largest number of sentiment-bearing words inlined into the plan as a hash-set
+# filter; a larger lexicon skips the filter and every token is joined.
+MAX_INLINE_WORDS = 50_000
+
 
 def round_half_away(x: Column, places: int) -> Column:
     """Round half away from zero (Spark's HALF_UP on the decimal value)."""
@@ -83,21 +87,36 @@ def _positioned_tokens(lookup: Column, caps: Column | None) -> Column:
     return F.transform(lookup, entry)
 
 
+def valence_words(lexicon: DataFrame, limit: int = MAX_INLINE_WORDS) -> list[str] | None:
+    """The lexicon's sentiment-bearing words, or None when there are more than ``limit``."""
+    rows = _valences(lexicon).select("lex_token").distinct().limit(limit + 1).collect()
+    return None if len(rows) > limit else [r[0] for r in rows]
+
+
 def score_tokens(df: DataFrame, key: str, lexicon: DataFrame, raw: bool = False) -> DataFrame:
     """Score token arrays into ``neg, neu, pos, compound``, one row per ``key``.
 
-    ``df`` has a unique ``key`` and columns ``toks`` (array of tokens, null for no
+    ``df`` has a unique, non-null ``key`` and columns ``toks`` (array of tokens, null for no
     text) and ``lookup`` (the tokens as looked up: lower case for raw text). With
     ``raw`` it also needs ``caps`` (array of booleans, all-capitals tokens),
     ``mixed`` (boolean) and ``bangs`` (number of '!').
+
+    Only sentiment-bearing tokens can change a score, so each row's positioned
+    tokens are filtered to the lexicon's words before the explode (Catalyst turns
+    the word list into a hash-set lookup); typically a few tokens per post become
+    rows instead of all of them.
     """
     lex = broadcast_if_small(lexicon)
     valences = _valences(lex)
     caps_arr = F.col("caps") if raw else None
     extra = ["mixed"] if raw else []
+    entries = _positioned_tokens(F.col("lookup"), caps_arr)
+    words = valence_words(lexicon)
+    if words is not None:
+        entries = F.filter(entries, lambda e: e["tok"].isin(words))
     positioned = df.select(
         key, (F.array_position("lookup", "but") - 1).alias("but_at"), *extra,
-        F.explode(_positioned_tokens(F.col("lookup"), caps_arr)).alias("e")
+        F.explode(entries).alias("e")
     ).select(key, "but_at", *extra, "e.*")
     hits = positioned.join(valences, F.col("tok") == F.col("lex_token"))
     for k in (1, 2, 3):
@@ -138,7 +157,7 @@ def polarity_scores(df: DataFrame, key: str, lexicon: DataFrame,
                     cleaned_col: str = "cleaned_text") -> DataFrame:
     """Scores of cleaned text: tokens are the space-separated pieces."""
     toks = space_tokens(F.col(cleaned_col))
-    prepared = df.select(key, toks.alias("toks"), toks.alias("lookup"))
+    prepared = df.where(F.col(key).isNotNull()).select(key, toks.alias("toks"), toks.alias("lookup"))
     return score_tokens(prepared, key, lexicon)
 
 
@@ -202,7 +221,8 @@ def score_rows(df: DataFrame, key: str, lexicon: DataFrame, text_col: str = "tex
     already hash-partitioned on ``key`` (for example after de-duplicating posts),
     the per-post aggregation and the join back need no further shuffle.
     """
-    cleaned = df.withColumn("cleaned_text", clean_text(F.col(text_col), strip_retweet))
+    keyed = df.where(F.col(key).isNotNull())
+    cleaned = keyed.withColumn("cleaned_text", clean_text(F.col(text_col), strip_retweet))
     scores = polarity_scores(cleaned.select(key, "cleaned_text"), key, lexicon)
     out = cleaned.join(scores, key, "left")
     kind = "float" if float_scores else "double"
