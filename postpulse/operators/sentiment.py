@@ -93,7 +93,8 @@ def valence_words(lexicon: DataFrame, limit: int = MAX_INLINE_WORDS) -> list[str
     return None if len(rows) > limit else [r[0] for r in rows]
 
 
-def score_tokens(df: DataFrame, key: str, lexicon: DataFrame, raw: bool = False) -> DataFrame:
+def score_tokens(df: DataFrame, key: str, lexicon: DataFrame, raw: bool = False,
+                 carry: tuple[str, ...] = ()) -> DataFrame:
     """Score token arrays into ``neg, neu, pos, compound``, one row per ``key``.
 
     ``df`` has a unique, non-null ``key`` and columns ``toks`` (array of tokens, null for no
@@ -104,7 +105,8 @@ def score_tokens(df: DataFrame, key: str, lexicon: DataFrame, raw: bool = False)
     Only sentiment-bearing tokens can change a score, so each row's positioned
     tokens are filtered to the lexicon's words before the explode (Catalyst turns
     the word list into a hash-set lookup); typically a few tokens per post become
-    rows instead of all of them.
+    rows instead of all of them. ``carry`` names columns of ``df`` passed through to
+    the output, so callers need no second join.
     """
     lex = broadcast_if_small(lexicon)
     valences = _valences(lex)
@@ -131,7 +133,7 @@ def score_tokens(df: DataFrame, key: str, lexicon: DataFrame, raw: bool = False)
         F.sum(F.when(F.col("a") > 0, F.col("a") + 1).otherwise(0.0)).alias("P"),
         F.sum(F.when(F.col("a") < 0, 1 - F.col("a")).otherwise(0.0)).alias("N"),
         F.count(F.lit(1)).alias("nz"))
-    keep = [key, "toks"] + (["bangs"] if raw else [])
+    keep = [key, "toks"] + (["bangs"] if raw else []) + [c for c in carry if c not in (key, "toks")]
     joined = df.select(*keep).join(per_post, key, "left")
     s = F.coalesce(F.col("s"), F.lit(0.0))
     if raw:
@@ -149,16 +151,17 @@ def score_tokens(df: DataFrame, key: str, lexicon: DataFrame, raw: bool = False)
 
     compound = F.when(~has_text, F.lit(None).cast("double")).otherwise(
         round_half_away(s / F.sqrt(s * s + NORMALISATION_ALPHA), 4))
-    return joined.select(key, share(n).alias("neg"), share(z).alias("neu"),
+    carried = [c for c in carry if c not in (key, "toks")]
+    return joined.select(key, *carried, share(n).alias("neg"), share(z).alias("neu"),
                          share(p).alias("pos"), compound.alias("compound"))
 
 
 def polarity_scores(df: DataFrame, key: str, lexicon: DataFrame,
-                    cleaned_col: str = "cleaned_text") -> DataFrame:
+                    cleaned_col: str = "cleaned_text", carry: tuple[str, ...] = ()) -> DataFrame:
     """Scores of cleaned text: tokens are the space-separated pieces."""
     toks = space_tokens(F.col(cleaned_col))
-    prepared = df.where(F.col(key).isNotNull()).select(key, toks.alias("toks"), toks.alias("lookup"))
-    return score_tokens(prepared, key, lexicon)
+    prepared = df.where(F.col(key).isNotNull()).select(key, *carry, toks.alias("toks"), toks.alias("lookup"))
+    return score_tokens(prepared, key, lexicon, carry=carry)
 
 
 # Punctuation stripped from the edges of raw tokens.
@@ -223,8 +226,8 @@ def score_rows(df: DataFrame, key: str, lexicon: DataFrame, text_col: str = "tex
     """
     keyed = df.where(F.col(key).isNotNull())
     cleaned = keyed.withColumn("cleaned_text", clean_text(F.col(text_col), strip_retweet))
-    scores = polarity_scores(cleaned.select(key, "cleaned_text"), key, lexicon)
-    out = cleaned.join(scores, key, "left")
+    carry = tuple(c for c in cleaned.columns if c != key)
+    out = polarity_scores(cleaned, key, lexicon, carry=carry)
     kind = "float" if float_scores else "double"
     return out.select(
         *[c for c in cleaned.columns],
