@@ -94,7 +94,7 @@ def valence_words(lexicon: DataFrame, limit: int = MAX_INLINE_WORDS) -> list[str
 
 
 def score_tokens(df: DataFrame, key: str, lexicon: DataFrame, raw: bool = False,
-                 carry: tuple[str, ...] = ()) -> DataFrame:
+                 carry: tuple[str, ...] = (), words: list[str] | None = None) -> DataFrame:
     """Score token arrays into ``neg, neu, pos, compound``, one row per ``key``.
 
     ``df`` has a unique, non-null ``key`` and columns ``toks`` (array of tokens, null for no
@@ -106,14 +106,16 @@ def score_tokens(df: DataFrame, key: str, lexicon: DataFrame, raw: bool = False,
     tokens are filtered to the lexicon's words before the explode (Catalyst turns
     the word list into a hash-set lookup); typically a few tokens per post become
     rows instead of all of them. ``carry`` names columns of ``df`` passed through to
-    the output, so callers need no second join.
+    the output, so callers need no second join. ``words`` may pass the result of
+    ``valence_words`` computed once, as streaming jobs do.
     """
     lex = broadcast_if_small(lexicon)
     valences = _valences(lex)
     caps_arr = F.col("caps") if raw else None
     extra = ["mixed"] if raw else []
     entries = _positioned_tokens(F.col("lookup"), caps_arr)
-    words = valence_words(lexicon)
+    if words is None:
+        words = valence_words(lexicon)
     if words is not None:
         entries = F.filter(entries, lambda e: e["tok"].isin(words))
     positioned = df.select(
@@ -157,11 +159,12 @@ def score_tokens(df: DataFrame, key: str, lexicon: DataFrame, raw: bool = False,
 
 
 def polarity_scores(df: DataFrame, key: str, lexicon: DataFrame,
-                    cleaned_col: str = "cleaned_text", carry: tuple[str, ...] = ()) -> DataFrame:
+                    cleaned_col: str = "cleaned_text", carry: tuple[str, ...] = (),
+                    words: list[str] | None = None) -> DataFrame:
     """Scores of cleaned text: tokens are the space-separated pieces."""
     toks = space_tokens(F.col(cleaned_col))
     prepared = df.where(F.col(key).isNotNull()).select(key, *carry, toks.alias("toks"), toks.alias("lookup"))
-    return score_tokens(prepared, key, lexicon, carry=carry)
+    return score_tokens(prepared, key, lexicon, carry=carry, words=words)
 
 
 # Punctuation stripped from the edges of raw tokens.
@@ -216,7 +219,8 @@ def label(compound: Column) -> Column:
 
 
 def score_rows(df: DataFrame, key: str, lexicon: DataFrame, text_col: str = "text",
-               strip_retweet: bool = False, float_scores: bool = True) -> DataFrame:
+               strip_retweet: bool = False, float_scores: bool = True,
+               words: list[str] | None = None) -> DataFrame:
     """Clean, score and label rows with a unique ``key``; all input columns are kept.
 
     Adds ``cleaned_text``, ``sentiment`` and the four scores, as 32-bit floats for
@@ -227,7 +231,7 @@ def score_rows(df: DataFrame, key: str, lexicon: DataFrame, text_col: str = "tex
     keyed = df.where(F.col(key).isNotNull())
     cleaned = keyed.withColumn("cleaned_text", clean_text(F.col(text_col), strip_retweet))
     carry = tuple(c for c in cleaned.columns if c != key)
-    out = polarity_scores(cleaned, key, lexicon, carry=carry)
+    out = polarity_scores(cleaned, key, lexicon, carry=carry, words=words)
     kind = "float" if float_scores else "double"
     return out.select(
         *[c for c in cleaned.columns],

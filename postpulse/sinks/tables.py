@@ -87,15 +87,40 @@ def with_row_ids(df: DataFrame, batch_id: int, name: str = "id") -> DataFrame:
         F.raise_error(F.lit("micro-batch too large for row ids")).cast("long")))
 
 
+class BatchLog:
+    """Which batch ids of a table are committed, read from the log once per run.
+
+    A streaming query hands ``foreachBatch`` increasing batch ids and replays at
+    most the batches after its last checkpoint, so after the first look the log
+    only has to be read again for an id not above the highest one seen.
+    """
+
+    def __init__(self, table_dir: str, kind: str = "append"):
+        self.table_dir, self.kind, self.highest = table_dir, kind, None
+
+    def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
+        if self.highest is not None and batch_id > self.highest:
+            return False
+        done = committed_ids(spark, self.table_dir, self.kind)
+        self.highest = max(done) if done else -1
+        return batch_id in done
+
+    def record(self, batch_id: int) -> None:
+        self.highest = batch_id if self.highest is None else max(self.highest, batch_id)
+
+
 def append_batch(df: DataFrame, table_dir: str, batch_id: int,
-                 partition_by: tuple[str, ...] = ()) -> bool:
+                 partition_by: tuple[str, ...] = (), log: BatchLog | None = None) -> bool:
     """Append one batch exactly once. Returns False when the batch id was committed.
 
     The rows, with a ``batch_id`` column, go to a fresh folder that the commit
-    record then names.
+    record then names. ``log`` lets a streaming query skip re-reading the commit
+    log for every micro-batch.
     """
     spark = df.sparkSession
-    if batch_id in committed_ids(spark, table_dir, "append"):
+    committed = log.is_committed(spark, batch_id) if log is not None else \
+        batch_id in committed_ids(spark, table_dir, "append")
+    if committed:
         return False
     folder = _fresh_folder(table_dir)
     writer = df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("errorifexists")
@@ -103,6 +128,8 @@ def append_batch(df: DataFrame, table_dir: str, batch_id: int,
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)
     _commit(spark, table_dir, "append", batch_id, folder)
+    if log is not None:
+        log.record(batch_id)
     return True
 
 

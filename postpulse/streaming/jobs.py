@@ -18,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from postpulse.functions.text import extract_hashtags
 from postpulse.functions.timefmt import MINUTE_TEXT_FORMAT, minute
 from postpulse.operators import sentiment as S
-from postpulse.sinks.tables import (append_batch, merge_counts, read_appended, replace_table,
+from postpulse.session import broadcast_if_small
+from postpulse.sinks.tables import (BatchLog, append_batch, merge_counts, read_appended, replace_table,
                                     with_row_ids)
 from postpulse.sources import feed
 
@@ -49,7 +50,16 @@ def wire_posts(lines: DataFrame) -> DataFrame:
 SENTIMENT_OUTPUT = ("id", "text", "cleaned_text", "created_at", "sentiment", "neg", "neu", "pos", "compound")
 
 
-def score_batch(batch: DataFrame, batch_id: int, lexicon: DataFrame,
+class Lexicon:
+    """A lexicon prepared once per query: cached, size-checked for broadcast, with
+    its sentiment-bearing words listed for the pre-explode filter."""
+
+    def __init__(self, table: DataFrame):
+        self.table = broadcast_if_small(table.cache())
+        self.words = S.valence_words(table)
+
+
+def score_batch(batch: DataFrame, batch_id: int, lexicon: Lexicon,
                 keep: tuple[str, ...] = ("text", "created_at")) -> DataFrame:
     """Give each row of a micro-batch a unique id, then clean, score and label it.
 
@@ -57,18 +67,30 @@ def score_batch(batch: DataFrame, batch_id: int, lexicon: DataFrame,
     join back see the same ids even when a lost task re-reads its split.
     """
     with_ids = with_row_ids(batch.select(*keep), batch_id)
-    return S.score_rows(with_ids, "id", lexicon)
+    return S.score_rows(with_ids, "id", lexicon.table, words=lexicon.words)
+
+
+def _persisted(batch: DataFrame) -> DataFrame:
+    """Keep a micro-batch in memory while several branches of one write read it;
+    a lost block is recomputed from the batch's files."""
+    return batch.persist()
 
 
 def start_sentiment(lines: DataFrame, lexicon: DataFrame, table_dir: str, checkpoint_dir: str,
                     run_to_end: bool = False, after_commit: BatchCallback | None = None) -> StreamingQuery:
     """Clean, score and label every relayed line and append it to the sentiment table."""
     posts = wire_posts(lines)
+    lex = Lexicon(lexicon)
+    log = BatchLog(table_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = score_batch(batch, batch_id, lexicon).select(*SENTIMENT_OUTPUT)
-        append_batch(scored.withColumn("event_date", F.to_date("created_at")), table_dir,
-                     batch_id, partition_by=("event_date",))
+        rows = _persisted(batch)
+        try:
+            scored = score_batch(rows, batch_id, lex).select(*SENTIMENT_OUTPUT)
+            append_batch(scored.withColumn("event_date", F.to_date("created_at")), table_dir,
+                         batch_id, partition_by=("event_date",), log=log)
+        finally:
+            rows.unpersist()
         if after_commit is not None:
             after_commit(batch, batch_id)
 
@@ -86,10 +108,17 @@ POST_SENTIMENT_OUTPUT = ("post_id", "text", "cleaned_text", "created_at", "senti
 def start_post_sentiment(posts: DataFrame, lexicon: DataFrame, table_dir: str, checkpoint_dir: str,
                          run_to_end: bool = False) -> StreamingQuery:
     """Score each arriving post row and append it, keyed by micro-batch id."""
+    lex = Lexicon(lexicon)
+    log = BatchLog(table_dir)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = score_batch(batch, batch_id, lexicon, keep=("post_id", "text", "created_at"))
-        out = scored.select(*POST_SENTIMENT_OUTPUT).withColumn("event_date", F.to_date("created_at"))
-        append_batch(out, table_dir, batch_id, partition_by=("event_date",))
+        rows = _persisted(batch)
+        try:
+            scored = score_batch(rows, batch_id, lex, keep=("post_id", "text", "created_at"))
+            out = scored.select(*POST_SENTIMENT_OUTPUT).withColumn("event_date", F.to_date("created_at"))
+            append_batch(out, table_dir, batch_id, partition_by=("event_date",), log=log)
+        finally:
+            rows.unpersist()
 
     return _start(posts.select("post_id", "text", "created_at"), "post-sentiment",
                   checkpoint_dir, run_to_end, handle)
@@ -98,8 +127,10 @@ def start_post_sentiment(posts: DataFrame, lexicon: DataFrame, table_dir: str, c
 def start_sentiment_rollup(posts: DataFrame, lexicon: DataFrame, table_dir: str, checkpoint_dir: str,
                            run_to_end: bool = False) -> StreamingQuery:
     """Keep per-minute label counts, adding each micro-batch's counts once per batch id."""
+    lex = Lexicon(lexicon)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = score_batch(batch, batch_id, lexicon, keep=("text", "created_at"))
+        scored = score_batch(batch, batch_id, lex, keep=("text", "created_at"))
         counts = (scored.groupBy(minute(F.col("created_at")).alias("truncated_created_at"), "sentiment")
                   .agg(F.count(F.lit(1)).alias("n")))
         merge_counts(counts, table_dir, ("truncated_created_at", "sentiment"), batch_id, count_col="n")
@@ -163,8 +194,10 @@ def start_watermarked_hashtags(posts: DataFrame, table_dir: str, checkpoint_dir:
     latest change per (hashtag, minute)."""
     counts = minute_window_counts(posts.withWatermark("created_at", delay))
 
+    log = BatchLog(table_dir)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(snapshot_rows(batch), table_dir, batch_id)
+        append_batch(snapshot_rows(batch), table_dir, batch_id, log=log)
 
     return _start(counts, "hashtags-watermarked", checkpoint_dir, run_to_end, handle, output_mode="update")
 
@@ -205,8 +238,10 @@ def new_first_arrivals(updates: DataFrame) -> DataFrame:
 def start_dedupe(posts: DataFrame, table_dir: str, checkpoint_dir: str,
                  run_to_end: bool = False) -> StreamingQuery:
     """Pass each post id through once, the first time it arrives, exactly once."""
+    log = BatchLog(table_dir)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(new_first_arrivals(batch), table_dir, batch_id)
+        append_batch(new_first_arrivals(batch), table_dir, batch_id, log=log)
 
     return _start(first_arrivals(posts), "dedupe-posts", checkpoint_dir, run_to_end, handle,
                   output_mode="update")
@@ -217,8 +252,10 @@ def start_dedupe(posts: DataFrame, table_dir: str, checkpoint_dir: str,
 def start_line_copy(lines: DataFrame, table_dir: str, checkpoint_dir: str,
                     run_to_end: bool = False) -> StreamingQuery:
     """Store every streamed line exactly once, unchanged."""
+    log = BatchLog(table_dir)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch.select("value"), table_dir, batch_id)
+        append_batch(batch.select("value"), table_dir, batch_id, log=log)
 
     return _start(lines, "lines", checkpoint_dir, run_to_end, handle)
 
