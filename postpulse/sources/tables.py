@@ -9,7 +9,7 @@ TABLE_NAMES = ("posts", "authors", "feed_lines", "wire_lines", "sentiment_log",
 
 # Key each large table is spread on when its scan is less parallel than the cluster.
 SPREAD_KEYS = {"posts": "post_id", "documents": "doc_id", "wire_lines": "line_id",
-               "feed_lines": "line_id", "sentiment_log": "id"}
+               "feed_lines": "line_id"}
 
 
 def table_path(base_dir: str, name: str) -> str:
