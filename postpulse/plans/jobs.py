@@ -63,6 +63,29 @@ def relay_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------- rule-filtered ingest
 
+# Reference SQL (DuckDB): rule versions between change instants, matched at arrival.
+RULE_FILTERED_POSTS_SQL = """
+WITH inst AS (SELECT DISTINCT rule_id, changed_at AS t FROM rule_log),
+state AS (SELECT i.rule_id, i.t,
+                 arg_max(struct_pack(action := l.action, tag := l.tag, keyword := l.keyword, lang := l.lang,
+                                     exclude := l.exclude), l.change_id) AS r
+          FROM inst i JOIN rule_log l ON l.rule_id = i.rule_id AND l.changed_at <= i.t GROUP BY 1, 2),
+versions AS (SELECT rule_id, r.action AS action, r.tag AS tag,
+                    lower(regexp_replace(r.keyword, '^\\s+|\\s+$', '', 'g')) AS keyword, r.lang AS lang,
+                    list_sort(list_distinct(coalesce(r.exclude, []))) AS exclude, t AS valid_from,
+                    lead(t) OVER (PARTITION BY rule_id ORDER BY t) AS valid_to FROM state),
+toks AS (SELECT DISTINCT post_id, received_at, lang, ref_type,
+                UNNEST(regexp_split_to_array(lower(text), '[^\\p{L}\\p{Nd}]+')) AS token
+         FROM posts WHERE text IS NOT NULL),
+m AS (SELECT t.post_id, t.received_at, v.tag FROM toks t JOIN versions v ON v.keyword = t.token
+        AND v.action = 'add' AND (v.lang IS NULL OR v.lang = t.lang)
+        AND (t.ref_type IS NULL OR NOT list_contains(v.exclude, t.ref_type))
+        AND t.received_at >= v.valid_from AND (v.valid_to IS NULL OR t.received_at < v.valid_to)),
+tagged AS (SELECT post_id, received_at, list_sort(list_distinct(list(tag))) AS tags FROM m GROUP BY 1, 2)
+SELECT p.post_id, p.received_at, p.text, p.created_at, p.lang, p.ref_type, t.tags
+FROM posts p JOIN tagged t USING (post_id, received_at)
+"""
+
 def filter_by_rules(posts: DataFrame, rule_log: DataFrame) -> DataFrame:
     """Posts matching a rule active at their arrival, with the tags they matched."""
     versions = rule_versions(rule_log)

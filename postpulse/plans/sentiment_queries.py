@@ -10,7 +10,7 @@ from postpulse.functions.text import (clean_text, cleaning_duckdb, cleaning_step
                                      cleaning_steps_duckdb, extract_hashtags)
 from postpulse.operators import sentiment as S
 from postpulse.operators.posts import dedupe
-from postpulse.operators.rules import current_rules, match_rules
+from postpulse.operators.rules import CURRENT_RULES_SQL, current_rules, match_rules
 from postpulse.operators.tokens import token_frequencies, unknown_tokens
 from postpulse.plans.common import load
 from postpulse.session import broadcast_if_small
@@ -216,3 +216,57 @@ def sentiment_per_rule_tag(spark: SparkSession, base_dir: str) -> DataFrame:
                .groupBy("tag", "sentiment").agg(F.count(F.lit(1)).alias("n")))
     tag_total = F.sum("n").over(Window.partitionBy("tag"))
     return per_tag.select("tag", "sentiment", "n", percent_half_up(F.col("n"), tag_total).alias("percentage"))
+
+
+def sentiment_per_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Label counts and mean compound per tagged place country, over distinct posts;
+    posts without a place form their own group."""
+    posts = load(spark, base_dir, "posts").select("post_id", "text", "place_country", "received_at")
+    scored = scored_distinct_posts(posts, load(spark, base_dir, "lexicon"), float_scores=False)
+    return scored.groupBy("place_country").agg(*S.label_counts_columns())
+
+
+def top_hashtags_per_rule_tag(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """For each current rule tag, the k hashtags carried by most distinct matching posts.
+
+    Ranking happens per tag over (tag, hashtag) counts that are already aggregated,
+    so a tag's window partition holds at most its distinct hashtags.
+    """
+    posts = dedupe(load(spark, base_dir, "posts").select(
+        "post_id", "text", "lang", "ref_type", "received_at"))
+    rules = current_rules(load(spark, base_dir, "rule_log"))
+    matched = match_rules(posts, rules, keep=("post_id", "text"))
+    pairs = matched.select("post_id", F.explode("tags").alias("tag"),
+                           F.explode(F.array_distinct(extract_hashtags(F.col("text")))).alias("hashtag"))
+    counts = pairs.groupBy("tag", "hashtag").agg(F.count(F.lit(1)).alias("n_posts"))
+    rank = F.row_number().over(Window.partitionBy("tag").orderBy(F.desc("n_posts"), F.asc("hashtag")))
+    ranked = counts.select("tag", rank.cast("int").alias("rank"), "hashtag", "n_posts")
+    return ranked.where(F.col("rank") <= k)
+
+
+_RULE_TOKENS = """,
+rules AS ({rules}),
+word_toks AS (SELECT DISTINCT post_id, lang, ref_type,
+                UNNEST(regexp_split_to_array(lower(text), '[^\\p{{L}}\\p{{Nd}}]+')) AS token
+         FROM first_rows WHERE text IS NOT NULL),
+m AS (SELECT DISTINCT t.post_id, r.tag FROM word_toks t JOIN rules r ON r.keyword = t.token
+        AND (r.lang IS NULL OR r.lang = t.lang)
+        AND (t.ref_type IS NULL OR NOT list_contains(r.exclude, t.ref_type)))
+""".format(rules=CURRENT_RULES_SQL)
+
+SENTIMENT_PER_RULE_TAG_SQL = _SCORED_FIRST_ROWS + _RULE_TOKENS + """,
+per AS (SELECT m.tag, s.sentiment, CAST(COUNT(*) AS BIGINT) AS n FROM m JOIN scored s USING (post_id) GROUP BY 1, 2)
+SELECT tag, sentiment, n, CAST(((20000 * n + SUM(n) OVER (PARTITION BY tag)) // (2 * SUM(n) OVER (PARTITION BY tag)))
+       / 100.0 AS REAL) AS percentage FROM per
+"""
+
+SENTIMENT_PER_COUNTRY_SQL = _SCORED_FIRST_ROWS + f"SELECT place_country, {_BREAKDOWN} FROM scored GROUP BY 1"
+
+TOP_HASHTAGS_PER_RULE_TAG_SQL = "WITH " + _FIRST_RECEIVED + _RULE_TOKENS + """,
+pairs AS (SELECT DISTINCT m.post_id, m.tag, UNNEST(list_distinct(regexp_extract_all(f.text, '#[A-Za-z0-9_]+'))) AS hashtag
+          FROM m JOIN first_rows f USING (post_id)),
+c AS (SELECT tag, hashtag, CAST(COUNT(*) AS BIGINT) AS n_posts FROM pairs GROUP BY 1, 2),
+r AS (SELECT tag, CAST(ROW_NUMBER() OVER (PARTITION BY tag ORDER BY n_posts DESC, hashtag) AS INTEGER) AS rank,
+             hashtag, n_posts FROM c)
+SELECT * FROM r WHERE rank <= 5
+"""
