@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from postpulse.operators import rules as RU
 from postpulse.plans.common import load
+from postpulse.session import work_dir
+from postpulse.sinks.tables import read_current, replace_table
 from postpulse.sources import feed
 
 
@@ -15,7 +17,10 @@ def unwrapped_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def malformed_feed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return feed.rejected(load(spark, base_dir, "feed_lines"))
+    """Rejected feed lines with their reason, as written to the quarantine table."""
+    out = work_dir(spark, "feed-quarantine")
+    replace_table(feed.rejected(load(spark, base_dir, "feed_lines")), out)
+    return read_current(spark, out)
 
 
 def envelope_post_fields(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -27,10 +32,12 @@ def parsed_wire_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def json_lines_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Posts encoded as wire lines and decoded back with the wire parser."""
+    """Posts encoded as wire lines, written as a text folder the streaming jobs can read,
+    and decoded back with the wire parser."""
     posts = load(spark, base_dir, "posts").select("post_id", "received_at", "text", "created_at")
     lines = posts.select("post_id", "received_at",
                          feed.encode_wire(F.col("text"), F.col("created_at")).alias("value"))
+    lines.select("value").write.text(work_dir(spark, "wire-lines"))
     text, created = feed.wire_fields(F.col("value"))
     return lines.select("post_id", "received_at", F.col("value").alias("line"),
                         text.alias("text"), created.alias("created_at"))

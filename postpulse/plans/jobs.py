@@ -4,7 +4,7 @@ round trip. Each writes under a folder it is given and returns its main result."
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators import hashtags as H
@@ -27,8 +27,7 @@ def relay_lines(feed_lines: DataFrame, out_dir: str, lines_per_file_hint: int =
     Writes ``wire/`` (text, one JSON object per line, files and lines in line id
     order), ``forwarded/`` (the same rows with their line id, Parquet) and
     ``quarantine/`` (rejected lines with the reason). Returns the forwarded and
-    rejected counts, gathered with an observation during the forwarding write
-    rather than by a second pass.
+    rejected counts, read from the written Parquet outputs.
     """
     checked = feed.envelope_checks(feed_lines).cache()
     try:
@@ -36,9 +35,7 @@ def relay_lines(feed_lines: DataFrame, out_dir: str, lines_per_file_hint: int =
             "line_id",
             F.try_variant_get("v", "$.data.text", "string").alias("text"),
             F.try_variant_get("v", "$.data.created_at", "string").alias("created_at"))
-        obs = Observation("relay")
-        observed = accepted.observe(obs, F.count(F.lit(1)).alias("forwarded"))
-        ordered = observed.repartitionByRange(lines_per_file_hint, "line_id").sortWithinPartitions("line_id")
+        ordered = accepted.repartitionByRange(lines_per_file_hint, "line_id").sortWithinPartitions("line_id")
         ordered.write.parquet(f"{out_dir}/forwarded")
         spark = feed_lines.sparkSession
         forwarded = spark.read.parquet(f"{out_dir}/forwarded")
@@ -48,8 +45,8 @@ def relay_lines(feed_lines: DataFrame, out_dir: str, lines_per_file_hint: int =
          .select("value").write.text(f"{out_dir}/wire"))
         rejected = checked.where(F.col("reason").isNotNull()).select("line_id", "value", "reason")
         rejected.write.parquet(f"{out_dir}/quarantine")
-        n_rejected = spark.read.parquet(f"{out_dir}/quarantine").count()
-        return {"forwarded": obs.get["forwarded"], "rejected": n_rejected}
+        return {"forwarded": forwarded.count(),
+                "rejected": spark.read.parquet(f"{out_dir}/quarantine").count()}
     finally:
         checked.unpersist()
 

@@ -8,14 +8,29 @@ from pyspark.sql import functions as F
 from postpulse.operators import posts as P
 from postpulse.operators.chains import chain_roots
 from postpulse.plans.common import load
+from postpulse.session import work_dir
+from postpulse.sinks.tables import read_current, replace_table
 
 
 def first_received_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.dedupe(load(spark, base_dir, "posts"))
 
 
+def quarantine_posts(posts: DataFrame, out_dir: str) -> None:
+    """Write flagged rows with their reasons to ``quarantine`` and pass every other row on,
+    unchanged, to ``clean``; both are new snapshots under ``out_dir``."""
+    flagged = P.validate(posts)
+    replace_table(flagged, f"{out_dir}/quarantine")
+    clean = posts.join(P.validate(posts).select("post_id", "received_at").distinct(),
+                       ["post_id", "received_at"], "left_anti")
+    replace_table(clean, f"{out_dir}/clean")
+
+
 def flagged_posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.validate(load(spark, base_dir, "posts"))
+    """Flagged post rows, as written to the quarantine table."""
+    out = work_dir(spark, "post-quarantine")
+    quarantine_posts(load(spark, base_dir, "posts"), out)
+    return read_current(spark, f"{out}/quarantine")
 
 
 def arrival_delays(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,7 +71,10 @@ def first_inserted_sentiment_rows(table: DataFrame) -> DataFrame:
 
 
 def sentiment_log_without_copies(spark: SparkSession, base_dir: str) -> DataFrame:
-    return first_inserted_sentiment_rows(load(spark, base_dir, "sentiment_log"))
+    """The sentiment table rewritten without retried copies, as a new snapshot."""
+    out = work_dir(spark, "sentiment-rewrite")
+    replace_table(first_inserted_sentiment_rows(load(spark, base_dir, "sentiment_log")), out)
+    return read_current(spark, out)
 
 
 DEDUPED_SENTIMENT_LOG_SQL = """

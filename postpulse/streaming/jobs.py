@@ -138,6 +138,27 @@ def start_sentiment_rollup(posts: DataFrame, lexicon: DataFrame, table_dir: str,
     return _start(posts.select("text", "created_at"), "sentiment-rollup", checkpoint_dir, run_to_end, handle)
 
 
+def start_rule_filter(posts: DataFrame, rule_log_path: str, table_dir: str, checkpoint_dir: str,
+                      run_to_end: bool = False) -> StreamingQuery:
+    """Keep posts matching a rule active when they arrived and append them, tagged.
+
+    The rule log is read again for every micro-batch, so rule changes take effect
+    without restarting the query.
+    """
+    from postpulse.operators.rules import match_rules, rule_versions
+
+    log = BatchLog(table_dir)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        versions = rule_versions(spark.read.parquet(rule_log_path))
+        matched = match_rules(batch, versions, at="received_at",
+                              keep=("post_id", "received_at", "text", "created_at", "lang", "ref_type"))
+        append_batch(matched, table_dir, batch_id, log=log)
+
+    return _start(posts, "rule-filter", checkpoint_dir, run_to_end, handle)
+
+
 # ------------------------------------------------------------------ hashtags
 
 def minute_window_counts(posts: DataFrame) -> DataFrame:

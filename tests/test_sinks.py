@@ -66,3 +66,25 @@ def test_jdbc_round_trip(spark):
     assert back.rdd.getNumPartitions() == 4
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
     assert back.where(F.col("text").isNull()).count() == 13
+
+
+def test_relay_writes_lines_in_line_order(spark, sf_dir):
+    import glob
+    import json
+
+    from postpulse.plans.jobs import relay_lines
+    from postpulse.sources.tables import read_table
+
+    out = work_dir(spark, "t-relay")
+    counts = relay_lines(read_table(spark, sf_dir, "feed_lines"), out)
+    forwarded = spark.read.parquet(f"{out}/forwarded").orderBy("line_id").collect()
+    local = out.replace("file:", "")
+    lines = []
+    for path in sorted(glob.glob(f"{local}/wire/part-*")):
+        with open(path, encoding="utf-8") as fh:
+            lines.extend(fh.read().split("\n")[:-1])
+    decoded = [json.loads(x) for x in lines]
+    assert [(d["text"], d["created_at"]) for d in decoded] == [(r.text, r.created_at) for r in forwarded]
+    assert all(set(d) == {"text", "created_at"} for d in decoded)
+    total = read_table(spark, sf_dir, "feed_lines").count()
+    assert counts["forwarded"] + counts["rejected"] == total == len(lines) + counts["rejected"]

@@ -115,3 +115,25 @@ def test_stream_equals_batch_on_tables(spark, data_root, sf):
     counts = H.minute_counts(H.explode_hashtags(parsed, keep=("created_at",)))
     batch = {(r.hashtag, r.window): r["count"] for r in counts.collect()}
     assert _snapshot(spark, f"{run}/t") == batch
+
+
+def test_rule_filter_stream_reads_rules_each_batch(spark):
+    run = work_dir(spark, "t-rules")
+    log_schema = ("change_id long, rule_id long, action string, tag string, keyword string, lang string, "
+                  "exclude array<string>, changed_at timestamp")
+    spark.createDataFrame([(1, 1, "add", "snow", "snow", None, [], D(2026, 12, 1))], log_schema) \
+        .write.parquet(f"{run}/rules/v1")
+    schema = "post_id long, received_at timestamp, text string, created_at timestamp, lang string, ref_type string"
+    spark.createDataFrame([(1, D(2026, 12, 20), "snow day", None, "en", None),
+                           (2, D(2026, 12, 20), "cocoa time", None, "en", None)], schema) \
+        .coalesce(1).write.parquet(f"{run}/in/c000")
+    posts = parquet_rows(spark, f"{run}/in/*", spark.createDataFrame([], schema).schema, 1)
+    _run(J.start_rule_filter(posts, f"{run}/rules/*", f"{run}/t", f"{run}/ck", run_to_end=True))
+    spark.createDataFrame([(2, 2, "add", "cocoa", "cocoa", "en", [], D(2026, 12, 2))], log_schema) \
+        .write.parquet(f"{run}/rules/v2")
+    spark.createDataFrame([(3, D(2026, 12, 21), "cocoa again", None, "en", None)], schema) \
+        .coalesce(1).write.parquet(f"{run}/in/c001")
+    posts = parquet_rows(spark, f"{run}/in/*", spark.createDataFrame([], schema).schema, 1)
+    _run(J.start_rule_filter(posts, f"{run}/rules/*", f"{run}/t", f"{run}/ck", run_to_end=True))
+    got = sorted((r.post_id, tuple(r.tags)) for r in read_appended(spark, f"{run}/t").collect())
+    assert got == [(1, ("snow",)), (3, ("cocoa",))]
