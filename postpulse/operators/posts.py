@@ -75,8 +75,12 @@ def delay_micros(posts_received, posts_created):
     return F.unix_micros(posts_received) - F.unix_micros(posts_created)
 
 
-def validate(posts: DataFrame) -> DataFrame:
-    """Rows unfit for scoring or counting, each with the sorted list of its reasons."""
+def with_reasons(posts: DataFrame) -> DataFrame:
+    """Every row with ``reasons``: the sorted list of why it is unfit, empty when fit.
+
+    Of the rows of one post id, the first by ``received_at`` is the original and the
+    others are repeats; exact copies are told apart by their position only.
+    """
     first = F.row_number().over(Window.partitionBy("post_id").orderBy("received_at"))
     late = delay_micros(F.col("received_at"), F.col("created_at")) > LATE_AFTER_SECONDS * 1_000_000
     reasons = F.array(
@@ -85,9 +89,13 @@ def validate(posts: DataFrame) -> DataFrame:
         F.when(F.col("text").isNull(), F.lit("null_text")),
         F.when(late, F.lit("late")),
         F.when(first > 1, F.lit("repeat")))
-    flagged = posts.select("post_id", "received_at",
-                           F.array_sort(F.filter(reasons, lambda r: r.isNotNull())).alias("reasons"))
-    return flagged.where(F.size("reasons") > 0)
+    return posts.withColumn("reasons", F.array_sort(F.filter(reasons, lambda r: r.isNotNull())))
+
+
+def validate(posts: DataFrame) -> DataFrame:
+    """Rows unfit for scoring or counting, each with the sorted list of its reasons."""
+    flagged = with_reasons(posts.select("post_id", "text", "created_at", "received_at"))
+    return flagged.where(F.size("reasons") > 0).select("post_id", "received_at", "reasons")
 
 
 def late_arrivals(posts: DataFrame) -> DataFrame:

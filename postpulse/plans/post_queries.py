@@ -19,11 +19,10 @@ def first_received_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 def quarantine_posts(posts: DataFrame, out_dir: str) -> None:
     """Write flagged rows with their reasons to ``quarantine`` and pass every other row on,
     unchanged, to ``clean``; both are new snapshots under ``out_dir``."""
-    flagged = P.validate(posts)
-    replace_table(flagged, f"{out_dir}/quarantine")
-    clean = posts.join(P.validate(posts).select("post_id", "received_at").distinct(),
-                       ["post_id", "received_at"], "left_anti")
-    replace_table(clean, f"{out_dir}/clean")
+    checked = P.with_reasons(posts)
+    flagged = checked.where(F.size("reasons") > 0)
+    replace_table(flagged.select("post_id", "received_at", "reasons"), f"{out_dir}/quarantine")
+    replace_table(checked.where(F.size("reasons") == 0).drop("reasons"), f"{out_dir}/clean")
 
 
 def flagged_posts(spark: SparkSession, base_dir: str) -> DataFrame:
