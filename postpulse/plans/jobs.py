@@ -21,27 +21,31 @@ from postpulse.sources import feed
 
 # ---------------------------------------------------------------- relay ingest
 
-def relay_lines(feed_lines: DataFrame, out_dir: str, lines_per_file_hint: int = 8) -> dict:
+def relay_lines(feed_lines: DataFrame, out_dir: str, files: int | None = None) -> dict:
     """Forward accepted feed envelopes as two-key JSON wire lines into a new folder.
 
     Writes ``wire/`` (text, one JSON object per line, files and lines in line id
     order), ``forwarded/`` (the same rows with their line id, Parquet) and
     ``quarantine/`` (rejected lines with the reason). Returns the forwarded and
-    rejected counts, read from the written Parquet outputs.
+    rejected counts, read from the written Parquet outputs. ``files`` sets how many
+    range-ordered files the outputs have; by default as many as the larger of the
+    input's partitions and the shuffle partitions, so each stays a bounded size.
     """
+    spark = feed_lines.sparkSession
+    if files is None:
+        files = max(feed_lines.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
     checked = feed.envelope_checks(feed_lines).cache()
     try:
         accepted = checked.where(F.col("reason").isNull()).select(
             "line_id",
             F.try_variant_get("v", "$.data.text", "string").alias("text"),
             F.try_variant_get("v", "$.data.created_at", "string").alias("created_at"))
-        ordered = accepted.repartitionByRange(lines_per_file_hint, "line_id").sortWithinPartitions("line_id")
+        ordered = accepted.repartitionByRange(files, "line_id").sortWithinPartitions("line_id")
         ordered.write.parquet(f"{out_dir}/forwarded")
-        spark = feed_lines.sparkSession
         forwarded = spark.read.parquet(f"{out_dir}/forwarded")
         wire = forwarded.select("line_id", F.to_json(F.struct("text", "created_at"),
                                                      {"ignoreNullFields": "false"}).alias("value"))
-        (wire.repartitionByRange(lines_per_file_hint, "line_id").sortWithinPartitions("line_id")
+        (wire.repartitionByRange(files, "line_id").sortWithinPartitions("line_id")
          .select("value").write.text(f"{out_dir}/wire"))
         rejected = checked.where(F.col("reason").isNotNull()).select("line_id", "value", "reason")
         rejected.write.parquet(f"{out_dir}/quarantine")
