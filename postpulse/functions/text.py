@@ -39,16 +39,26 @@ def cleaning_steps(text: Column, strip_retweet: bool = False) -> list[Column]:
     return steps
 
 
+# Mentions, hashtags, links and other symbols removed in one left-to-right pass.
+# Every replacement is one space, which none of the four patterns can match; a
+# link cannot contain '@' or '#', and a mention or hashtag cannot contain ':',
+# '/' or '.', so the matches of one pass are exactly those of the four passes run
+# in turn (tests compare the two on random text).
+REMOVAL_PATTERN = "|".join((MENTION_PATTERN, HASHTAG_WORD_PATTERN, LINK_PATTERN, SYMBOL_PATTERN))
+
+
 def clean_text(text: Column, strip_retweet: bool = False) -> Column:
     """Cleaned text for scoring: only a-z, 0-9 and single spaces remain.
 
-    The default retweet pattern is upper case and runs on lower-cased text, where
-    it can never match, so that pass is skipped here; ``cleaning_steps`` keeps it.
+    Equal to the last of ``cleaning_steps`` with three regex passes instead of
+    seven: the default retweet pattern is upper case and runs on lower-cased
+    text, where it can never match, so it is skipped, and replacements (2) to (5)
+    run as one alternation.
     """
-    first = [LOWER_RETWEET_PATTERN] if strip_retweet else []
     value = F.lower(text)
-    for pattern in first + [MENTION_PATTERN, HASHTAG_WORD_PATTERN, LINK_PATTERN,
-                            SYMBOL_PATTERN, LONE_LETTER_PATTERN, SPACE_RUN_PATTERN]:
+    if strip_retweet:
+        value = F.regexp_replace(value, LOWER_RETWEET_PATTERN, " ")
+    for pattern in (REMOVAL_PATTERN, LONE_LETTER_PATTERN, SPACE_RUN_PATTERN):
         value = F.regexp_replace(value, pattern, " ")
     return value
 

@@ -52,13 +52,15 @@ def _modifiers(lexicon: DataFrame, k: int) -> DataFrame:
             .select(F.col("token").alias(f"m{k}_token"), F.col("kind").alias(f"kind{k}")))
 
 
-def _adjusted(i: Column, v: Column, but_at: Column, caps: Column | None) -> Column:
+def _adjusted(i: Column, v: Column, but_at: Column, caps: Column | None,
+              kinds: list[Column] | None = None) -> Column:
+    """A token's valence after capitals, degree modifiers, negators and "but"."""
+    kinds = kinds or [F.col(f"kind{k}") for k in (1, 2, 3)]
     sign = F.signum(v)
     base = v if caps is None else v + F.when(caps, sign * CAPS_INCREMENT).otherwise(0.0)
     boost = F.lit(0.0)
     negators = F.lit(0)
-    for k, factor in enumerate(BOOST_DISTANCE_FACTORS, start=1):
-        kind = F.col(f"kind{k}")
+    for kind, factor in zip(kinds, BOOST_DISTANCE_FACTORS):
         boost = boost + (F.when(kind == "booster", F.lit(BOOST_INCREMENT * factor))
                          .when(kind == "dampener", F.lit(-BOOST_INCREMENT * factor))
                          .otherwise(F.lit(0.0)))
@@ -72,19 +74,27 @@ def _adjusted(i: Column, v: Column, but_at: Column, caps: Column | None) -> Colu
     return negated * contrast
 
 
-def _positioned_tokens(lookup: Column, caps: Column | None) -> Column:
-    """Array of (i, tok, p1, p2, p3[, cap]) structs: each token with its three predecessors.
+def _positioned_tokens(lookup: Column, caps: Column | None, words: list[str] | None) -> Column:
+    """Array of (i, tok, p1, p2, p3[, cap]) structs: each sentiment-bearing token with
+    its three predecessors.
 
-    Building it before the explode means an exploded row carries four short strings,
-    not the whole token array, so long documents stay linear in their length.
+    Positions are chosen first (tokens among ``words``, or all tokens when there is
+    no word list), and structs are built only for them, so an exploded row carries
+    four short strings and a long document allocates little for its neutral words.
     """
-    def entry(t: Column, i: Column) -> Column:
-        fields = [i.alias("i"), t.alias("tok")]
+    if words is None:
+        positions = F.transform(lookup, lambda t, i: i)
+    else:
+        positions = F.filter(F.transform(lookup, lambda t, i: F.when(t.isin(words), i)),
+                             lambda i: i.isNotNull())
+
+    def entry(i: Column) -> Column:
+        fields = [i.alias("i"), F.get(lookup, i).alias("tok")]
         fields += [F.get(lookup, i - k).alias(f"p{k}") for k in (1, 2, 3)]
         if caps is not None:
             fields.append(F.get(caps, i).alias("cap"))
         return F.struct(*fields)
-    return F.transform(lookup, entry)
+    return F.transform(positions, entry)
 
 
 def valence_words(lexicon: DataFrame, limit: int = MAX_INLINE_WORDS) -> list[str] | None:
@@ -113,11 +123,9 @@ def score_tokens(df: DataFrame, key: str, lexicon: DataFrame, raw: bool = False,
     valences = _valences(lex)
     caps_arr = F.col("caps") if raw else None
     extra = ["mixed"] if raw else []
-    entries = _positioned_tokens(F.col("lookup"), caps_arr)
     if words is None:
         words = valence_words(lexicon)
-    if words is not None:
-        entries = F.filter(entries, lambda e: e["tok"].isin(words))
+    entries = _positioned_tokens(F.col("lookup"), caps_arr, words)
     positioned = df.select(
         key, (F.array_position("lookup", "but") - 1).alias("but_at"), *extra,
         F.explode(entries).alias("e")
@@ -158,11 +166,108 @@ def score_tokens(df: DataFrame, key: str, lexicon: DataFrame, raw: bool = False,
                          share(p).alias("pos"), compound.alias("compound"))
 
 
+class InlineLexicon:
+    """A lexicon small enough to live in the plan as hash sets.
+
+    Words are grouped by valence, one set per distinct value, and modifiers by kind,
+    so a lookup costs one hash probe per distinct valence at most, and the scoring
+    of a row is a single projection: no explode, join or shuffle.
+    """
+
+    def __init__(self, by_valence: dict[float, list[str]], by_kind: dict[str, list[str]]):
+        self.by_valence, self.by_kind = by_valence, by_kind
+
+    @classmethod
+    def load(cls, lexicon: DataFrame, limit: int = MAX_INLINE_WORDS) -> "InlineLexicon | None":
+        """The lexicon as hash sets, or None when it holds more than ``limit`` entries."""
+        rows = (lexicon.where(((F.col("kind") == "valence") & (F.col("valence") != 0))
+                              | F.col("kind").isin("booster", "dampener", "negator"))
+                .select("token", "valence", "kind").limit(limit + 1).collect())
+        if len(rows) > limit:
+            return None
+        by_valence: dict[float, list[str]] = {}
+        by_kind: dict[str, list[str]] = {"booster": [], "dampener": [], "negator": []}
+        for token, valence, kind in rows:
+            if kind == "valence":
+                by_valence.setdefault(float(valence), []).append(token)
+            else:
+                by_kind[kind].append(token)
+        return cls(by_valence, by_kind)
+
+    @property
+    def words(self) -> list[str]:
+        return [w for ws in self.by_valence.values() for w in ws]
+
+    def valence(self, token: Column) -> Column:
+        out = F.lit(None).cast("double")
+        for value, words in sorted(self.by_valence.items()):
+            out = F.when(token.isin(words), F.lit(value)).otherwise(out)
+        return out
+
+    def kind(self, token: Column) -> Column:
+        out = F.lit(None).cast("string")
+        for kind, words in self.by_kind.items():
+            if words:
+                out = F.when(token.isin(words), F.lit(kind)).otherwise(out)
+        return out
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
+
+
+def inline_scores(df: DataFrame, keep: list[str], toks: Column, lex: InlineLexicon) -> DataFrame:
+    """``keep`` columns plus ``neg, neu, pos, compound`` of a token array, row by row.
+
+    Each stage is its own projection so that every array is computed once: the
+    positions of sentiment words, then per position the valence and the kinds of
+    the three previous tokens, then the adjusted values, then their sums.
+    """
+    words = lex.words
+    staged = df.select(*keep, toks.alias("_t"))
+    staged = staged.select(
+        *keep, "_t", (F.array_position("_t", "but") - 1).alias("_but"),
+        F.filter(F.transform("_t", lambda t, i: F.when(t.isin(words), i)), lambda i: i.isNotNull()).alias("_pos"))
+    staged = staged.select(*keep, "_t", "_but", "_pos", F.transform("_pos", lambda i: F.struct(
+        i.alias("i"), lex.valence(F.get(F.col("_t"), i)).alias("v"),
+        *[lex.kind(F.get(F.col("_t"), i - k)).alias(f"k{k}") for k in (1, 2, 3)])).alias("_e"))
+    staged = staged.select(*keep, "_t", "_pos", F.transform("_e", lambda e: _adjusted(
+        e["i"], e["v"], F.col("_but"), None, [e["k1"], e["k2"], e["k3"]])).alias("_a"))
+    staged = staged.select(
+        *keep, "_t",
+        _sum(F.col("_a")).alias("_s"),
+        _sum(F.transform("_a", lambda x: F.when(x > 0, x + 1).otherwise(0.0))).alias("_p"),
+        _sum(F.transform("_a", lambda x: F.when(x < 0, 1 - x).otherwise(0.0))).alias("_n"),
+        (F.size("_t") - F.size("_pos")).cast("double").alias("_z"))
+    staged = staged.select(*keep, "_t", "_s", "_p", "_n", "_z",
+                           (F.col("_p") + F.col("_n") + F.col("_z")).alias("_total"))
+    none = F.col("_t").isNull()
+
+    def share(x: str) -> Column:
+        return F.when(none, F.lit(None).cast("double")) \
+            .when(F.col("_total") == 0, F.lit(0.0)).otherwise(round_half_away(F.col(x) / F.col("_total"), 3))
+
+    s_ = F.col("_s")
+    compound = F.when(none, F.lit(None).cast("double")).otherwise(
+        round_half_away(s_ / F.sqrt(s_ * s_ + NORMALISATION_ALPHA), 4))
+    return staged.select(*keep, share("_n").alias("neg"), share("_z").alias("neu"),
+                         share("_p").alias("pos"), compound.alias("compound"))
+
+
 def polarity_scores(df: DataFrame, key: str, lexicon: DataFrame,
                     cleaned_col: str = "cleaned_text", carry: tuple[str, ...] = (),
-                    words: list[str] | None = None) -> DataFrame:
-    """Scores of cleaned text: tokens are the space-separated pieces."""
+                    words: list[str] | None = None, inline: "InlineLexicon | None | bool" = True) -> DataFrame:
+    """Scores of cleaned text: tokens are the space-separated pieces.
+
+    With a lexicon small enough to inline (``inline=True`` loads it; an
+    ``InlineLexicon`` may be passed in) each row is scored in one projection;
+    otherwise, or with ``inline=False``, tokens are exploded, joined to the
+    lexicon and aggregated per ``key``.
+    """
     toks = space_tokens(F.col(cleaned_col))
+    lex = InlineLexicon.load(lexicon) if inline is True else (inline or None)
+    if lex is not None:
+        return inline_scores(df.where(F.col(key).isNotNull()), [key, *carry], toks, lex)
     prepared = df.where(F.col(key).isNotNull()).select(key, *carry, toks.alias("toks"), toks.alias("lookup"))
     return score_tokens(prepared, key, lexicon, carry=carry, words=words)
 
@@ -220,7 +325,7 @@ def label(compound: Column) -> Column:
 
 def score_rows(df: DataFrame, key: str, lexicon: DataFrame, text_col: str = "text",
                strip_retweet: bool = False, float_scores: bool = True,
-               words: list[str] | None = None) -> DataFrame:
+               words: list[str] | None = None, inline: "InlineLexicon | None | bool" = True) -> DataFrame:
     """Clean, score and label rows with a unique ``key``; all input columns are kept.
 
     Adds ``cleaned_text``, ``sentiment`` and the four scores, as 32-bit floats for
@@ -231,7 +336,7 @@ def score_rows(df: DataFrame, key: str, lexicon: DataFrame, text_col: str = "tex
     keyed = df.where(F.col(key).isNotNull())
     cleaned = keyed.withColumn("cleaned_text", clean_text(F.col(text_col), strip_retweet))
     carry = tuple(c for c in cleaned.columns if c != key)
-    out = polarity_scores(cleaned, key, lexicon, carry=carry, words=words)
+    out = polarity_scores(cleaned, key, lexicon, carry=carry, words=words, inline=inline)
     kind = "float" if float_scores else "double"
     return out.select(
         *[c for c in cleaned.columns],

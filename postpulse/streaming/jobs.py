@@ -51,12 +51,14 @@ SENTIMENT_OUTPUT = ("id", "text", "cleaned_text", "created_at", "sentiment", "ne
 
 
 class Lexicon:
-    """A lexicon prepared once per query: cached, size-checked for broadcast, with
-    its sentiment-bearing words listed for the pre-explode filter."""
+    """A lexicon prepared once per query: inlined as hash sets when small enough,
+    otherwise cached, size-checked for broadcast and with its sentiment-bearing
+    words listed for the pre-explode filter."""
 
     def __init__(self, table: DataFrame):
-        self.table = broadcast_if_small(table.cache())
-        self.words = S.valence_words(table)
+        self.inline = S.InlineLexicon.load(table)
+        self.table = table if self.inline is not None else broadcast_if_small(table.cache())
+        self.words = self.inline.words if self.inline is not None else S.valence_words(table)
 
 
 def score_batch(batch: DataFrame, batch_id: int, lexicon: Lexicon,
@@ -67,7 +69,8 @@ def score_batch(batch: DataFrame, batch_id: int, lexicon: Lexicon,
     join back see the same ids even when a lost task re-reads its split.
     """
     with_ids = with_row_ids(batch.select(*keep), batch_id)
-    return S.score_rows(with_ids, "id", lexicon.table, words=lexicon.words)
+    return S.score_rows(with_ids, "id", lexicon.table, words=lexicon.words,
+                        inline=lexicon.inline if lexicon.inline is not None else False)
 
 
 def _persisted(batch: DataFrame) -> DataFrame:

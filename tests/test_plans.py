@@ -9,24 +9,37 @@ from postpulse.plans import sentiment_queries as sq
 
 
 def _executed(df) -> str:
+    """The final adaptive plan after running ``df`` (the initial plan is cut off)."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString()
+    return df._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==")[0]
 
 
 def _planned(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_scoring_runs_in_the_jvm_with_a_broadcast_lexicon(spark, sf_dir):
+def test_scoring_is_one_projection_in_the_jvm(spark, sf_dir):
     plan = _executed(sq.stored_sentiment_rows(spark, sf_dir))
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "BroadcastHashJoin" in plan
     assert "INSET" in plan
+    assert "Join" not in plan and "Generate" not in plan
 
 
 def test_scoring_shuffles_posts_once(spark, sf_dir):
     plan = _executed(sq.post_polarity(spark, sf_dir))
-    assert plan.count("Exchange hashpartitioning(post_id") == 1 or "ReusedExchange" in plan
+    assert plan.count("Exchange hashpartitioning(post_id") == 1
+
+
+def test_large_lexicon_falls_back_to_a_broadcast_join(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from postpulse.operators.sentiment import polarity_scores
+    from postpulse.sources.tables import read_table
+
+    posts = read_table(spark, sf_dir, "posts").select("post_id", F.lower("text").alias("cleaned_text"))
+    lexicon = read_table(spark, sf_dir, "lexicon")
+    plan = _executed(polarity_scores(posts.dropDuplicates(["post_id"]), "post_id", lexicon, inline=False))
+    assert "BroadcastHashJoin" in plan and "ReusedExchange" in plan
 
 
 def test_top_k_does_not_sort_everything(spark, sf_dir):

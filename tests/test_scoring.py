@@ -84,3 +84,25 @@ def test_compound_stays_in_range(spark, lexicon):
     for r in polarity_scores(df, "k", lexicon).collect():
         assert -1.0 <= r.compound <= 1.0
         assert r.neg + r.neu + r.pos == pytest.approx(1.0, abs=2e-3)
+
+
+def test_inline_and_relational_scoring_agree(spark, sf_dir, lexicon):
+    from postpulse.functions.text import clean_text
+    from postpulse.sources.tables import read_table
+
+    posts = read_table(spark, sf_dir, "posts").select("post_id", clean_text(F.col("text")).alias("cleaned_text"))
+    posts = posts.dropDuplicates(["post_id"])
+    for lex in (lexicon, read_table(spark, sf_dir, "lexicon")):
+        fast = {r[0]: tuple(r[1:]) for r in polarity_scores(posts, "post_id", lex, inline=True).collect()}
+        slow = {r[0]: tuple(r[1:]) for r in polarity_scores(posts, "post_id", lex, inline=False).collect()}
+        assert fast.keys() == slow.keys()
+        diffs = [k for k in fast if any((a is None) != (b is None) or (a is not None and abs(a - b) > 1.01e-3)
+                                        for a, b in zip(fast[k], slow[k]))]
+        assert diffs == []
+
+
+def test_golden_scores_relational_path(spark, lexicon):
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(CASES)], "k long, cleaned_text string")
+    got = {r.k: (r.neg, r.neu, r.pos, r.compound) for r in polarity_scores(df, "k", lexicon, inline=False).collect()}
+    for i, (_, want) in enumerate(CASES):
+        assert got[i] == pytest.approx(want, abs=1e-9) if want[0] is not None else got[i] == want

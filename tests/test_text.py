@@ -75,3 +75,17 @@ def test_cleaned_text_alphabet(spark, texts):
     for (cleaned,) in df.select(clean_text(F.col("text"))).collect():
         assert re.fullmatch(r"[a-z0-9 ]*", cleaned)
         assert "  " not in cleaned
+
+
+PIECES = ["@", "#", "http://", "https://", "rt @", "RT @", ":", "/", ".", "_", "-", " ", "  ", "\n", "\t",
+          "a", "B", "x", "1", "é", "🎄", "!", "?", "=", "ab", "Q9", "t.co", "www"]
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), min_size=1, max_size=20))
+def test_one_pass_cleaning_equals_step_chain(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    for strip in (False, True):
+        chain = cleaning_steps(F.col("text"), strip_retweet=strip)[-1]
+        rows = df.select(chain.alias("a"), clean_text(F.col("text"), strip_retweet=strip).alias("b")).collect()
+        assert [r.a for r in rows] == [r.b for r in rows]
