@@ -174,25 +174,24 @@ class InlineLexicon:
     of a row is a single projection: no explode, join or shuffle.
     """
 
-    def __init__(self, by_valence: dict[float, list[str]], by_kind: dict[str, list[str]]):
-        self.by_valence, self.by_kind = by_valence, by_kind
+    def __init__(self, by_valence: dict[float, list[str]], by_kind: dict[str, list[str]],
+                 tokens: list[str]):
+        self.by_valence, self.by_kind, self.tokens = by_valence, by_kind, tokens
 
     @classmethod
     def load(cls, lexicon: DataFrame, limit: int = MAX_INLINE_WORDS) -> "InlineLexicon | None":
         """The lexicon as hash sets, or None when it holds more than ``limit`` entries."""
-        rows = (lexicon.where(((F.col("kind") == "valence") & (F.col("valence") != 0))
-                              | F.col("kind").isin("booster", "dampener", "negator"))
-                .select("token", "valence", "kind").limit(limit + 1).collect())
+        rows = lexicon.select("token", "valence", "kind").limit(limit + 1).collect()
         if len(rows) > limit:
             return None
         by_valence: dict[float, list[str]] = {}
         by_kind: dict[str, list[str]] = {"booster": [], "dampener": [], "negator": []}
         for token, valence, kind in rows:
-            if kind == "valence":
+            if kind == "valence" and valence:
                 by_valence.setdefault(float(valence), []).append(token)
-            else:
+            elif kind in by_kind:
                 by_kind[kind].append(token)
-        return cls(by_valence, by_kind)
+        return cls(by_valence, by_kind, [r[0] for r in rows])
 
     @property
     def words(self) -> list[str]:
@@ -216,30 +215,52 @@ def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
 
 
-def inline_scores(df: DataFrame, keep: list[str], toks: Column, lex: InlineLexicon) -> DataFrame:
+def inline_scores(df: DataFrame, keep: list[str], lookup: Column, lex: InlineLexicon,
+                  caps: Column | None = None, mixed: Column | None = None,
+                  bangs: Column | None = None) -> DataFrame:
     """``keep`` columns plus ``neg, neu, pos, compound`` of a token array, row by row.
 
     Each stage is its own projection so that every array is computed once: the
     positions of sentiment words, then per position the valence and the kinds of
-    the three previous tokens, then the adjusted values, then their sums.
+    the three previous tokens, then the adjusted values, then their sums. For raw
+    text, ``caps`` (per-token all-capitals flags), ``mixed`` and ``bangs`` add the
+    capitals and exclamation rules.
     """
     words = lex.words
-    staged = df.select(*keep, toks.alias("_t"))
+    raw = caps is not None
+    extra = [caps.alias("_caps"), mixed.alias("_mixed"), bangs.alias("_bangs")] if raw else []
+    extra_names = ["_caps", "_mixed", "_bangs"] if raw else []
+    staged = df.select(*keep, lookup.alias("_t"), *extra)
     staged = staged.select(
-        *keep, "_t", (F.array_position("_t", "but") - 1).alias("_but"),
+        *keep, "_t", *extra_names, (F.array_position("_t", "but") - 1).alias("_but"),
         F.filter(F.transform("_t", lambda t, i: F.when(t.isin(words), i)), lambda i: i.isNotNull()).alias("_pos"))
-    staged = staged.select(*keep, "_t", "_but", "_pos", F.transform("_pos", lambda i: F.struct(
-        i.alias("i"), lex.valence(F.get(F.col("_t"), i)).alias("v"),
-        *[lex.kind(F.get(F.col("_t"), i - k)).alias(f"k{k}") for k in (1, 2, 3)])).alias("_e"))
-    staged = staged.select(*keep, "_t", "_pos", F.transform("_e", lambda e: _adjusted(
-        e["i"], e["v"], F.col("_but"), None, [e["k1"], e["k2"], e["k3"]])).alias("_a"))
+
+    def entry(i: Column) -> Column:
+        fields = [i.alias("i"), lex.valence(F.get(F.col("_t"), i)).alias("v")]
+        fields += [lex.kind(F.get(F.col("_t"), i - k)).alias(f"k{k}") for k in (1, 2, 3)]
+        if raw:
+            fields.append(F.coalesce(F.get(F.col("_caps"), i), F.lit(False)).alias("cap"))
+        return F.struct(*fields)
+
+    staged = staged.select(*keep, "_t", *extra_names, "_but", "_pos", F.transform("_pos", entry).alias("_e"))
+
+    def adjust(e: Column) -> Column:
+        cap = (F.col("_mixed") & e["cap"]) if raw else None
+        return _adjusted(e["i"], e["v"], F.col("_but"), cap, [e["k1"], e["k2"], e["k3"]])
+
+    later = ["_bangs"] if raw else []
+    staged = staged.select(*keep, "_t", *later, "_pos", F.transform("_e", adjust).alias("_a"))
     staged = staged.select(
-        *keep, "_t",
+        *keep, "_t", *later,
         _sum(F.col("_a")).alias("_s"),
         _sum(F.transform("_a", lambda x: F.when(x > 0, x + 1).otherwise(0.0))).alias("_p"),
         _sum(F.transform("_a", lambda x: F.when(x < 0, 1 - x).otherwise(0.0))).alias("_n"),
         (F.size("_t") - F.size("_pos")).cast("double").alias("_z"))
-    staged = staged.select(*keep, "_t", "_s", "_p", "_n", "_z",
+    s_ = F.col("_s")
+    if raw:
+        bump = F.least(F.col("_bangs"), F.lit(EXCLAMATION_MAX)) * EXCLAMATION_INCREMENT
+        s_ = F.when(s_ > 0, s_ + bump).when(s_ < 0, s_ - bump).otherwise(s_)
+    staged = staged.select(*keep, "_t", s_.alias("_s"), "_p", "_n", "_z",
                            (F.col("_p") + F.col("_n") + F.col("_z")).alias("_total"))
     none = F.col("_t").isNull()
 
@@ -276,20 +297,37 @@ def polarity_scores(df: DataFrame, key: str, lexicon: DataFrame,
 EDGE_PUNCTUATION = r"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~"""
 
 
+def _edge_pattern() -> str:
+    esc = "".join("\\" + ch for ch in EDGE_PUNCTUATION)
+    return f"^[{esc}]+|[{esc}]+$"
+
+
 def raw_polarity_scores(df: DataFrame, key: str, lexicon: DataFrame,
-                        text_col: str = "text") -> DataFrame:
+                        text_col: str = "text", inline: bool = True) -> DataFrame:
     """Scores of raw text, where capitals, '!' and punctuated lexicon entries count.
 
     Tokens are the white-space pieces; a piece keeps its edge punctuation when it is
     a lexicon token as written, otherwise leading and trailing punctuation is
     stripped and empty pieces are dropped. Lookups use the lower-cased token.
     """
+    lex = InlineLexicon.load(lexicon) if inline else None
+    if lex is not None:
+        raw_text = F.col(text_col)
+        pieces = F.split(raw_text, r"\s+")
+        kept = F.transform(pieces, lambda p: F.when(p.isin(lex.tokens), p)
+                           .otherwise(F.regexp_replace(p, _edge_pattern(), "")))
+        staged = df.where(F.col(key).isNotNull()).select(
+            key, raw_text.alias("_raw"), F.filter(kept, lambda t: t != "").alias("_toks"))
+        return inline_scores(
+            staged, [key], F.transform("_toks", lambda t: F.lower(t)), lex,
+            caps=F.transform("_toks", _is_caps),
+            mixed=F.exists("_toks", _is_caps) & F.exists("_toks", _has_lower),
+            bangs=F.length("_raw") - F.length(F.regexp_replace("_raw", "!", "")))
     lex_tokens = broadcast_if_small(lexicon.select(F.col("token").alias("lt")))
     pieces = df.select(key, F.col(text_col).alias("raw_text")).select(
         key, "raw_text", F.posexplode_outer(F.split(F.col("raw_text"), r"\s+")).alias("j", "piece"))
     known = pieces.join(lex_tokens, F.col("piece") == F.col("lt"), "left")
-    esc = "".join("\\" + ch for ch in EDGE_PUNCTUATION)
-    stripped = F.regexp_replace(F.col("piece"), f"^[{esc}]+|[{esc}]+$", "")
+    stripped = F.regexp_replace(F.col("piece"), _edge_pattern(), "")
     token = F.when(F.col("lt").isNotNull(), F.col("piece")).otherwise(stripped)
     kept = known.select(key, "j", token.alias("t"))
     collected = kept.groupBy(key).agg(

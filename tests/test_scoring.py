@@ -106,3 +106,19 @@ def test_golden_scores_relational_path(spark, lexicon):
     got = {r.k: (r.neg, r.neu, r.pos, r.compound) for r in polarity_scores(df, "k", lexicon, inline=False).collect()}
     for i, (_, want) in enumerate(CASES):
         assert got[i] == pytest.approx(want, abs=1e-9) if want[0] is not None else got[i] == want
+
+
+def test_raw_inline_and_relational_agree(spark, sf_dir, lexicon):
+    from postpulse.sources.tables import read_table
+
+    posts = read_table(spark, sf_dir, "posts").select("post_id", "text").dropDuplicates(["post_id"])
+    extra = spark.createDataFrame([(-1, "GOOD day!!! :) not BAD"), (-2, "  ...so,,, HAPPY?! "), (-3, None),
+                                   (-4, "!!!"), (-5, "no doubt, kind of okay")], "post_id long, text string")
+    rows = posts.unionByName(extra)
+    for lex in (lexicon, read_table(spark, sf_dir, "lexicon")):
+        fast = {r[0]: tuple(r[1:]) for r in raw_polarity_scores(rows, "post_id", lex, inline=True).collect()}
+        slow = {r[0]: tuple(r[1:]) for r in raw_polarity_scores(rows, "post_id", lex, inline=False).collect()}
+        assert fast.keys() == slow.keys()
+        diffs = [k for k in fast if any((a is None) != (b is None) or (a is not None and abs(a - b) > 1.01e-3)
+                                        for a, b in zip(fast[k], slow[k]))]
+        assert diffs == []
