@@ -88,3 +88,16 @@ def test_relay_writes_lines_in_line_order(spark, sf_dir):
     assert all(set(d) == {"text", "created_at"} for d in decoded)
     total = read_table(spark, sf_dir, "feed_lines").count()
     assert counts["forwarded"] + counts["rejected"] == total == len(lines) + counts["rejected"]
+
+
+def test_ensure_table_creates_empty_typed_snapshot_once(spark):
+    from postpulse.schemas import HASHTAG_TABLE
+    from postpulse.sinks.tables import ensure_table
+
+    table = work_dir(spark, "t-ensure")
+    ensure_table(spark, table, HASHTAG_TABLE)
+    assert read_current(spark, table).count() == 0
+    assert [f.name for f in read_current(spark, table).schema.fields] == ["hashtag", "window", "count"]
+    replace_table(spark.createDataFrame([("#a", "w", 1)], HASHTAG_TABLE), table)
+    ensure_table(spark, table, HASHTAG_TABLE)
+    assert read_current(spark, table).count() == 1
