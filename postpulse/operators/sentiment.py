@@ -3,9 +3,14 @@
 Scoring follows the rule-based approach of Hutto and Gilbert (ICWSM 2014): each
 sentiment-bearing token's valence is adjusted by degree modifiers and negators in
 the three tokens before it and by a contrastive "but", then the adjusted valences
-are summed and normalised. Instead of a per-row library call, tokens are exploded,
-looked up in a broadcast lexicon table and aggregated per post; the aggregation is
-map-side combined, so about one row per post crosses the network.
+are summed and normalised.
+
+The lexicon is a table. When it is small enough to inline (checked), each row is
+scored in one staged projection of built-in higher-order functions, with the
+lexicon held in the plan as hash sets: no explode, join or shuffle. A larger
+lexicon takes the relational path: sentiment tokens are exploded with their three
+predecessors, joined to the (size-checked, broadcast) lexicon and aggregated per
+key with map-side combining. Both paths give the same scores.
 """
 
 from __future__ import annotations

@@ -17,19 +17,29 @@ def first_received_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_posts(posts: DataFrame, out_dir: str) -> None:
-    """Write flagged rows with their reasons to ``quarantine`` and pass every other row on,
-    unchanged, to ``clean``; both are new snapshots under ``out_dir``."""
-    checked = P.with_reasons(posts)
-    flagged = checked.where(F.size("reasons") > 0)
-    replace_table(flagged.select("post_id", "received_at", "reasons"), f"{out_dir}/quarantine")
-    replace_table(checked.where(F.size("reasons") == 0).drop("reasons"), f"{out_dir}/clean")
+    """Check every row once and write one snapshot partitioned by ``flagged``:
+    flagged rows with their reasons form the quarantine, the others pass on
+    unchanged. See ``quarantined`` and ``passed``."""
+    checked = P.with_reasons(posts).withColumn("flagged", F.size("reasons") > 0)
+    replace_table(checked, out_dir, partition_by=("flagged",))
+
+
+def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Flagged rows of a checked snapshot (only the ``flagged=true`` partition is read)."""
+    flagged = read_current(spark, out_dir).where(F.col("flagged").cast("boolean"))
+    return flagged.select("post_id", "received_at", "reasons")
+
+
+def passed(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows that passed every check, with their original columns."""
+    return read_current(spark, out_dir).where(~F.col("flagged").cast("boolean")).drop("reasons", "flagged")
 
 
 def flagged_posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Flagged post rows, as written to the quarantine table."""
+    """Flagged post rows, as written to the quarantine."""
     out = work_dir(spark, "post-quarantine")
     quarantine_posts(load(spark, base_dir, "posts"), out)
-    return read_current(spark, f"{out}/quarantine")
+    return quarantined(spark, out)
 
 
 def arrival_delays(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -57,14 +57,15 @@ def test_heavy_hitters_and_distinct_authors(spark):
 
 
 def test_quarantine_splits_copies(spark):
-    from postpulse.plans.post_queries import quarantine_posts
+    from postpulse.plans.post_queries import passed, quarantine_posts, quarantined
     from postpulse.session import work_dir
-    from postpulse.sinks.tables import read_current
 
     rows = [(1, "ok", D(2026, 12, 20), D(2026, 12, 20, 0, 1)), (1, "ok", D(2026, 12, 20), D(2026, 12, 20, 0, 1)),
             (2, "fine", D(2026, 12, 20), D(2026, 12, 20, 0, 1))]
     df = spark.createDataFrame(rows, "post_id long, text string, created_at timestamp, received_at timestamp")
     out = work_dir(spark, "t-quarantine")
     quarantine_posts(df, out)
-    assert sorted(r.post_id for r in read_current(spark, f"{out}/clean").collect()) == [1, 2]
-    assert [tuple(r.reasons) for r in read_current(spark, f"{out}/quarantine").collect()] == [("repeat",)]
+    clean = passed(spark, out)
+    assert sorted(r.post_id for r in clean.collect()) == [1, 2]
+    assert clean.columns == df.columns
+    assert [tuple(r.reasons) for r in quarantined(spark, out).collect()] == [("repeat",)]
