@@ -303,3 +303,36 @@ def start_relay_counts(lines: DataFrame, table_dir: str, checkpoint_dir: str,
 
     return _start(relay_counts(lines), "relay-counts", checkpoint_dir, run_to_end, handle,
                   output_mode="complete")
+
+
+# -------------------------------------------------------------- live reports
+
+def start_live_reports(lines: DataFrame, lexicon: DataFrame, root: str,
+                       run_to_end: bool = False) -> tuple[StreamingQuery, StreamingQuery]:
+    """Run the sentiment and hashtag jobs over one line stream and refresh all eight
+    reports after each committed micro-batch.
+
+    Under ``root``: ``tweets`` and ``hashtags`` (the result tables), ``reports/<name>``
+    (one snapshot table per report) and one checkpoint folder per query. Reports are
+    computed from committed table snapshots only, so none reads a half-written batch.
+    """
+    from postpulse.plans.jobs import refresh_hashtag_reports, refresh_sentiment_reports
+    from postpulse.sinks.tables import read_current
+
+    spark = lines.sparkSession
+    reports = f"{root}/reports"
+
+    def refresh_sentiment(_batch: DataFrame, _batch_id: int) -> None:
+        refresh_sentiment_reports(read_sentiment_table(spark, f"{root}/tweets"), reports)
+
+    def refresh_hashtags(_batch: DataFrame, _batch_id: int) -> None:
+        refresh_hashtag_reports(read_current(spark, f"{root}/hashtags"), reports)
+
+    q1 = start_sentiment(lines, lexicon, f"{root}/tweets", f"{root}/ckpt-sentiment", run_to_end,
+                         refresh_sentiment)
+    q2 = start_hashtags(lines, f"{root}/hashtags", f"{root}/ckpt-hashtags", run_to_end, refresh_hashtags)
+    return q1, q2
+
+
+REPORT_NAMES = ("sentiment_shares", "sentiment_timeline", "recent_positive", "recent_neutral",
+                "recent_negative", "top_hashtags", "top_hashtag_timeline", "hashtag_snapshot")

@@ -137,3 +137,32 @@ def test_rule_filter_stream_reads_rules_each_batch(spark):
     _run(J.start_rule_filter(posts, f"{run}/rules/*", f"{run}/t", f"{run}/ck", run_to_end=True))
     got = sorted((r.post_id, tuple(r.tags)) for r in read_appended(spark, f"{run}/t").collect())
     assert got == [(1, ("snow",)), (3, ("cocoa",))]
+
+
+def test_live_reports_equal_batch_definitions(spark):
+    from postpulse.operators import reports as R
+
+    run = work_dir(spark, "t-live")
+    lexicon = spark.createDataFrame([("good", 2.0, "valence"), ("bad", -2.0, "valence")],
+                                    "token string, valence double, kind string")
+    batches = [[("good #a #b", "2024-01-01T00:00:01Z"), ("bad #a", "2024-01-01T00:00:02Z")],
+               [("so so #c", "2024-01-01T00:01:00Z"), ("good #a", None)],
+               [("bad bad #b #b", "2024-01-01T00:02:00Z")]]
+    _stage(spark, f"{run}/in", batches)
+    q1, q2 = J.start_live_reports(text_lines(spark, f"{run}/in/*", 1), lexicon, run, run_to_end=True)
+    _run(q1)
+    _run(q2)
+    tweets = J.read_sentiment_table(spark, f"{run}/tweets")
+    tags = read_current(spark, f"{run}/hashtags")
+    want = {
+        "sentiment_shares": R.shares(tweets), "sentiment_timeline": R.timeline(tweets),
+        "recent_positive": R.recent_posts(tweets, "positive"), "recent_neutral": R.recent_posts(tweets, "neutral"),
+        "recent_negative": R.recent_posts(tweets, "negative"), "top_hashtags": H.top_hashtags(tags, 20),
+        "top_hashtag_timeline": H.top_timeline(tags, 5), "hashtag_snapshot": H.snapshot(tags)}
+    assert set(want) == set(J.REPORT_NAMES)
+    def key(row):
+        return tuple((v is None, str(v)) for v in row)
+
+    for name, expected in want.items():
+        got = sorted((tuple(r) for r in read_current(spark, f"{run}/reports/{name}").collect()), key=key)
+        assert got == sorted((tuple(r) for r in expected.collect()), key=key), name
