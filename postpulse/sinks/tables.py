@@ -63,7 +63,7 @@ def _committed_paths(spark: SparkSession, table_dir: str, kind: str) -> dict[int
     if log is None:
         return {}
     rows = log.where(F.col("kind") == kind).select("batch_id", "path").collect()
-    return {r[0]: r[1] for r in rows}
+    return {r[0]: r[1] for r in rows if r[1]}
 
 
 def _fresh_folder(table_dir: str) -> str:
@@ -122,12 +122,17 @@ def append_batch(df: DataFrame, table_dir: str, batch_id: int,
         batch_id in committed_ids(spark, table_dir, "append")
     if committed:
         return False
-    folder = _fresh_folder(table_dir)
-    writer = df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(folder)
-    _commit(spark, table_dir, "append", batch_id, folder)
+    if partition_by and df.isEmpty():
+        # An empty partitioned write would leave an unpartitioned file beside the
+        # partition folders of other batches; an empty batch commits no folder.
+        _commit(spark, table_dir, "append", batch_id, "")
+    else:
+        folder = _fresh_folder(table_dir)
+        writer = df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(folder)
+        _commit(spark, table_dir, "append", batch_id, folder)
     if log is not None:
         log.record(batch_id)
     return True
@@ -157,6 +162,8 @@ def replace_table(df: DataFrame, table_dir: str, version: int | None = None,
     """
     spark = df.sparkSession
     done = committed_ids(spark, table_dir, "version")
+    if partition_by and df.isEmpty():
+        raise ValueError("an empty snapshot cannot be partitioned; write it without partition_by")
     if version is None:
         version = (done[-1] + 1) if done else 0
     elif version in done:

@@ -101,3 +101,12 @@ def test_ensure_table_creates_empty_typed_snapshot_once(spark):
     replace_table(spark.createDataFrame([("#a", "w", 1)], HASHTAG_TABLE), table)
     ensure_table(spark, table, HASHTAG_TABLE)
     assert read_current(spark, table).count() == 1
+
+
+def test_empty_partitioned_batch_commits_without_a_folder(spark):
+    table = work_dir(spark, "t-empty")
+    rows = spark.createDataFrame([("a", dt.date(2026, 12, 20))], "text string, d date")
+    assert append_batch(rows, table, 0, partition_by=("d",))
+    assert append_batch(rows.where("false"), table, 1, partition_by=("d",))
+    assert not append_batch(rows.where("false"), table, 1, partition_by=("d",))
+    assert [r.text for r in read_appended(spark, table).collect()] == ["a"]
