@@ -5,6 +5,8 @@ rules by hand, not any published scorer's output.
 """
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from postpulse.operators.sentiment import label, polarity_scores, raw_polarity_scores, score_rows
@@ -122,3 +124,59 @@ def test_raw_inline_and_relational_agree(spark, sf_dir, lexicon):
         diffs = [k for k in fast if any((a is None) != (b is None) or (a is not None and abs(a - b) > 1.01e-3)
                                         for a, b in zip(fast[k], slow[k]))]
         assert diffs == []
+
+
+def _brute_force(text, lexicon_rows):
+    """The scoring rules written out directly in Python, one text at a time."""
+    import math
+
+    if text is None:
+        return (None, None, None, None)
+    val = {t: v for t, v, k in lexicon_rows if k == "valence" and v != 0}
+    kind = {t: k for t, v, k in lexicon_rows if k in ("booster", "dampener", "negator")}
+    toks = [t for t in text.split(" ") if t != ""]
+    but = toks.index("but") if "but" in toks else -1
+    adjusted = []
+    for i, tok in enumerate(toks):
+        v = val.get(tok, 0.0)
+        if v == 0:
+            continue
+        sign = math.copysign(1.0, v)
+        boost, negs = 0.0, 0
+        for k, f in zip((1, 2, 3), (1.0, 0.95, 0.9)):
+            prev = toks[i - k] if i - k >= 0 else None
+            if kind.get(prev) == "booster":
+                boost += 0.293 * f
+            elif kind.get(prev) == "dampener":
+                boost -= 0.293 * f
+            elif kind.get(prev) == "negator":
+                negs += 1
+        a = (v + sign * boost) * (-0.74) ** negs
+        if but >= 0:
+            a *= 0.5 if i < but else 1.5 if i > but else 1.0
+        adjusted.append(a)
+    s = sum(adjusted)
+    p = sum(a + 1 for a in adjusted if a > 0)
+    n = sum(1 - a for a in adjusted if a < 0)
+    z = len(toks) - len(adjusted)
+    total = p + n + z
+    compound = s / math.sqrt(s * s + 15)
+    if total == 0:
+        return (0.0, 0.0, 0.0, round(compound, 4))
+    return (n / total, z / total, p / total, compound)
+
+
+VOCAB = ["good", "great", "sad", "bad", "terrible", "okay", "fine", "very", "so", "slightly", "not", "no",
+         "never", "but", "is", "the", "x", "9", ""]
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(VOCAB), max_size=14).map(" ".join), min_size=1, max_size=12))
+def test_scores_match_brute_force(spark, lexicon, texts):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "k long, cleaned_text string")
+    for inline in (True, False):
+        got = {r.k: (r.neg, r.neu, r.pos, r.compound)
+               for r in polarity_scores(df, "k", lexicon, inline=inline).collect()}
+        for i, t in enumerate(texts):
+            want = _brute_force(t, LEXICON)
+            assert got[i] == pytest.approx(want, abs=1.01e-3), (t, inline)
