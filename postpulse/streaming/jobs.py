@@ -33,11 +33,29 @@ def _trigger(run_to_end: bool) -> dict:
 
 
 def _start(stream: DataFrame, name: str, checkpoint_dir: str, run_to_end: bool,
-           handle: BatchCallback, output_mode: str = "append") -> StreamingQuery:
-    return (stream.writeStream.queryName(name).outputMode(output_mode)
-            .option("checkpointLocation", checkpoint_dir)
-            .trigger(**_trigger(run_to_end))
-            .foreachBatch(handle).start())
+           handle: BatchCallback, output_mode: str = "append",
+           state_partitions: int | None = None) -> StreamingQuery:
+    """Start a ``foreachBatch`` query.
+
+    ``state_partitions`` sizes the shuffle (and so the state store) of a stateful
+    query. Spark records it in the checkpoint on the first run and the query runs
+    on a copy of the session taken at start, so the setting applies to this query
+    only and the session's own value is restored right away.
+    """
+    writer = (stream.writeStream.queryName(name).outputMode(output_mode)
+              .option("checkpointLocation", checkpoint_dir)
+              .trigger(**_trigger(run_to_end))
+              .foreachBatch(handle))
+    if not state_partitions:
+        return writer.start()
+    spark = stream.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def wire_posts(lines: DataFrame) -> DataFrame:
@@ -182,7 +200,8 @@ def snapshot_rows(counts: DataFrame) -> DataFrame:
 
 
 def start_hashtags(lines: DataFrame, table_dir: str, checkpoint_dir: str, run_to_end: bool = False,
-                   after_commit: BatchCallback | None = None) -> StreamingQuery:
+                   after_commit: BatchCallback | None = None,
+                   state_partitions: int | None = None) -> StreamingQuery:
     """All-time hashtag minute counts; each micro-batch replaces the table with the
     whole snapshot as version ``batch_id``."""
     counts = minute_window_counts(wire_posts(lines))
@@ -192,11 +211,13 @@ def start_hashtags(lines: DataFrame, table_dir: str, checkpoint_dir: str, run_to
         if after_commit is not None:
             after_commit(batch, batch_id)
 
-    return _start(counts, "hashtags", checkpoint_dir, run_to_end, handle, output_mode="complete")
+    return _start(counts, "hashtags", checkpoint_dir, run_to_end, handle, output_mode="complete",
+                  state_partitions=state_partitions)
 
 
 def start_hashtag_counts(posts: DataFrame, table_dir: str, checkpoint_dir: str,
-                         run_to_end: bool = False, ordered: bool = True) -> StreamingQuery:
+                         run_to_end: bool = False, ordered: bool = True,
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Complete-mode counts with window start and end, ordered by count descending."""
     counts = minute_window_counts(posts)
     if ordered:
@@ -207,11 +228,13 @@ def start_hashtag_counts(posts: DataFrame, table_dir: str, checkpoint_dir: str,
                             F.col("window.end").alias("window_end"), "count")
         replace_table(rows, table_dir, version=batch_id)
 
-    return _start(counts, "hashtag-counts", checkpoint_dir, run_to_end, handle, output_mode="complete")
+    return _start(counts, "hashtag-counts", checkpoint_dir, run_to_end, handle, output_mode="complete",
+                  state_partitions=state_partitions)
 
 
 def start_watermarked_hashtags(posts: DataFrame, table_dir: str, checkpoint_dir: str,
-                               run_to_end: bool = False, delay: str = "2 minutes") -> StreamingQuery:
+                               run_to_end: bool = False, delay: str = "2 minutes",
+                               state_partitions: int | None = None) -> StreamingQuery:
     """Bounded-state minute counts: rows later than the watermark are dropped and a
     window's state is evicted once the watermark passes it. Updated rows of each
     micro-batch are appended as a change set keyed by batch id; readers keep the
@@ -223,7 +246,8 @@ def start_watermarked_hashtags(posts: DataFrame, table_dir: str, checkpoint_dir:
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_batch(snapshot_rows(batch), table_dir, batch_id, log=log)
 
-    return _start(counts, "hashtags-watermarked", checkpoint_dir, run_to_end, handle, output_mode="update")
+    return _start(counts, "hashtags-watermarked", checkpoint_dir, run_to_end, handle, output_mode="update",
+                  state_partitions=state_partitions)
 
 
 def read_upserted(spark, table_dir: str, keys: tuple[str, ...] = ("hashtag", "window")) -> DataFrame:
@@ -260,7 +284,7 @@ def new_first_arrivals(updates: DataFrame) -> DataFrame:
 
 
 def start_dedupe(posts: DataFrame, table_dir: str, checkpoint_dir: str,
-                 run_to_end: bool = False) -> StreamingQuery:
+                 run_to_end: bool = False, state_partitions: int | None = None) -> StreamingQuery:
     """Pass each post id through once, the first time it arrives, exactly once."""
     log = BatchLog(table_dir)
 
@@ -268,7 +292,7 @@ def start_dedupe(posts: DataFrame, table_dir: str, checkpoint_dir: str,
         append_batch(new_first_arrivals(batch), table_dir, batch_id, log=log)
 
     return _start(first_arrivals(posts), "dedupe-posts", checkpoint_dir, run_to_end, handle,
-                  output_mode="update")
+                  output_mode="update", state_partitions=state_partitions)
 
 
 # -------------------------------------------------------------------- ingest
@@ -307,8 +331,8 @@ def start_relay_counts(lines: DataFrame, table_dir: str, checkpoint_dir: str,
 
 # -------------------------------------------------------------- live reports
 
-def start_live_reports(lines: DataFrame, lexicon: DataFrame, root: str,
-                       run_to_end: bool = False) -> tuple[StreamingQuery, StreamingQuery]:
+def start_live_reports(lines: DataFrame, lexicon: DataFrame, root: str, run_to_end: bool = False,
+                       state_partitions: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Run the sentiment and hashtag jobs over one line stream and refresh all eight
     reports after each committed micro-batch.
 
@@ -330,7 +354,8 @@ def start_live_reports(lines: DataFrame, lexicon: DataFrame, root: str,
 
     q1 = start_sentiment(lines, lexicon, f"{root}/tweets", f"{root}/ckpt-sentiment", run_to_end,
                          refresh_sentiment)
-    q2 = start_hashtags(lines, f"{root}/hashtags", f"{root}/ckpt-hashtags", run_to_end, refresh_hashtags)
+    q2 = start_hashtags(lines, f"{root}/hashtags", f"{root}/ckpt-hashtags", run_to_end, refresh_hashtags,
+                        state_partitions=state_partitions)
     return q1, q2
 
 
