@@ -4,6 +4,7 @@ round trip. Each writes under a folder it is given and returns its main result."
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +13,8 @@ from postpulse.operators import reports as R
 from postpulse.operators.posts import dedupe
 from postpulse.operators.rules import match_rules, rule_versions
 from postpulse.plans.common import load
-from postpulse.plans.sentiment_queries import STORED_COLUMNS, scored_distinct_posts
+from postpulse.operators.sentiment import score_rows
+from postpulse.plans.sentiment_queries import STORED_COLUMNS
 from postpulse.session import use_utc, work_dir
 from postpulse.sinks import jdbc
 from postpulse.sinks.tables import merge_counts, read_current, replace_table
@@ -141,13 +143,19 @@ def backfill(posts: DataFrame, lexicon: DataFrame, out_dir: str) -> None:
     Rows are de-duplicated by post id once; the sentiment table is stored by
     event date, and the hashtag minute table comes from the same distinct posts.
     Each run publishes a new snapshot of both tables, so a rerun replaces the
-    previous result instead of adding to it.
+    previous result instead of adding to it. The distinct posts feed both writes,
+    so they are kept (memory, then disk) for the job's duration rather than read
+    and shuffled twice; a lost block is recomputed from the posts.
     """
-    distinct_posts = dedupe(posts.select("post_id", "text", "created_at", "received_at"))
-    scored = scored_distinct_posts(distinct_posts, lexicon).select(*STORED_COLUMNS)
-    replace_table(scored.withColumn("event_date", F.to_date("created_at")), f"{out_dir}/sentiment",
-                  partition_by=("event_date",))
-    replace_table(H.posts_minute_counts(distinct_posts), f"{out_dir}/hashtags")
+    distinct_posts = dedupe(posts.select("post_id", "text", "created_at", "received_at")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        scored = score_rows(distinct_posts, "post_id", lexicon).select(*STORED_COLUMNS)
+        replace_table(scored.withColumn("event_date", F.to_date("created_at")), f"{out_dir}/sentiment",
+                      partition_by=("event_date",))
+        replace_table(H.posts_minute_counts(distinct_posts), f"{out_dir}/hashtags")
+    finally:
+        distinct_posts.unpersist()
 
 
 def backfill_posts(spark: SparkSession, base_dir: str) -> DataFrame:
