@@ -270,3 +270,14 @@ r AS (SELECT tag, CAST(ROW_NUMBER() OVER (PARTITION BY tag ORDER BY n_posts DESC
              hashtag, n_posts FROM c)
 SELECT * FROM r WHERE rank <= 5
 """
+
+
+def sentiment_per_post_kind(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Label counts and mean compound per post kind (``ref_type``; null for original
+    posts), over distinct posts, to see how retweets, replies and quotes differ."""
+    posts = load(spark, base_dir, "posts").select("post_id", "text", "ref_type", "received_at")
+    scored = scored_distinct_posts(posts, load(spark, base_dir, "lexicon"), float_scores=False)
+    return scored.groupBy("ref_type").agg(*S.label_counts_columns())
+
+
+SENTIMENT_PER_POST_KIND_SQL = _SCORED_FIRST_ROWS + f"SELECT ref_type, {_BREAKDOWN} FROM scored GROUP BY 1"
