@@ -1,4 +1,4 @@
-"""Lexicon sentiment scoring as a relational Spark job.
+"""Lexicon sentiment scoring as Spark jobs.
 
 Scoring follows the rule-based approach of Hutto and Gilbert (ICWSM 2014): each
 sentiment-bearing token's valence is adjusted by degree modifiers and negators in
@@ -37,8 +37,8 @@ NEGATIVE_THRESHOLD = -0.05
 
 SCORE_COLUMNS = ("neg", "neu", "pos", "compound")
 
-# Largest number of sentiment-bearing words inlined into the plan as a hash-set
-# filter; a larger lexicon skips the filter and every token is joined.
+# Largest lexicon (entries) held in the plan as hash sets. A larger lexicon is
+# scored on the relational path, which uses the same bound for its word filter.
 MAX_INLINE_WORDS = 50_000
 
 
@@ -148,7 +148,8 @@ def score_tokens(df: DataFrame, key: str, lexicon: DataFrame, raw: bool = False,
         F.sum(F.when(F.col("a") > 0, F.col("a") + 1).otherwise(0.0)).alias("P"),
         F.sum(F.when(F.col("a") < 0, 1 - F.col("a")).otherwise(0.0)).alias("N"),
         F.count(F.lit(1)).alias("nz"))
-    keep = [key, "toks"] + (["bangs"] if raw else []) + [c for c in carry if c not in (key, "toks")]
+    carried = [c for c in carry if c not in (key, "toks")]
+    keep = [key, "toks"] + (["bangs"] if raw else []) + carried
     joined = df.select(*keep).join(per_post, key, "left")
     s = F.coalesce(F.col("s"), F.lit(0.0))
     if raw:
@@ -166,7 +167,6 @@ def score_tokens(df: DataFrame, key: str, lexicon: DataFrame, raw: bool = False,
 
     compound = F.when(~has_text, F.lit(None).cast("double")).otherwise(
         round_half_away(s / F.sqrt(s * s + NORMALISATION_ALPHA), 4))
-    carried = [c for c in carry if c not in (key, "toks")]
     return joined.select(key, *carried, share(n).alias("neg"), share(z).alias("neu"),
                          share(p).alias("pos"), compound.alias("compound"))
 
@@ -238,7 +238,8 @@ def inline_scores(df: DataFrame, keep: list[str], lookup: Column, lex: InlineLex
     staged = df.select(*keep, lookup.alias("_t"), *extra)
     staged = staged.select(
         *keep, "_t", *extra_names, (F.array_position("_t", "but") - 1).alias("_but"),
-        F.filter(F.transform("_t", lambda t, i: F.when(t.isin(words), i)), lambda i: i.isNotNull()).alias("_pos"))
+        F.filter(F.transform("_t", lambda t, i: F.when(t.isin(words), i)),
+                 lambda i: i.isNotNull()).alias("_pos"))
 
     def entry(i: Column) -> Column:
         fields = [i.alias("i"), lex.valence(F.get(F.col("_t"), i)).alias("v")]
@@ -247,7 +248,8 @@ def inline_scores(df: DataFrame, keep: list[str], lookup: Column, lex: InlineLex
             fields.append(F.coalesce(F.get(F.col("_caps"), i), F.lit(False)).alias("cap"))
         return F.struct(*fields)
 
-    staged = staged.select(*keep, "_t", *extra_names, "_but", "_pos", F.transform("_pos", entry).alias("_e"))
+    staged = staged.select(*keep, "_t", *extra_names, "_but", "_pos",
+                           F.transform("_pos", entry).alias("_e"))
 
     def adjust(e: Column) -> Column:
         cap = (F.col("_mixed") & e["cap"]) if raw else None
@@ -270,8 +272,9 @@ def inline_scores(df: DataFrame, keep: list[str], lookup: Column, lex: InlineLex
     none = F.col("_t").isNull()
 
     def share(x: str) -> Column:
-        return F.when(none, F.lit(None).cast("double")) \
-            .when(F.col("_total") == 0, F.lit(0.0)).otherwise(round_half_away(F.col(x) / F.col("_total"), 3))
+        return (F.when(none, F.lit(None).cast("double"))
+                .when(F.col("_total") == 0, F.lit(0.0))
+                .otherwise(round_half_away(F.col(x) / F.col("_total"), 3)))
 
     s_ = F.col("_s")
     compound = F.when(none, F.lit(None).cast("double")).otherwise(
@@ -282,7 +285,8 @@ def inline_scores(df: DataFrame, keep: list[str], lookup: Column, lex: InlineLex
 
 def polarity_scores(df: DataFrame, key: str, lexicon: DataFrame,
                     cleaned_col: str = "cleaned_text", carry: tuple[str, ...] = (),
-                    words: list[str] | None = None, inline: "InlineLexicon | None | bool" = True) -> DataFrame:
+                    words: list[str] | None = None,
+                    inline: "InlineLexicon | None | bool" = True) -> DataFrame:
     """Scores of cleaned text: tokens are the space-separated pieces.
 
     With a lexicon small enough to inline (``inline=True`` loads it; an
@@ -294,7 +298,8 @@ def polarity_scores(df: DataFrame, key: str, lexicon: DataFrame,
     lex = InlineLexicon.load(lexicon) if inline is True else (inline or None)
     if lex is not None:
         return inline_scores(df.where(F.col(key).isNotNull()), [key, *carry], toks, lex)
-    prepared = df.where(F.col(key).isNotNull()).select(key, *carry, toks.alias("toks"), toks.alias("lookup"))
+    prepared = df.where(F.col(key).isNotNull()).select(
+        key, *carry, toks.alias("toks"), toks.alias("lookup"))
     return score_tokens(prepared, key, lexicon, carry=carry, words=words)
 
 
@@ -340,7 +345,8 @@ def raw_polarity_scores(df: DataFrame, key: str, lexicon: DataFrame,
     base = df.select(key, F.col(text_col).alias("raw_text"))
     with_toks = base.join(collected, key, "left").select(
         key, "raw_text",
-        F.when(F.col("raw_text").isNotNull(), F.transform(F.coalesce("ts", F.array()), lambda x: x["t"])).alias("toks"))
+        F.when(F.col("raw_text").isNotNull(),
+               F.transform(F.coalesce("ts", F.array()), lambda x: x["t"])).alias("toks"))
     prepared = with_toks.select(
         key, "toks",
         F.transform("toks", lambda t: F.lower(t)).alias("lookup"),
