@@ -166,3 +166,28 @@ def test_live_reports_equal_batch_definitions(spark):
     for name, expected in want.items():
         got = sorted((tuple(r) for r in read_current(spark, f"{run}/reports/{name}").collect()), key=key)
         assert got == sorted((tuple(r) for r in expected.collect()), key=key), name
+
+
+def test_processing_time_trigger_runs_until_stopped(spark):
+    run = work_dir(spark, "t-trigger")
+    _stage(spark, f"{run}/in", BATCHES[:2])
+    query = J.start_line_copy(text_lines(spark, f"{run}/in/*", 1), f"{run}/t", f"{run}/ck")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+        assert query.lastProgress["numInputRows"] >= 0
+    finally:
+        query.stop()
+    assert not query.isActive
+    assert read_appended(spark, f"{run}/t").count() == 4
+
+
+def test_relay_counts_publish_a_batch_metric(spark):
+    run = work_dir(spark, "t-relay-metric")
+    lines = [('{"data": {"text": "a", "created_at": "2024-01-01T00:00:00Z"}}',), ("oops",), ("",)]
+    spark.createDataFrame(lines, "value string").coalesce(1).write.text(f"{run}/in/c000")
+    query = J.start_relay_counts(text_lines(spark, f"{run}/in/*", 1), f"{run}/t", f"{run}/ck", run_to_end=True)
+    _run(query)
+    metrics = query.lastProgress["observedMetrics"]["relay"]
+    assert (metrics["forwarded"], metrics["rejected"]) == (1, 2)
+    assert [tuple(r) for r in read_current(spark, f"{run}/t").collect()] == [(1, 2)]
