@@ -79,17 +79,26 @@ def with_reasons(posts: DataFrame) -> DataFrame:
     """Every row with ``reasons``: the sorted list of why it is unfit, empty when fit.
 
     Of the rows of one post id, the first by ``received_at`` is the original and the
-    others are repeats; exact copies are told apart by their position only.
+    others are repeats. Rows are numbered where ``posts`` is produced, so exact
+    copies can be told apart; the earliest (time, number) per post id is a ``min``
+    combined map-side, and the join back is split by adaptive execution when one
+    post id holds a large share of the rows. No window gathers a post id's rows in
+    one task. ``posts`` must have a deterministic partitioning, as a file scan has,
+    so that the numbering is the same wherever it is recomputed.
     """
-    first = F.row_number().over(Window.partitionBy("post_id").orderBy("received_at"))
+    numbered = posts.withColumn("_row", F.monotonically_increasing_id())
+    first = numbered.groupBy("post_id").agg(F.min(F.struct("received_at", "_row")).alias("_first"))
+    joined = numbered.join(first, "post_id", "left")
+    is_first = (F.col("received_at") == F.col("_first.received_at")) & (F.col("_row") == F.col("_first._row"))
     late = delay_micros(F.col("received_at"), F.col("created_at")) > LATE_AFTER_SECONDS * 1_000_000
     reasons = F.array(
         F.when(F.col("created_at").isNull(), F.lit("null_created_at")),
         F.when(F.col("text").isNotNull() & F.col("text").rlike(r"^\s*$"), F.lit("blank_text")),
         F.when(F.col("text").isNull(), F.lit("null_text")),
         F.when(late, F.lit("late")),
-        F.when(first > 1, F.lit("repeat")))
-    return posts.withColumn("reasons", F.array_sort(F.filter(reasons, lambda r: r.isNotNull())))
+        F.when(~is_first, F.lit("repeat")))
+    checked = joined.withColumn("reasons", F.array_sort(F.filter(reasons, lambda r: r.isNotNull())))
+    return checked.select(*posts.columns, "reasons")
 
 
 def validate(posts: DataFrame) -> DataFrame:

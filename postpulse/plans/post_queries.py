@@ -19,7 +19,8 @@ def first_received_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 def quarantine_posts(posts: DataFrame, out_dir: str) -> None:
     """Check every row once and write one snapshot partitioned by ``flagged``:
     flagged rows with their reasons form the quarantine, the others pass on
-    unchanged. See ``quarantined`` and ``passed``."""
+    unchanged. See ``quarantined`` and ``passed``. ``posts`` should come straight
+    from a scan (see ``operators.posts.with_reasons``)."""
     checked = P.with_reasons(posts).withColumn("flagged", F.size("reasons") > 0)
     replace_table(checked, out_dir, partition_by=("flagged",))
 
@@ -38,7 +39,7 @@ def passed(spark: SparkSession, out_dir: str) -> DataFrame:
 def flagged_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flagged post rows, as written to the quarantine."""
     out = work_dir(spark, "post-quarantine")
-    quarantine_posts(load(spark, base_dir, "posts"), out)
+    quarantine_posts(load(spark, base_dir, "posts", spread_rows=False), out)
     return quarantined(spark, out)
 
 

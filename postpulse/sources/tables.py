@@ -33,8 +33,12 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(max(partitions, cores), key)
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table; column pruning and filters reach the scan."""
+def read_table(spark: SparkSession, base_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
+    """Read one Parquet table; column pruning and filters reach the scan.
+
+    With ``spread_rows=False`` the scan is returned as it is, with the deterministic
+    partitioning that numbering rows needs.
+    """
     df = spark.read.parquet(table_path(base_dir, name))
     key = SPREAD_KEYS.get(name)
-    return spread(df, key) if key else df
+    return spread(df, key) if key and spread_rows else df

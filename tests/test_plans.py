@@ -62,3 +62,12 @@ def test_author_join_keeps_posts_unmultiplied(spark, sf_dir):
     df = pq.posts_with_author_fields(spark, sf_dir)
     posts = spark.read.parquet(os.path.join(sf_dir, "posts.parquet"))
     assert df.count() == posts.count()
+
+
+def test_validation_gathers_no_post_in_one_task(spark, sf_dir):
+    from postpulse.operators.posts import validate
+    from postpulse.sources.tables import read_table
+
+    plan = _executed(validate(read_table(spark, sf_dir, "posts", spread_rows=False)))
+    assert "Window" not in plan
+    assert "HashAggregate" in plan or "SortAggregate" in plan
