@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.timefmt import minute
 from postpulse.session import broadcast_if_small
+from postpulse.sources.tables import spread
 
 # Seconds after its event time beyond which a post counts as late.
 LATE_AFTER_SECONDS = 120
@@ -84,9 +85,10 @@ def with_reasons(posts: DataFrame) -> DataFrame:
     combined map-side, and the join back is split by adaptive execution when one
     post id holds a large share of the rows. No window gathers a post id's rows in
     one task. ``posts`` must have a deterministic partitioning, as a file scan has,
-    so that the numbering is the same wherever it is recomputed.
+    so that the numbering is the same wherever it is recomputed; a scan less
+    parallel than the cores is then spread on the row numbers, which carry over.
     """
-    numbered = posts.withColumn("_row", F.monotonically_increasing_id())
+    numbered = spread(posts.withColumn("_row", F.monotonically_increasing_id()), "_row")
     first = numbered.groupBy("post_id").agg(F.min(F.struct("received_at", "_row")).alias("_first"))
     joined = numbered.join(first, "post_id", "left")
     is_first = (F.col("received_at") == F.col("_first.received_at")) & (F.col("_row") == F.col("_first._row"))
