@@ -8,10 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from postpulse.llm.repeats import mixed, word_symbols
-from postpulse.llm.storage import read_documents, stored
+from postpulse.llm.storage import read_documents
 
 SYMBOLS = b"#*$%&|<>{}[]\\^~=_+@"
 N_STATISTICS = 9
@@ -43,19 +42,15 @@ def statistics(body: np.ndarray, ends: np.ndarray) -> np.ndarray:
         share(_counts(body == 10, ends), n_words)])
 
 
-@F.arrow_udf(ArrayType(DoubleType()))
-def text_statistics(texts: pa.Array) -> pa.Array:
+def text_statistics(texts: pa.Array) -> np.ndarray:
     """Statistics of whole texts; null texts count as empty."""
-    raw = texts.fill_null("").cast(pa.binary())
-    rows, at = [np.zeros((0, N_STATISTICS))], 0
-    sizes = np.array([len(r) for r in raw.to_pylist()], np.int64)
-    while at < len(sizes):
+    raw = texts.fill_null("").cast(pa.binary()).to_pylist()
+    sizes, rows, at = np.array([len(r) for r in raw], np.int64), [np.zeros((0, N_STATISTICS))], 0
+    while at < len(raw):
         stop = max(at + 1, int(np.searchsorted(np.cumsum(sizes[at:]), 1 << 20)) + at)
-        part = raw[at:stop].to_pylist()
-        rows.append(statistics(np.frombuffer(b"".join(part), np.uint8), np.cumsum(sizes[at:stop])))
+        rows.append(statistics(np.frombuffer(b"".join(raw[at:stop]), np.uint8), np.cumsum(sizes[at:stop])))
         at = stop
-    flat = np.concatenate(rows)
-    return pa.ListArray.from_arrays(np.arange(len(flat) + 1, dtype=np.int32) * N_STATISTICS, flat.ravel())
+    return np.concatenate(rows)
 
 
 @dataclass
@@ -105,32 +100,49 @@ def fit(rows: np.ndarray, labels: np.ndarray, shrinkage: float) -> Discriminant
     return found
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, learnable: Column | None = None,
-                  max_labelled: int = 50_000, shrinkage: float = 0.1, cutoff: float = 0.3) -> DataFrame:
-    """Score every document for quality as ``labels.quality`` (0 or 1) marks it.
+def learn_quality(docs: DataFrame, labels: DataFrame, learnable: Column | None = None,
+                  max_labelled: int = 50_000, shrinkage: float = 0.1) -> Discriminant | None:
+    """Fit the classifier to labelled documents.
 
-    Statistics of whole texts are the only inputs of a score. The model learns from at most
-    ``max_labelled`` labelled rows for which ``learnable``, a condition on ``doc_id``, holds;
-    rows are chosen by a hash of their id. Returns ``doc_id``, ``score`` (0 to 1, higher:
-    better) and ``predicted`` (1 from ``cutoff`` on), one row per input row. Null texts count as
-    empty. Labels other than 0 and 1 are ignored; without labels of both classes every score
-    is 0.5.
+    At most ``max_labelled`` labels for which ``learnable``, a condition on ``doc_id``, holds are
+    used, chosen by a hash of their id. That bounds both what is sent to every task and the
+    statistics that come back. Labels other than 0 and 1 are ignored.
     """
-    measured = stored(docs.select("doc_id", text_statistics("text").alias("statistics")), "statistics")
-    known = labels.where("quality in (0, 1)").select("doc_id", "quality")
+    known = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality")
     if learnable is not None:
         known = known.where(learnable)
-    sample = (measured.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "quality").limit(max_labelled)
-              .select("statistics", "quality").toPandas())
-    model = fit(np.array(sample["statistics"].tolist()).reshape(-1, N_STATISTICS),
-                sample["quality"].to_numpy(), shrinkage)
+    known = known.orderBy(F.xxhash64("doc_id"), "quality").limit(max_labelled)
+
+    @F.arrow_udf("array<double>")
+    def measure(texts: pa.Array) -> pa.Array:
+        flat = text_statistics(texts)
+        return pa.ListArray.from_arrays(np.arange(len(flat) + 1, dtype=np.int32) * N_STATISTICS, flat.ravel())
 
+    sample = (docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
+              .select(measure("text").alias("statistics"), "quality").toPandas())
+    return fit(np.array(sample["statistics"].tolist()).reshape(-1, N_STATISTICS),
+               sample["quality"].to_numpy(), shrinkage)
+
+
+def quality_score(model: Discriminant | None, text: str = "text") -> Column:
+    """Score of a text column, 0 to 1; 0.5 without a model."""
     @F.arrow_udf("double")
-    def score(rows: pa.Array) -> pa.Array:
-        flat = rows.flatten().to_numpy(zero_copy_only=False).reshape(-1, N_STATISTICS)
-        return pa.array(model.score(flat) if model else np.full(len(flat), 0.5))
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(text_statistics(texts)) if model else np.full(len(texts), 0.5))
+
+    return score(text)
 
-    return (measured.select("doc_id", score("statistics").alias("score"))
+
+def score_quality(docs: DataFrame, labels: DataFrame, learnable: Column | None = None,
+                  cutoff: float = 0.3) -> DataFrame:
+    """Score every document for quality as ``labels.quality`` (0 or 1) marks it.
+
+    Statistics of whole texts are the only inputs of a score. Returns ``doc_id``, ``score`` (0 to
+    1, higher: better) and ``predicted`` (1 from ``cutoff`` on), one row per input row. Null texts
+    count as empty. Without labels of both classes every score is 0.5.
+    """
+    model = learn_quality(docs, labels, learnable)
+    return (docs.select("doc_id", quality_score(model).alias("score"))
             .withColumn("predicted", (F.col("score") >= cutoff).cast("int")))
 
 
