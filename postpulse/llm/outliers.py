@@ -11,6 +11,7 @@ WHITE = r"[ \t-\r]+"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 D = len(STATISTICS)
 LOW_BITS = (1 << 31) - 1
+SALTS = 32
 CHI2_MEDIAN = 4.3515  # of a chi-squared variable with five degrees of freedom
 
 
@@ -63,6 +64,12 @@ def transformed() -> list[Column]:
             *(F.log(F.col(c) / (words + 50) + 0.05) for c in STATISTICS[2:])]
 
 
+def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Join what is known of each group to its rows, a large group's in many parts."""
+    salted = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.join(salted, ["lang", "source", "salt"])
+
+
 def _moments(rows: DataFrame) -> DataFrame:
     """Count, mean and covariance of ``x`` per group."""
     sums = [F.avg(F.col("x")[i]).alias(f"m{i}") for i in range(D)]
@@ -88,7 +95,7 @@ def _whitened(groups: DataFrame) -> DataFrame:
 def _distances(rows: DataFrame, shapes: DataFrame) -> DataFrame:
     """Add each row's squared Mahalanobis distance from its group's centre."""
     parts = [sum(F.col(f"row{i}")[j] * (F.col("x")[j] - F.col("mean")[j]) for j in range(i + 1)) for i in range(D)]
-    return (rows.join(shapes, ["lang", "source"])
+    return (_with_group(rows, shapes)
             .withColumn("distance", sum(p * p for p in parts))
             .drop("mean", *(f"row{i}" for i in range(D))))
 
@@ -102,7 +109,7 @@ def robust_shapes(rows: DataFrame, share: float, rounds: int, floor: float, prio
     """
     middle = rows.groupBy("lang", "source").agg(
         F.array(*(F.percentile_approx(F.col("x")[i], 0.5) for i in range(D))).alias("mid"))
-    spread = stored(rows.join(middle, ["lang", "source"]).groupBy("lang", "source").agg(
+    spread = stored(_with_group(rows, middle).groupBy("lang", "source").agg(
         *(F.first("mid")[i].alias(f"m{i}") for i in range(D)),
         *((F.pow(1.4826 * F.percentile_approx(F.abs(F.col("x")[i] - F.col("mid")[i]), 0.5), F.lit(2.0)) + floor
            if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i in range(D) for j in range(i + 1))), "shapes")
@@ -110,7 +117,7 @@ def robust_shapes(rows: DataFrame, share: float, rounds: int, floor: float, prio
     for _ in range(rounds):
         measured = _distances(rows, shapes)
         limits = measured.groupBy("lang", "source").agg(F.percentile_approx("distance", share).alias("limit"))
-        nearest = measured.join(limits, ["lang", "source"]).where("distance <= limit")
+        nearest = _with_group(measured, limits).where("distance <= limit")
         groups = stored(_moments(nearest), "shapes")
         n = F.col("n")
         common = groups.agg(*(F.sum(n * F.col(c)) / F.sum(n) for c in groups.columns[3:])).toDF(
@@ -137,13 +144,15 @@ def judge_quality(docs: DataFrame, share: float = 0.75, rounds: int = 3, floor:
     groups = [F.coalesce(F.col(c).cast("string"), F.lit("\0")).alias(c) for c in ("lang", "source")]
     measured = text_measures(docs.select("doc_id", *groups, "text")).drop("text")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    measured = stored(measured.withColumns({"base_failed": failed, "x": F.array(*transformed())}), "measures")
+    measured = stored(measured.withColumns({
+        "base_failed": failed, "x": F.array(*transformed()),
+        "salt": F.pmod(F.xxhash64("doc_id", "word_chars"), F.lit(SALTS)).cast("int")}), "measures")
     passed = measured.where("not base_failed")
-    shapes = robust_shapes(passed.select("lang", "source", "x"), share, rounds, floor, prior)
+    shapes = robust_shapes(passed.select("lang", "source", "salt", "x"), share, rounds, floor, prior)
     placed = _distances(passed, shapes)
     scales = placed.groupBy("lang", "source").agg(
         F.greatest(F.percentile_approx("distance", 0.5) / CHI2_MEDIAN, F.lit(1.0)).alias("scale"))
-    placed = placed.join(scales, ["lang", "source"]).withColumn("distance", F.col("distance") / F.col("scale"))
+    placed = _with_group(placed, scales).withColumn("distance", F.col("distance") / F.col("scale"))
     columns = ["doc_id", *STATISTICS, "base_failed"]
     return placed.select(*columns, (F.col("distance") <= cutoff).alias("kept"), "distance").unionByName(
         measured.where("base_failed").select(*columns, F.lit(False).alias("kept"), F.lit(None).cast("double").alias("distance")))

@@ -125,7 +125,7 @@ def join_similar(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-
     docs = docs.where("doc_id is not null").selectExpr("cast(doc_id as long) doc_id", "text")
     sketches = stored(docs.mapInArrow(_sketch, SKETCH_SCHEMA), "sketches")
     same = ["content", "content_size"]
-    texts = sketches.groupBy(*same).agg(F.min("doc_id").alias("text_id"))
+    texts = stored(sketches.groupBy(*same).agg(F.min("doc_id").alias("text_id")), "firsts")
     members = stored(sketches.select("doc_id", *same).join(texts, same).select("doc_id", "text_id").distinct(), "members")
     firsts = (sketches.join(texts, same).where("doc_id = text_id").dropDuplicates(["doc_id"])
               .select("doc_id", "bands", "signature"))
