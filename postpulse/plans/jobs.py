@@ -173,7 +173,7 @@ def merge_post_minutes(stored: DataFrame, posts: DataFrame, table_dir: str, batc
     counts are then merged as ``batch_id`` (a repeated id adds nothing).
     """
     spark = posts.sparkSession
-    replace_table(stored.select("hashtag", "window", "count"), table_dir, version=0)
+    replace_table(stored.select("hashtag", "window", "count"), table_dir)
     merge_counts(H.posts_minute_counts(posts), table_dir, ("hashtag", "window"), batch_id)
     return read_current(spark, table_dir)
 

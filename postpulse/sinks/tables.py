@@ -3,15 +3,18 @@
 A table folder holds data folders and a ``_commits`` log. Every write goes to a
 fresh, uniquely named folder (``attempt=<id>``), and only the folder named by a
 commit record is visible, so a reader never sees half a batch or a mix of two
-snapshots, a replayed batch id finds its record and writes nothing, and nothing
+snapshots, a replayed batch finds its record and writes nothing, and nothing
 is ever deleted: an interrupted attempt's folder is simply never referenced.
 Readers pin the committed folders when they build the DataFrame, so every report
-derived from one read sees the same snapshot. One writer per table is supported.
+derived from one read sees the same snapshot. Batches are known by their query and
+number, so queries with checkpoints of their own may follow each other on one table;
+they must not write to it at the same time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,198 +25,163 @@ COMMITS = "_commits"
 
 _COMMIT_SCHEMA = StructType([
     StructField("kind", StringType(), False),
-    StructField("batch_id", LongType(), False),
-    StructField("source_batch", LongType(), True),
+    StructField("query", StringType(), False),
+    StructField("batch_id", LongType(), True),
+    StructField("sequence", LongType(), False),
     StructField("path", StringType(), False),
+    StructField("schema", StringType(), False),
+    StructField("next_id", LongType(), False),
     StructField("committed_at", TimestampType(), False),
 ])
 
-# Bit layout of row ids: batch id, task partition, row within the partition.
-_BATCH_BITS, _PART_BITS, _ROW_BITS = 25, 12, 26
+# Row ids count partitions in steps of this size.
+_PARTITION_IDS = 1 << 33
 
 
-def _commits(spark: SparkSession, table_dir: str) -> DataFrame | None:
+def _commits(spark: SparkSession, table_dir: str) -> DataFrame:
     try:
         return spark.read.schema(_COMMIT_SCHEMA).parquet(f"{table_dir}/{COMMITS}")
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
+            return spark.createDataFrame([], _COMMIT_SCHEMA)
         raise
 
 
-def committed_ids(spark: SparkSession, table_dir: str, kind: str, column: str = "batch_id") -> list[int]:
-    """Ids committed to the table; the commit log holds one small row per commit."""
+def _is_committed(spark: SparkSession, table_dir: str, kind: str, query: str, batch_id: int) -> bool:
     log = _commits(spark, table_dir)
-    if log is None:
-        return []
-    rows = log.where((F.col("kind") == kind) & F.col(column).isNotNull()).select(column).distinct()
-    return sorted(r[0] for r in rows.collect())
+    same = (F.col("kind") == kind) & (F.col("query") == query) & (F.col("batch_id") == batch_id)
+    return not log.where(same).isEmpty()
 
 
-def _commit(spark: SparkSession, table_dir: str, kind: str, batch_id: int, path: str,
-            source_batch: int | None = None) -> None:
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    row = [(kind, int(batch_id), None if source_batch is None else int(source_batch), path, now)]
-    spark.createDataFrame(row, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-        f"{table_dir}/{COMMITS}")
-
-
-def _committed_paths(spark: SparkSession, table_dir: str, kind: str) -> dict[int, str]:
-    log = _commits(spark, table_dir)
-    if log is None:
-        return {}
-    rows = log.where(F.col("kind") == kind).select("batch_id", "path").collect()
-    return {r[0]: r[1] for r in rows if r[1]}
+def next_row_id(spark: SparkSession, table_dir: str) -> int:
+    """The first row id that no committed batch has used."""
+    return _commits(spark, table_dir).agg(F.max("next_id")).first()[0] or 0
 
 
-def _fresh_folder(table_dir: str) -> str:
-    return f"{table_dir}/attempt={uuid.uuid4().hex}"
+def with_row_ids(df: DataFrame, first_id: int = 0, name: str = "id") -> DataFrame:
+    """Add a 64-bit id unique within the table: ``first_id`` plus a number unique in ``df``.
 
-
-def with_row_ids(df: DataFrame, batch_id: int, name: str = "id") -> DataFrame:
-    """Add a 64-bit id unique across batches: batch id, partition and row bits.
-
-    Up to 2^25 batches, 2^12 partitions per batch and 2^26 rows per partition; a
-    batch beyond these bounds fails instead of reusing an id.
-    """
-    if not 0 <= batch_id < (1 << _BATCH_BITS):
-        raise ValueError(f"batch id {batch_id} is outside the id range")
-    part = F.spark_partition_id().cast("long")
-    row = F.monotonically_increasing_id() - F.shiftleft(part, 33)
-    ok = (part < (1 << _PART_BITS)) & (row < (1 << _ROW_BITS))
-    rid = (F.lit(batch_id).cast("long") * F.lit(1 << (_PART_BITS + _ROW_BITS))
-           + F.shiftleft(part, _ROW_BITS) + row)
-    return df.withColumn(name, F.when(ok, rid).otherwise(
-        F.raise_error(F.lit("micro-batch too large for row ids")).cast("long")))
-
-
-class BatchLog:
-    """Which batch ids of a table are committed, read from the log once per run.
-
-    A streaming query hands ``foreachBatch`` increasing batch ids and replays at
-    most the batches after its last checkpoint, so after the first look the log
-    only has to be read again for an id not above the highest one seen.
+    A table has room for a thousand million partitions' worth of batches.
     """
+    return df.withColumn(name, F.lit(first_id).cast("long") + F.monotonically_increasing_id())
 
-    def __init__(self, table_dir: str, kind: str = "append"):
-        self.table_dir, self.kind, self.highest = table_dir, kind, None
 
-    def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
-        if self.highest is not None and batch_id > self.highest:
-            return False
-        done = committed_ids(spark, self.table_dir, self.kind)
-        self.highest = max(done) if done else -1
-        return batch_id in done
+def _write(df: DataFrame, table_dir: str, kind: str, query: str, batch_id: int | None,
+           partition_by: tuple[str, ...], id_col: str | None = None) -> int:
+    """Write ``df`` to a fresh folder and commit it; returns its place in the table's history."""
+    spark = df.sparkSession
+    last = _commits(spark, table_dir).agg(
+        F.max(F.when(F.col("kind") == kind, F.col("sequence"))), F.max("next_id")).first()
+    sequence, next_id = (-1 if last[0] is None else last[0]) + 1, last[1] or 0
+    folder = f"{table_dir}/attempt={uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)
+    if partition_by or id_col:
+        # Row counts come from file footers, the largest id from one column.
+        written = spark.read.schema(df.schema).parquet(folder)
+        largest = F.max(id_col) if id_col else F.lit(None).cast("long")
+        rows, largest = written.agg(F.count(F.lit(1)), largest).first()
+        if largest is not None:
+            next_id = (largest // _PARTITION_IDS + 1) * _PARTITION_IDS
+        if partition_by and not rows:
+            folder = ""  # a partitioned write without rows leaves nothing that can be read back
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    row = [(kind, query, batch_id, sequence, folder, df.schema.json(), next_id, now)]
+    spark.createDataFrame(row, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table_dir}/{COMMITS}")
+    return sequence
+
 
-    def record(self, batch_id: int) -> None:
-        self.highest = batch_id if self.highest is None else max(self.highest, batch_id)
+def _consume(df: DataFrame) -> None:
+    """Run a replayed batch without keeping its rows: a stateful query must still save its state."""
+    df.write.format("noop").mode("overwrite").save()
 
 
-def append_batch(df: DataFrame, table_dir: str, batch_id: int,
-                 partition_by: tuple[str, ...] = (), log: BatchLog | None = None) -> bool:
-    """Append one batch exactly once. Returns False when the batch id was committed.
+def append_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: tuple[str, ...] = (),
+                 query: str = "", id_col: str | None = None) -> bool:
+    """Append one batch exactly once, with a ``batch_id`` column.
 
-    The rows, with a ``batch_id`` column, go to a fresh folder that the commit
-    record then names. ``log`` lets a streaming query skip re-reading the commit
-    log for every micro-batch.
+    A batch is known by ``query``, which a restart from a checkpoint keeps, and ``batch_id``.
+    Returns False when it was committed before. ``id_col`` names the row ids, if the rows have
+    any, so that the next batch can continue after them.
     """
-    spark = df.sparkSession
-    committed = log.is_committed(spark, batch_id) if log is not None else \
-        batch_id in committed_ids(spark, table_dir, "append")
-    if committed:
+    if _is_committed(df.sparkSession, table_dir, "append", query, batch_id):
+        _consume(df)
         return False
-    if partition_by and df.isEmpty():
-        # An empty partitioned write would leave an unpartitioned file beside the
-        # partition folders of other batches; an empty batch commits no folder.
-        _commit(spark, table_dir, "append", batch_id, "")
-    else:
-        folder = _fresh_folder(table_dir)
-        writer = df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(folder)
-        _commit(spark, table_dir, "append", batch_id, folder)
-    if log is not None:
-        log.record(batch_id)
+    _write(df.withColumn("batch_id", F.lit(batch_id).cast("long")), table_dir, "append", query, batch_id,
+           partition_by, id_col)
     return True
 
 
+def _empty(spark: SparkSession, schema: StructType | None, commits: list, table_dir: str) -> DataFrame:
+    if commits:
+        schema = StructType.fromJson(json.loads(commits[-1]["schema"]))
+    if schema is None:
+        raise ValueError(f"nothing was ever committed in {table_dir}")
+    return spark.createDataFrame([], schema)
+
+
 def read_appended(spark: SparkSession, table_dir: str, schema: StructType | None = None) -> DataFrame:
     """Rows of all committed batches, with their ``batch_id`` column.
 
-    Only the committed folders are listed into the scan; event-date partitions
-    inside them stay prunable.
+    Only the committed folders are listed into the scan; event-date partitions inside them stay
+    prunable. ``schema`` is that of the table before its first batch.
     """
-    paths = _committed_paths(spark, table_dir, "append")
+    log = _commits(spark, table_dir).where("kind = 'append'")
+    commits = log.orderBy("sequence").select("path", "schema").collect()
+    paths = [c["path"] for c in commits if c["path"]]
     if not paths:
-        if schema is None:
-            raise ValueError(f"no committed batch in {table_dir}")
-        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("long"))
-    rows = spark.read.option("basePath", table_dir).parquet(*[paths[i] for i in sorted(paths)])
-    return rows.drop("attempt")
+        rows = _empty(spark, schema, commits, table_dir)
+        return rows if "batch_id" in rows.columns else rows.withColumn("batch_id", F.lit(None).cast("long"))
+    return spark.read.option("basePath", table_dir).parquet(*paths).drop("attempt")
 
 
-def replace_table(df: DataFrame, table_dir: str, version: int | None = None,
-                  source_batch: int | None = None, partition_by: tuple[str, ...] = ()) -> int:
+def replace_table(df: DataFrame, table_dir: str, batch_id: int | None = None, query: str = "",
+                  partition_by: tuple[str, ...] = ()) -> bool:
     """Write a whole new snapshot and switch readers to it in one commit.
 
-    With an explicit ``version`` a replay of a committed version writes nothing.
-    ``source_batch`` records which input batch the snapshot includes.
+    With a ``batch_id`` the snapshot belongs to that batch of ``query``, and a replay of the batch
+    changes nothing and returns False.
     """
-    spark = df.sparkSession
-    done = committed_ids(spark, table_dir, "version")
-    if partition_by and df.isEmpty():
-        raise ValueError("an empty snapshot cannot be partitioned; write it without partition_by")
-    if version is None:
-        version = (done[-1] + 1) if done else 0
-    elif version in done:
-        return version
-    folder = _fresh_folder(table_dir)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(folder)
-    _commit(spark, table_dir, "version", version, folder, source_batch)
-    return version
+    if batch_id is not None and _is_committed(df.sparkSession, table_dir, "version", query, batch_id):
+        _consume(df)
+        return False
+    _write(df, table_dir, "version", query, batch_id, partition_by)
+    return True
 
 
-def current_version(spark: SparkSession, table_dir: str) -> int | None:
-    done = committed_ids(spark, table_dir, "version")
-    return done[-1] if done else None
+def _latest(spark: SparkSession, table_dir: str) -> list:
+    log = _commits(spark, table_dir).where("kind = 'version'")
+    return log.orderBy(F.desc("sequence")).select("path", "schema").limit(1).collect()
 
 
 def read_current(spark: SparkSession, table_dir: str, schema: StructType | None = None) -> DataFrame:
     """The latest committed snapshot; an empty typed table when none exists yet."""
-    paths = _committed_paths(spark, table_dir, "version")
-    if not paths:
-        if schema is None:
-            raise ValueError(f"no committed snapshot in {table_dir}")
-        return spark.createDataFrame([], schema)
-    return spark.read.option("basePath", table_dir).parquet(paths[max(paths)]).drop("attempt")
+    latest = _latest(spark, table_dir)
+    if not latest or not latest[0]["path"]:
+        return _empty(spark, schema, latest, table_dir)
+    return spark.read.option("basePath", table_dir).parquet(latest[0]["path"]).drop("attempt")
 
 
 def merge_counts(new_counts: DataFrame, table_dir: str, keys: tuple[str, ...], batch_id: int,
-                 count_col: str = "count") -> bool:
+                 count_col: str = "count", query: str = "") -> bool:
     """Add ``new_counts`` to the stored counts by key and publish the merged table.
 
-    The merge is a union and a grouped sum, combined map-side; the result is a new
-    snapshot committed in one step. Merging a batch id that is already part of
-    the table adds nothing. Returns False for such a replay.
+    The merge is a union and a grouped sum, combined map-side; the result is a new snapshot
+    committed in one step. Merging a batch that is already part of the table adds nothing.
+    Returns False for such a replay.
     """
     spark = new_counts.sparkSession
-    if batch_id in committed_ids(spark, table_dir, "version", column="source_batch"):
-        return False
     cols = list(keys) + [count_col]
-    version = current_version(spark, table_dir)
     merged = new_counts.select(*cols)
-    if version is not None:
+    if _latest(spark, table_dir):
         merged = read_current(spark, table_dir).select(*cols).unionByName(merged)
     merged = merged.groupBy(*keys).agg(F.sum(count_col).cast("long").alias(count_col))
-    replace_table(merged, table_dir, (version + 1) if version is not None else 0, source_batch=batch_id)
-    return True
+    return replace_table(merged, table_dir, batch_id, query)
 
 
 def ensure_table(spark: SparkSession, table_dir: str, schema: StructType) -> None:
     """Create an empty snapshot with the declared schema when the table has none."""
-    if current_version(spark, table_dir) is None:
-        replace_table(spark.createDataFrame([], schema), table_dir, 0)
+    if not _latest(spark, table_dir):
+        replace_table(spark.createDataFrame([], schema), table_dir)

@@ -1,8 +1,8 @@
 """Streaming jobs: sentiment append, hashtag snapshots, de-duplication, roll-ups.
 
 Every job has its own checkpoint folder. Sinks are written from ``foreachBatch``
-keyed by the micro-batch id, so a batch replayed after a failure replaces its own
-output instead of adding to it. Jobs fire every ten seconds of processing time by
+keyed by query and micro-batch, so a batch replayed after a failure adds nothing to
+its own output. The query's id comes from its checkpoint. Jobs fire every ten seconds of processing time by
 default; ``run_to_end=True`` processes what is available and stops, for tests and
 backfills.
 """
@@ -10,6 +10,7 @@ backfills.
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +19,15 @@ from pyspark.sql.streaming import StreamingQuery
 from postpulse.functions.text import extract_hashtags
 from postpulse.functions.timefmt import MINUTE_TEXT_FORMAT, minute
 from postpulse.operators import sentiment as S
-from postpulse.session import broadcast_if_small
-from postpulse.sinks.tables import (BatchLog, append_batch, merge_counts, read_appended, replace_table,
+from postpulse.schemas import SENTIMENT_TABLE
+from postpulse.sinks.tables import (append_batch, merge_counts, next_row_id, read_appended, replace_table,
                                     with_row_ids)
 from postpulse.sources import feed
 
 TRIGGER_INTERVAL = "10 seconds"
 
 BatchCallback = Callable[[DataFrame, int], None]
+BatchHandler = Callable[[DataFrame, int, str], None]
 
 
 def _trigger(run_to_end: bool) -> dict:
@@ -33,27 +35,39 @@ def _trigger(run_to_end: bool) -> dict:
 
 
 def _start(stream: DataFrame, name: str, checkpoint_dir: str, run_to_end: bool,
-           handle: BatchCallback, output_mode: str = "append",
+           handle: BatchHandler, output_mode: str = "append",
            state_partitions: int | None = None) -> StreamingQuery:
-    """Start a ``foreachBatch`` query.
+    """Start a ``foreachBatch`` query; ``handle`` gets each batch, its number and the query's id.
 
     ``state_partitions`` sizes the shuffle (and so the state store) of a stateful
     query. Spark records it in the checkpoint on the first run and the query runs
     on a copy of the session taken at start, so the setting applies to this query
     only and the session's own value is restored right away.
     """
+    known, ids = Event(), []
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        known.wait()  # the first batch may come before ``start`` returns
+        handle(batch, batch_id, ids[0])
+
+    def begin() -> StreamingQuery:
+        query = writer.start()
+        ids.append(str(query.id))
+        known.set()
+        return query
+
     writer = (stream.writeStream.queryName(name).outputMode(output_mode)
               .option("checkpointLocation", checkpoint_dir)
               .trigger(**_trigger(run_to_end))
-              .foreachBatch(handle))
+              .foreachBatch(run))
     if not state_partitions:
-        return writer.start()
+        return begin()
     spark = stream.sparkSession
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
     spark.conf.set(key, str(state_partitions))
     try:
-        return writer.start()
+        return begin()
     finally:
         spark.conf.set(key, before)
 
@@ -69,25 +83,22 @@ SENTIMENT_OUTPUT = ("id", "text", "cleaned_text", "created_at", "sentiment", "ne
 
 
 class Lexicon:
-    """A lexicon prepared once per query: inlined as hash sets when small enough,
-    otherwise cached, size-checked for broadcast and with its sentiment-bearing
-    words listed for the pre-explode filter."""
+    """A lexicon prepared once per query: written into the plan, or cached as a table to join."""
 
-    def __init__(self, table: DataFrame):
-        self.inline = S.InlineLexicon.load(table)
-        self.table = table if self.inline is not None else broadcast_if_small(table.cache())
-        self.words = self.inline.words if self.inline is not None else S.valence_words(table)
+    def __init__(self, table: DataFrame, inline: bool = True):
+        self.inline = S.InlineLexicon.load(table) if inline else None
+        self.table = table if inline else table.cache()
 
 
-def score_batch(batch: DataFrame, batch_id: int, lexicon: Lexicon,
+def score_batch(batch: DataFrame, first_id: int, lexicon: Lexicon,
                 keep: tuple[str, ...] = ("text", "created_at")) -> DataFrame:
     """Give each row of a micro-batch a unique id, then clean, score and label it.
 
     The ids derive from the batch's file splits, so the scoring branch and the
     join back see the same ids even when a lost task re-reads its split.
     """
-    with_ids = with_row_ids(batch.select(*keep), batch_id)
-    return S.score_rows(with_ids, "id", lexicon.table, words=lexicon.words,
+    with_ids = with_row_ids(batch.select(*keep), first_id)
+    return S.score_rows(with_ids, "id", lexicon.table,
                         inline=lexicon.inline if lexicon.inline is not None else False)
 
 
@@ -102,14 +113,14 @@ def start_sentiment(lines: DataFrame, lexicon: DataFrame, table_dir: str, checkp
     """Clean, score and label every relayed line and append it to the sentiment table."""
     posts = wire_posts(lines)
     lex = Lexicon(lexicon)
-    log = BatchLog(table_dir)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int, query: str) -> None:
         rows = _persisted(batch)
         try:
-            scored = score_batch(rows, batch_id, lex).select(*SENTIMENT_OUTPUT)
+            first_id = next_row_id(batch.sparkSession, table_dir)
+            scored = score_batch(rows, first_id, lex).select(*SENTIMENT_OUTPUT)
             append_batch(scored.withColumn("event_date", F.to_date("created_at")), table_dir,
-                         batch_id, partition_by=("event_date",), log=log)
+                         batch_id, partition_by=("event_date",), query=query, id_col="id")
         finally:
             rows.unpersist()
         if after_commit is not None:
@@ -119,7 +130,7 @@ def start_sentiment(lines: DataFrame, lexicon: DataFrame, table_dir: str, checkp
 
 
 def read_sentiment_table(spark, table_dir: str) -> DataFrame:
-    return read_appended(spark, table_dir).select(*SENTIMENT_OUTPUT)
+    return read_appended(spark, table_dir, SENTIMENT_TABLE).select(*SENTIMENT_OUTPUT)
 
 
 POST_SENTIMENT_OUTPUT = ("post_id", "text", "cleaned_text", "created_at", "sentiment",
@@ -130,14 +141,13 @@ def start_post_sentiment(posts: DataFrame, lexicon: DataFrame, table_dir: str, c
                          run_to_end: bool = False) -> StreamingQuery:
     """Score each arriving post row and append it, keyed by micro-batch id."""
     lex = Lexicon(lexicon)
-    log = BatchLog(table_dir)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int, query: str) -> None:
         rows = _persisted(batch)
         try:
-            scored = score_batch(rows, batch_id, lex, keep=("post_id", "text", "created_at"))
+            scored = score_batch(rows, 0, lex, keep=("post_id", "text", "created_at"))
             out = scored.select(*POST_SENTIMENT_OUTPUT).withColumn("event_date", F.to_date("created_at"))
-            append_batch(out, table_dir, batch_id, partition_by=("event_date",), log=log)
+            append_batch(out, table_dir, batch_id, partition_by=("event_date",), query=query)
         finally:
             rows.unpersist()
 
@@ -150,11 +160,12 @@ def start_sentiment_rollup(posts: DataFrame, lexicon: DataFrame, table_dir: str,
     """Keep per-minute label counts, adding each micro-batch's counts once per batch id."""
     lex = Lexicon(lexicon)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = score_batch(batch, batch_id, lex, keep=("text", "created_at"))
+    def handle(batch: DataFrame, batch_id: int, query: str) -> None:
+        scored = score_batch(batch, 0, lex, keep=("text", "created_at"))
         counts = (scored.groupBy(minute(F.col("created_at")).alias("truncated_created_at"), "sentiment")
                   .agg(F.count(F.lit(1)).alias("n")))
-        merge_counts(counts, table_dir, ("truncated_created_at", "sentiment"), batch_id, count_col="n")
+        merge_counts(counts, table_dir, ("truncated_created_at", "sentiment"), batch_id, count_col="n",
+                     query=query)
 
     return _start(posts.select("text", "created_at"), "sentiment-rollup", checkpoint_dir, run_to_end, handle)
 
@@ -168,14 +179,13 @@ def start_rule_filter(posts: DataFrame, rule_log_path: str, table_dir: str, chec
     """
     from postpulse.operators.rules import match_rules, rule_versions
 
-    log = BatchLog(table_dir)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int, query: str) -> None:
         spark = batch.sparkSession
         versions = rule_versions(spark.read.parquet(rule_log_path))
         matched = match_rules(batch, versions, at="received_at",
                               keep=("post_id", "received_at", "text", "created_at", "lang", "ref_type"))
-        append_batch(matched, table_dir, batch_id, log=log)
+        append_batch(matched, table_dir, batch_id, query=query)
 
     return _start(posts, "rule-filter", checkpoint_dir, run_to_end, handle)
 
@@ -203,11 +213,11 @@ def start_hashtags(lines: DataFrame, table_dir: str, checkpoint_dir: str, run_to
                    after_commit: BatchCallback | None = None,
                    state_partitions: int | None = None) -> StreamingQuery:
     """All-time hashtag minute counts; each micro-batch replaces the table with the
-    whole snapshot as version ``batch_id``."""
+    whole snapshot."""
     counts = minute_window_counts(wire_posts(lines))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        replace_table(snapshot_rows(batch), table_dir, version=batch_id)
+    def handle(batch: DataFrame, batch_id: int, query: str) -> None:
+        replace_table(snapshot_rows(batch), table_dir, batch_id=batch_id, query=query)
         if after_commit is not None:
             after_commit(batch, batch_id)
 
@@ -223,10 +233,10 @@ def start_hashtag_counts(posts: DataFrame, table_dir: str, checkpoint_dir: str,
     if ordered:
         counts = counts.orderBy(F.desc("count"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int, query: str) -> None:
         rows = batch.select("hashtag", F.col("window.start").alias("window_start"),
                             F.col("window.end").alias("window_end"), "count")
-        replace_table(rows, table_dir, version=batch_id)
+        replace_table(rows, table_dir, batch_id=batch_id, query=query)
 
     return _start(counts, "hashtag-counts", checkpoint_dir, run_to_end, handle, output_mode="complete",
                   state_partitions=state_partitions)
@@ -241,10 +251,9 @@ def start_watermarked_hashtags(posts: DataFrame, table_dir: str, checkpoint_dir:
     latest change per (hashtag, minute)."""
     counts = minute_window_counts(posts.withWatermark("created_at", delay))
 
-    log = BatchLog(table_dir)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(snapshot_rows(batch), table_dir, batch_id, log=log)
+    def handle(batch: DataFrame, batch_id: int, query: str) -> None:
+        append_batch(snapshot_rows(batch), table_dir, batch_id, query=query)
 
     return _start(counts, "hashtags-watermarked", checkpoint_dir, run_to_end, handle, output_mode="update",
                   state_partitions=state_partitions)
@@ -286,10 +295,9 @@ def new_first_arrivals(updates: DataFrame) -> DataFrame:
 def start_dedupe(posts: DataFrame, table_dir: str, checkpoint_dir: str,
                  run_to_end: bool = False, state_partitions: int | None = None) -> StreamingQuery:
     """Pass each post id through once, the first time it arrives, exactly once."""
-    log = BatchLog(table_dir)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(new_first_arrivals(batch), table_dir, batch_id, log=log)
+    def handle(batch: DataFrame, batch_id: int, query: str) -> None:
+        append_batch(new_first_arrivals(batch), table_dir, batch_id, query=query)
 
     return _start(first_arrivals(posts), "dedupe-posts", checkpoint_dir, run_to_end, handle,
                   output_mode="update", state_partitions=state_partitions)
@@ -300,10 +308,9 @@ def start_dedupe(posts: DataFrame, table_dir: str, checkpoint_dir: str,
 def start_line_copy(lines: DataFrame, table_dir: str, checkpoint_dir: str,
                     run_to_end: bool = False) -> StreamingQuery:
     """Store every streamed line exactly once, unchanged."""
-    log = BatchLog(table_dir)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch.select("value"), table_dir, batch_id, log=log)
+    def handle(batch: DataFrame, batch_id: int, query: str) -> None:
+        append_batch(batch.select("value"), table_dir, batch_id, query=query)
 
     return _start(lines, "lines", checkpoint_dir, run_to_end, handle)
 
@@ -322,8 +329,8 @@ def relay_counts(lines: DataFrame) -> DataFrame:
 
 def start_relay_counts(lines: DataFrame, table_dir: str, checkpoint_dir: str,
                        run_to_end: bool = False) -> StreamingQuery:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        replace_table(batch, table_dir, version=batch_id)
+    def handle(batch: DataFrame, batch_id: int, query: str) -> None:
+        replace_table(batch, table_dir, batch_id=batch_id, query=query)
 
     return _start(relay_counts(lines), "relay-counts", checkpoint_dir, run_to_end, handle,
                   output_mode="complete")

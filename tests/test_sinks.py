@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from postpulse.session import work_dir
 from postpulse.sinks import jdbc
-from postpulse.sinks.tables import (append_batch, merge_counts, read_appended, read_current,
+from postpulse.sinks.tables import (append_batch, merge_counts, next_row_id, read_appended, read_current,
                                     replace_table, with_row_ids)
 
 
 def test_replayed_batch_adds_nothing(spark):
     table = work_dir(spark, "t-append")
     rows = spark.createDataFrame([("a",), ("a",), ("b",)], "text string")
-    assert append_batch(with_row_ids(rows, 0), table, 0)
-    assert not append_batch(with_row_ids(rows, 0), table, 0)
-    assert append_batch(with_row_ids(rows, 1), table, 1)
+    for batch_id, new in ((0, True), (0, False), (1, True)):
+        numbered = with_row_ids(rows, next_row_id(spark, table))
+        assert append_batch(numbered, table, batch_id, id_col="id") == new
     out = read_appended(spark, table)
     assert out.count() == 6
     assert out.select("id").distinct().count() == 6
@@ -48,7 +48,7 @@ def test_merge_is_once_per_batch(spark):
     stored = spark.createDataFrame([("#a", "w1", 2), ("#a", "w1", 1), ("#b", "w2", 5)],
                                    "hashtag string, window string, count long")
     new = spark.createDataFrame([("#a", "w1", 4), ("#c", "w3", 1)], "hashtag string, window string, count long")
-    replace_table(stored, table, version=0)
+    replace_table(stored, table)
     assert merge_counts(new, table, ("hashtag", "window"), 7)
     assert not merge_counts(new, table, ("hashtag", "window"), 7)
     got = {(r.hashtag, r.window): r["count"] for r in read_current(spark, table).collect()}
@@ -110,3 +110,27 @@ def test_empty_partitioned_batch_commits_without_a_folder(spark):
     assert append_batch(rows.where("false"), table, 1, partition_by=("d",))
     assert not append_batch(rows.where("false"), table, 1, partition_by=("d",))
     assert [r.text for r in read_appended(spark, table).collect()] == ["a"]
+
+
+def test_queries_with_equal_batch_numbers_keep_all_rows(spark):
+    table = work_dir(spark, "t-two")
+    rows = spark.createDataFrame([("a",)], "text string")
+    assert append_batch(rows, table, 0, query="first") and append_batch(rows, table, 0, query="second")
+    assert not append_batch(rows, table, 0, query="first")
+    assert read_appended(spark, table).count() == 2
+
+
+def test_ids_are_unique_over_thousands_of_partitions(spark):
+    table = work_dir(spark, "t-ids")
+    rows = spark.range(0, 5000, 1, 5000).selectExpr("cast(id as string) text")
+    append_batch(with_row_ids(rows), table, 0, id_col="id")
+    few = spark.range(3).selectExpr("cast(id as string) text")
+    append_batch(with_row_ids(few, next_row_id(spark, table)), table, 1, id_col="id")
+    ids = [r.id for r in read_appended(spark, table).select("id").collect()]
+    assert len(ids) == len(set(ids)) == 5003
+
+
+def test_empty_snapshot_may_be_partitioned(spark):
+    table = work_dir(spark, "t-none")
+    replace_table(spark.createDataFrame([], "text string, d date"), table, partition_by=("d",))
+    assert read_current(spark, table).columns == ["text", "d"] and read_current(spark, table).count() == 0
