@@ -75,7 +75,7 @@ def space_tokens(cleaned: Column) -> Column:
 
 def word_tokens(text: Column) -> Column:
     """Lower-cased runs of Unicode letters and digits, for keyword rules."""
-    return F.filter(F.split(F.lower(text), NON_WORD_PATTERN), lambda t: t != "")
+    return F.transform(F.filter(F.split(text, NON_WORD_PATTERN), lambda t: t != ""), lambda t: F.lower(t))
 
 
 # The cleaning chain as a DuckDB expression over ``{col}``, for reference SQL.

@@ -10,7 +10,7 @@ MINUTE_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # ISO-8601 event time accepted from the wire: date, 'T', time, optional fraction
 # and a zone that is either Z or an offset +HH:mm / -HH:mm.
-ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def minute(ts: Column) -> Column:
@@ -25,7 +25,7 @@ def minute_text(ts: Column) -> Column:
 
 def parse_minute_text(text: Column) -> Column:
     """Read stored minute text back as a timestamp; text not in the format gives null."""
-    ok = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
+    ok = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z")
     return F.when(ok, F.try_to_timestamp(text, F.lit(MINUTE_TEXT_FORMAT)))
 
 

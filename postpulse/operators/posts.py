@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.timefmt import minute
-from postpulse.session import broadcast_if_small
-from postpulse.sources.tables import spread
 
 # Seconds after its event time beyond which a post counts as late.
 LATE_AFTER_SECONDS = 120
@@ -85,10 +83,9 @@ def with_reasons(posts: DataFrame) -> DataFrame:
     combined map-side, and the join back is split by adaptive execution when one
     post id holds a large share of the rows. No window gathers a post id's rows in
     one task. ``posts`` must have a deterministic partitioning, as a file scan has,
-    so that the numbering is the same wherever it is recomputed; a scan less
-    parallel than the cores is then spread on the row numbers, which carry over.
+    so that the numbering is the same wherever it is recomputed.
     """
-    numbered = spread(posts.withColumn("_row", F.monotonically_increasing_id()), "_row")
+    numbered = posts.withColumn("_row", F.monotonically_increasing_id())
     first = numbered.groupBy("post_id").agg(F.min(F.struct("received_at", "_row")).alias("_first"))
     joined = numbered.join(first, "post_id", "left")
     is_first = (F.col("received_at") == F.col("_first.received_at")) & (F.col("_row") == F.col("_first._row"))
@@ -132,10 +129,10 @@ def with_authors(posts: DataFrame, authors: DataFrame,
                  fields: tuple[str, ...] = ("username", "location", "url")) -> DataFrame:
     """Left join on the unique author id: posts are never dropped or multiplied.
 
-    Authors are broadcast only when the table is proven small; otherwise the join
-    shuffles, and adaptive execution splits the partition of a hot author.
+    Spark broadcasts the authors if their size allows; otherwise the join shuffles, and
+    adaptive execution splits the partition of a hot author.
     """
-    side = broadcast_if_small(authors.select("author_id", *fields))
+    side = authors.select("author_id", *fields)
     return posts.join(side, "author_id", "left")
 
 

@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import clean_text, space_tokens
-from postpulse.session import broadcast_if_small
 
 # Constants of the scoring rules.
 BOOST_INCREMENT = 0.293          # added by a booster, subtracted by a dampener
@@ -124,7 +123,7 @@ def score_tokens(df: DataFrame, key: str, lexicon: DataFrame, raw: bool = False,
     the output, so callers need no second join. ``words`` may pass the result of
     ``valence_words`` computed once, as streaming jobs do.
     """
-    lex = broadcast_if_small(lexicon)
+    lex = lexicon
     valences = _valences(lex)
     caps_arr = F.col("caps") if raw else None
     extra = ["mixed"] if raw else []
@@ -172,7 +171,7 @@ def score_tokens(df: DataFrame, key: str, lexicon: DataFrame, raw: bool = False,
 
 
 class InlineLexicon:
-    """A lexicon small enough to live in the plan as hash sets.
+    """A lexicon written into the plan as hash sets; larger ones are better joined as tables.
 
     Words are grouped by valence, one set per distinct value, and modifiers by kind,
     so a lookup costs one hash probe per distinct valence at most, and the scoring
@@ -184,11 +183,9 @@ class InlineLexicon:
         self.by_valence, self.by_kind, self.tokens = by_valence, by_kind, tokens
 
     @classmethod
-    def load(cls, lexicon: DataFrame, limit: int = MAX_INLINE_WORDS) -> "InlineLexicon | None":
-        """The lexicon as hash sets, or None when it holds more than ``limit`` entries."""
-        rows = lexicon.select("token", "valence", "kind").limit(limit + 1).collect()
-        if len(rows) > limit:
-            return None
+    def load(cls, lexicon: DataFrame) -> "InlineLexicon":
+        """The lexicon as hash sets. It is read to the driver, so it has to fit there."""
+        rows = lexicon.select("token", "valence", "kind").collect()
         by_valence: dict[float, list[str]] = {}
         by_kind: dict[str, list[str]] = {"booster": [], "dampener": [], "negator": []}
         for token, valence, kind in rows:
@@ -203,10 +200,8 @@ class InlineLexicon:
         return [w for ws in self.by_valence.values() for w in ws]
 
     def valence(self, token: Column) -> Column:
-        out = F.lit(None).cast("double")
-        for value, words in sorted(self.by_valence.items()):
-            out = F.when(token.isin(words), F.lit(value)).otherwise(out)
-        return out
+        known = [F.when(token.isin(words), F.lit(value)) for value, words in sorted(self.by_valence.items())]
+        return F.coalesce(*known, F.lit(None).cast("double"))
 
     def kind(self, token: Column) -> Column:
         out = F.lit(None).cast("string")
@@ -333,7 +328,7 @@ def raw_polarity_scores(df: DataFrame, key: str, lexicon: DataFrame,
             caps=F.transform("_toks", _is_caps),
             mixed=F.exists("_toks", _is_caps) & F.exists("_toks", _has_lower),
             bangs=F.length("_raw") - F.length(F.regexp_replace("_raw", "!", "")))
-    lex_tokens = broadcast_if_small(lexicon.select(F.col("token").alias("lt")))
+    lex_tokens = lexicon.select(F.col("token").alias("lt"))
     pieces = df.select(key, F.col(text_col).alias("raw_text")).select(
         key, "raw_text", F.posexplode_outer(F.split(F.col("raw_text"), r"\s+")).alias("j", "piece"))
     known = pieces.join(lex_tokens, F.col("piece") == F.col("lt"), "left")

@@ -13,7 +13,6 @@ from postpulse.operators.posts import dedupe
 from postpulse.operators.rules import CURRENT_RULES_SQL, current_rules, match_rules
 from postpulse.operators.tokens import token_frequencies, unknown_tokens
 from postpulse.plans.common import load
-from postpulse.session import broadcast_if_small
 
 # Reference SQL (DuckDB). The scoring SQL is written differently from the Spark
 # plan on purpose: tokens are unnested with their positions and the modifiers
@@ -201,7 +200,7 @@ def sentiment_per_author(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = scored_distinct_posts(posts, load(spark, base_dir, "lexicon"), float_scores=False)
     per_author = scored.groupBy("author_id").agg(*S.label_counts_columns())
     authors = load(spark, base_dir, "authors").select("author_id", "username")
-    joined = per_author.join(broadcast_if_small(authors), "author_id", "left")
+    joined = per_author.join(authors, "author_id", "left")
     return joined.select("author_id", "username", "n_posts", "positive", "neutral", "negative",
                          "avg_compound")
 

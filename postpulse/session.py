@@ -1,15 +1,10 @@
-"""Session helpers: time zone, durable work folders and size-checked broadcasts."""
+"""Session helpers: time zone, JSON rules and durable work folders."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count a side may have to be broadcast to every task. Tables above
-# it go through a shuffle join instead.
-BROADCAST_MAX_ROWS = 200_000
+from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "postpulse",
@@ -19,6 +14,7 @@ def build_session(master: str = "local[*]", app_name: str = "postpulse",
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.variant.allowDuplicateKeys", "true")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -31,7 +27,11 @@ def build_session(master: str = "local[*]", app_name: str = "postpulse",
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Event times are stored and reported in UTC; pin the session zone to it."""
+    """Event times are stored and reported in UTC; pin the session zone to it.
+
+    Also lets JSON objects repeat a key, of which the last counts, as feeds may do.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
@@ -53,12 +53,3 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, inside the shared checkpoint folder."""
     return f"{shared_dir(spark)}/postpulse-{name}-{uuid.uuid4().hex[:12]}"
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven to be small.
-
-    The count looks at no more than ``max_rows + 1`` rows. Larger inputs are
-    returned unchanged so the planner picks a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -20,9 +20,15 @@ WIRE_KEYS = ("text", "created_at")
 
 
 def parsed(value: Column) -> Column:
-    """The line as a VARIANT when it is a JSON object, else null."""
+    """The line as a VARIANT when it is one JSON object, else null.
+
+    The line is parsed as the only element of an array, since the parser ignores what
+    follows a complete value.
+    """
     is_object = F.ltrim(value, F.lit(" \t\r\n")).startswith("{")
-    return F.when(is_object, F.try_parse_json(value))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    alone = _member(wrapped, "$[1]").isNull()
+    return F.when(is_object & alone, _member(wrapped, "$[0]"))
 
 
 def _member(v: Column, path: str) -> Column:
@@ -38,6 +44,11 @@ def _string(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
 
 
+def _id(text: Column) -> Column:
+    """An id from decimal text; anything else gives null."""
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint"))
+
+
 def envelope_checks(lines: DataFrame) -> DataFrame:
     """Add ``v`` (parsed line) and ``reason`` (null when the line is accepted)."""
     with_v = lines.withColumn("v", parsed(F.col("value")))
@@ -81,13 +92,13 @@ def envelope_posts(lines: DataFrame) -> DataFrame:
     match = F.get(F.filter(users, lambda u: u["id"] == author), 0)
     return keep.select(
         "line_id",
-        _string(v, "$.data.id").try_cast("bigint").alias("post_id"),
-        author.try_cast("bigint").alias("author_id"),
+        _id(_string(v, "$.data.id")).alias("post_id"),
+        _id(author).alias("author_id"),
         _string(v, "$.data.text").alias("text"),
         parse_iso_time(_string(v, "$.data.created_at")).alias("created_at"),
         _string(v, "$.data.lang").alias("lang"),
         _string(v, "$.data.referenced_tweets[0].type").alias("ref_type"),
-        _string(v, "$.data.referenced_tweets[0].id").try_cast("bigint").alias("ref_post_id"),
+        _id(_string(v, "$.data.referenced_tweets[0].id")).alias("ref_post_id"),
         match["username"].alias("username"))
 
 

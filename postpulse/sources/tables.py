@@ -7,30 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = ("posts", "authors", "feed_lines", "wire_lines", "sentiment_log",
                "hashtag_windows", "rule_log", "lexicon", "documents")
 
-# Key each large table is spread on when its scan is less parallel than the cluster.
-SPREAD_KEYS = {"posts": "post_id", "documents": "doc_id", "wire_lines": "line_id",
-               "feed_lines": "line_id"}
+# Tables whose rows take much work each.
+SPREAD_TABLES = ("posts", "documents", "wire_lines", "feed_lines")
 
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` when its scan has fewer partitions than cores.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows of ``df`` out evenly when its scan has fewer partitions than cores.
 
-    A table stored as a few large row groups scans as a few tasks, which leaves
-    per-row work (regex cleaning, token explode) on a few cores. Hashing on the
-    table's key spreads it, and a later grouping or join on that key reuses the
-    partitioning instead of shuffling again. A scan that is already as parallel
-    as the cluster, as at scale, is returned unchanged.
+    A table stored as a few large row groups scans as a few tasks, which leaves per-row work on
+    a few cores. A scan that is already as parallel as the cluster is returned unchanged.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(partitions, cores), key)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
@@ -40,5 +32,4 @@ def read_table(spark: SparkSession, base_dir: str, name: str, spread_rows: bool
     partitioning that numbering rows needs.
     """
     df = spark.read.parquet(table_path(base_dir, name))
-    key = SPREAD_KEYS.get(name)
-    return spread(df, key) if key and spread_rows else df
+    return spread(df) if name in SPREAD_TABLES and spread_rows else df

@@ -56,3 +56,22 @@ def test_json_lines_round_trip(spark):
     for r in lines.select("text", "created_at", "value", text.alias("t2"), created.alias("c2")).collect():
         assert (r.t2, r.c2) == (r.text, r.created_at)
         assert "\n" not in r.value and '"text":' in r.value and '"created_at":' in r.value
+
+
+def test_only_one_whole_object_counts(spark):
+    from postpulse.session import use_utc
+
+    use_utc(spark)
+    # Made-up lines with text after the object, repeated keys and stray white space.
+    good = '{"text": "a", "created_at": "2026-12-20T18:04:05Z"}'
+    lines = [good, good + " junk", good + good, good + "," + good, good + ",", '{"text": "a", "text": "b"}',
+             '{"text": "a", "created_at": "2026-12-20T18:04:05Z\\n"}', "  " + good + " "]
+    rows = feed.parse_wire(spark.createDataFrame(list(enumerate(lines)), "line_id int, value string")).orderBy("line_id").collect()
+    assert [r.text for r in rows] == ["a", None, None, None, None, "b", "a", "a"]
+    assert [r.created_at is not None for r in rows] == [True] + [False] * 6 + [True]
+
+
+def test_ids_are_plain_digits(spark):
+    line = '{"data": {"id": " 12 ", "author_id": "7", "text": "", "created_at": ""}}'
+    row = feed.envelope_posts(spark.createDataFrame([(1, line)], "line_id int, value string")).first()
+    assert row.post_id is None and row.author_id == 7

@@ -24,7 +24,7 @@ def test_chain_roots_match_brute_force(spark):
     refs = {1: None, 2: 1, 3: 2, 4: 3, 5: 4, 6: 5, 7: 6, 8: 7, 9: 8, 10: 99,
             11: 10, 20: 21, 21: 22, 22: 20, 23: 22, 30: 30, 31: None, 32: 31}
     rows = [(k, v) for k, v in refs.items()] + [(3, 2), (11, 10)]
-    df = spark.createDataFrame(rows, "post_id long, ref_post_id long")
+    df = spark.createDataFrame(rows, "post_id long, ref_post_id long").selectExpr("*", "0 as received_at")
     got = {r.post_id: (r.root_post_id, r.depth, r.complete) for r in chain_roots(df).collect()}
     assert got == {k: _walk(refs, k) for k in refs}
 
@@ -69,3 +69,9 @@ def test_quarantine_splits_copies(spark):
     assert sorted(r.post_id for r in clean.collect()) == [1, 2]
     assert clean.columns == df.columns
     assert [tuple(r.reasons) for r in quarantined(spark, out).collect()] == [("repeat",)]
+
+
+def test_earliest_row_of_a_post_sets_its_reference(spark):
+    df = spark.createDataFrame([(1, None, 1), (2, 1, 5), (2, None, 3), (3, 2, 1)],
+                               "post_id long, ref_post_id long, received_at long")
+    assert sorted(tuple(r) for r in chain_roots(df).collect()) == [(1, 1, 0, True), (2, 2, 0, True), (3, 2, 1, True)]
