@@ -272,12 +272,13 @@ class Search:
         near &= ~np.repeat(copied, chunk.stops - chunk.begins)
         return np.flatnonzero(near), copied
 
-    def windows(self, chunk: Chunk, starts: np.ndarray, block: int, blocks: int) -> tuple[np.ndarray, Dealt]:
-        """Those of the windows whose bucket lies in ``block``, and their fingerprints."""
+    def buckets(self, chunk: Chunk, starts: np.ndarray) -> np.ndarray:
+        """The bucket of each window, by a second fingerprint."""
         twin = WindowHashes(mixed(chunk.symbols))
-        bucket = (twin(starts, self.length) % np.uint64(self.n_buckets)).astype(np.int64)
-        chosen = bucket % blocks == block
-        return starts[chosen], Dealt(chunk.hashes(starts[chosen], self.length), -1 - bucket[chosen])
+        return (twin(starts, self.length) % np.uint64(self.n_buckets)).astype(np.int64)
+
+    def deal(self, chunk: Chunk, starts: np.ndarray, buckets: np.ndarray) -> Dealt:
+        return Dealt(chunk.hashes(starts, self.length), -1 - buckets)
 
 
 def find_repeats(docs: DataFrame, symbols_of: Callable, length: int, period: int,
@@ -304,7 +305,9 @@ def find_repeats(docs: DataFrame, symbols_of: Callable, length: int, period: int
         def question(row: dict) -> Iterator[pa.RecordBatch]:
             chunk = Chunk(row, symbols_of)
             starts, _ = search.candidates(chunk, row["pieces"])
-            yield search.windows(chunk, starts, block, blocks)[1].messages(chunk.id)
+            buckets = search.buckets(chunk, starts)
+            own = buckets % blocks == block
+            yield search.deal(chunk, starts[own], buckets[own]).messages(chunk.id)
         return question
 
     for block in range(blocks):
@@ -318,12 +321,11 @@ def find_repeats(docs: DataFrame, symbols_of: Callable, length: int, period: int
                 row = _row(batch, k)
                 chunk = Chunk(row, symbols_of)
                 starts, copied = search.candidates(chunk, row["pieces"])
+                answers = {k: v for block in range(blocks) for k, v in row[f"block_{block}"].items()}
+                starts = starts[search.deal(chunk, starts, search.buckets(chunk, starts)).seen_before(answers)]
                 change = np.zeros(len(chunk.symbols) + 1, np.int32)
-                for block in range(blocks):
-                    at, dealt = search.windows(chunk, starts, block, blocks)
-                    at = at[dealt.seen_before(row[f"block_{block}"])]
-                    change[at] += 1
-                    change[at + length] -= 1
+                change[starts] += 1
+                change[starts + length] -= 1
                 yield finish(chunk, (np.cumsum(change[:-1]) > 0)
                              | np.repeat(copied, chunk.stops - chunk.begins))
 

@@ -13,7 +13,7 @@ from postpulse.llm.storage import read_documents
 SCHEMA = "doc_id long, n_bytes long, n_removed long, spans array<struct<start:long,stop:long>>, kept binary"
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 100, blocks: int = 2,
+def remove_repeated_bytes(docs: DataFrame, length: int = 100, blocks: int = 3,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Drop each byte covered by a string of ``length`` bytes that also starts earlier.
 
