@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import extract_hashtags
-from postpulse.functions.timefmt import MINUTE_TEXT_FORMAT, minute
+from postpulse.functions.timefmt import MINUTE_TEXT_FORMAT, minute, parse_minute_text
 
 # Reference SQL (DuckDB) for the stored-table reports; tests compare the Spark
 # operators with them over the same tables.
@@ -189,3 +189,41 @@ def distinct_authors(posts: DataFrame) -> DataFrame:
     pairs = posts.select("author_id", F.explode(extract_hashtags(F.col("text"))).alias("hashtag"))
     distinct_pairs = pairs.distinct()
     return distinct_pairs.groupBy("hashtag").agg(F.count(F.lit(1)).alias("est_authors"))
+
+
+def surges(table: DataFrame, k: int = 10, before_hours: int = 24) -> DataFrame:
+    """For each hour, the k hashtags that rose most above their mean of the hours before.
+
+    Both windows see hourly sums only: a hashtag's window holds one row for each of its hours,
+    and the ranking keeps k rows per hour in every task before it shuffles. Ranks compare whole
+    numbers (``before_hours`` times the rise), so equal rises tie exactly.
+    """
+    hour = F.date_trunc("hour", parse_minute_text(F.col("window")))
+    hourly = (table.select("hashtag", "count", hour.alias("hour")).where("hashtag is not null and hour is not null")
+              .groupBy("hashtag", "hour").agg(F.sum("count").cast("long").alias("count")))
+    past = (Window.partitionBy("hashtag").orderBy(F.unix_seconds("hour"))
+            .rangeBetween(-3600 * before_hours, -1))
+    risen = (hourly.withColumn("_past", F.coalesce(F.sum("count").over(past), F.lit(0)))
+             .withColumn("_rise", F.col("count") * before_hours - F.col("_past")).where("_rise > 0"))
+    rank = F.row_number().over(Window.partitionBy("hour").orderBy(F.desc("_rise"), F.asc("hashtag")))
+    return (risen.withColumn("rank", rank).where(F.col("rank") <= k)
+            .select("hour", "rank", "hashtag", "count", (F.col("_past") / before_hours).alias("usual"),
+                    (F.col("_rise") / before_hours).alias("rise")))
+
+
+# Reference SQL (DuckDB) for ``surges``, with a self-join in place of the windows.
+HASHTAG_SURGES_SQL = """
+WITH h AS (
+  SELECT hashtag, date_trunc('hour', try_strptime("window", '%Y-%m-%d %H:%M:%S')) AS hour,
+         CAST(SUM("count") AS BIGINT) AS n
+  FROM hashtag_windows
+  WHERE regexp_full_match("window", '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}') AND hashtag IS NOT NULL
+  GROUP BY 1, 2),
+p AS (
+  SELECT a.hashtag, a.hour, a.n, CAST(COALESCE(SUM(b.n), 0) AS BIGINT) AS past
+  FROM h a LEFT JOIN h b ON b.hashtag = a.hashtag AND b.hour < a.hour AND b.hour >= a.hour - INTERVAL 24 HOUR
+  WHERE a.hour IS NOT NULL GROUP BY 1, 2, 3),
+r AS (SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY hour ORDER BY 24 * n - past DESC, hashtag) AS INTEGER) AS rank
+      FROM p WHERE 24 * n > past)
+SELECT hour, rank, hashtag, n AS "count", past / 24.0 AS usual, (24 * n - past) / 24.0 AS rise FROM r WHERE rank <= 10
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.timefmt import minute
@@ -74,18 +74,18 @@ def delay_micros(posts_received, posts_created):
     return F.unix_micros(posts_received) - F.unix_micros(posts_created)
 
 
-def with_reasons(posts: DataFrame) -> DataFrame:
+def with_reasons(posts: DataFrame, place: Column | None = None) -> DataFrame:
     """Every row with ``reasons``: the sorted list of why it is unfit, empty when fit.
 
     Of the rows of one post id, the first by ``received_at`` is the original and the
-    others are repeats. Rows are numbered where ``posts`` is produced, so exact
-    copies can be told apart; the earliest (time, number) per post id is a ``min``
-    combined map-side, and the join back is split by adaptive execution when one
-    post id holds a large share of the rows. No window gathers a post id's rows in
-    one task. ``posts`` must have a deterministic partitioning, as a file scan has,
-    so that the numbering is the same wherever it is recomputed.
+    others are repeats. ``place`` tells exact copies apart: where a row is stored, by
+    default its file and position, which stay the same however the files are split.
+    The earliest (time, place) per post id is a ``min`` combined map-side, and the join
+    back is split by adaptive execution when one post id holds a large share of the
+    rows. No window gathers a post id's rows in one task.
     """
-    numbered = posts.withColumn("_row", F.monotonically_increasing_id())
+    stored_at = F.struct(F.xxhash64("_metadata.file_path"), "_metadata.row_index")
+    numbered = posts.select("*", (stored_at if place is None else place).alias("_row"))
     first = numbered.groupBy("post_id").agg(F.min(F.struct("received_at", "_row")).alias("_first"))
     joined = numbered.join(first, "post_id", "left")
     is_first = (F.col("received_at") == F.col("_first.received_at")) & (F.col("_row") == F.col("_first._row"))
@@ -100,9 +100,9 @@ def with_reasons(posts: DataFrame) -> DataFrame:
     return checked.select(*posts.columns, "reasons")
 
 
-def validate(posts: DataFrame) -> DataFrame:
+def validate(posts: DataFrame, place: Column | None = None) -> DataFrame:
     """Rows unfit for scoring or counting, each with the sorted list of its reasons."""
-    flagged = with_reasons(posts.select("post_id", "text", "created_at", "received_at"))
+    flagged = with_reasons(posts, place)
     return flagged.where(F.size("reasons") > 0).select("post_id", "received_at", "reasons")
 
 

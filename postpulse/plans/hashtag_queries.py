@@ -101,3 +101,8 @@ SELECT hashtag, "window", CAST(SUM("count") AS BIGINT) AS "count"
 FROM (SELECT hashtag, "window", "count" FROM hashtag_windows UNION ALL SELECT hashtag, "window", "count" FROM new)
 GROUP BY 1, 2
 """
+
+
+def hourly_surges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New trends: each hour's ten hashtags that rose most above their level of the day before."""
+    return H.surges(load(spark, base_dir, "hashtag_windows"))

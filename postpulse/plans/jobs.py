@@ -15,9 +15,10 @@ from postpulse.operators.rules import match_rules, rule_versions
 from postpulse.plans.common import load
 from postpulse.operators.sentiment import score_rows
 from postpulse.plans.sentiment_queries import STORED_COLUMNS
+from postpulse.schemas import HASHTAG_TABLE, SENTIMENT_TABLE
 from postpulse.session import use_utc, work_dir
 from postpulse.sinks import jdbc
-from postpulse.sinks.tables import merge_counts, read_current, replace_table
+from postpulse.sinks.tables import ensure_table, merge_counts, read_current, replace_table
 from postpulse.sources import feed
 
 
@@ -107,18 +108,26 @@ def rule_filtered_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 # -------------------------------------------------------------- report refresh
 
 def refresh_sentiment_reports(table: DataFrame, reports_dir: str) -> None:
-    """Write the five sentiment reports from one read of the sentiment table."""
-    replace_table(R.shares(table), f"{reports_dir}/sentiment_shares")
+    """Write the five sentiment reports from one snapshot of the sentiment table.
+
+    The shares come from the stored timeline, which has a row per minute and label.
+    """
     replace_table(R.timeline(table), f"{reports_dir}/sentiment_timeline")
+    minutes = read_current(table.sparkSession, f"{reports_dir}/sentiment_timeline")
+    replace_table(R.shares(minutes, F.sum("n")), f"{reports_dir}/sentiment_shares")
     for label in R.LABELS:
         replace_table(R.recent_posts(table, label), f"{reports_dir}/recent_{label}")
 
 
 def refresh_hashtag_reports(table: DataFrame, reports_dir: str) -> None:
-    """Write the three hashtag reports from one read of the hashtag table."""
-    replace_table(H.top_hashtags(table, 20), f"{reports_dir}/top_hashtags")
-    replace_table(H.top_timeline(table, 5), f"{reports_dir}/top_hashtag_timeline")
+    """Write the three hashtag reports from one read of the hashtag table.
+
+    The two top lists are taken from the snapshot as written.
+    """
     replace_table(H.snapshot(table), f"{reports_dir}/hashtag_snapshot")
+    stored = read_current(table.sparkSession, f"{reports_dir}/hashtag_snapshot")
+    replace_table(H.top_hashtags(stored, 20), f"{reports_dir}/top_hashtags")
+    replace_table(H.top_timeline(stored, 5), f"{reports_dir}/top_hashtag_timeline")
 
 
 def sentiment_report_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -151,8 +160,9 @@ def backfill(posts: DataFrame, lexicon: DataFrame, out_dir: str) -> None:
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
         scored = score_rows(distinct_posts, "post_id", lexicon).select(*STORED_COLUMNS)
-        replace_table(scored.withColumn("event_date", F.to_date("created_at")), f"{out_dir}/sentiment",
-                      partition_by=("event_date",))
+        # Rows of a date meet in few files; adaptive execution splits a large date.
+        dated = scored.withColumn("event_date", F.to_date("created_at")).hint("rebalance", F.col("event_date"))
+        replace_table(dated, f"{out_dir}/sentiment", partition_by=("event_date",))
         replace_table(H.posts_minute_counts(distinct_posts), f"{out_dir}/hashtags")
     finally:
         distinct_posts.unpersist()
@@ -164,6 +174,51 @@ def backfill_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_current(spark, f"{out}/sentiment").select(*STORED_COLUMNS)
 
 
+# ------------------------------------------------------------------ rescoring
+
+def rescore(table: DataFrame, lexicon: DataFrame, out_dir: str) -> None:
+    """Score stored posts anew and publish them, and a count per old and new label.
+
+    The old label stays as ``old_sentiment``; old scores have no influence.
+    """
+    kept = table.select("id", "text", "created_at", F.col("sentiment").alias("old_sentiment"))
+    scored = score_rows(kept, "id", lexicon).select(
+        "id", "text", "created_at", "old_sentiment", "sentiment", "neg", "neu", "pos", "compound")
+    replace_table(scored, f"{out_dir}/sentiment")
+    changes = (read_current(table.sparkSession, f"{out_dir}/sentiment")
+               .groupBy("old_sentiment", "sentiment").agg(F.count(F.lit(1)).alias("n")))
+    replace_table(changes, f"{out_dir}/label_changes")
+
+
+def rescored_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored sentiment table as the current lexicon scores it."""
+    out = work_dir(spark, "rescore")
+    rescore(load(spark, base_dir, "sentiment_log"), load(spark, base_dir, "lexicon"), out)
+    return read_current(spark, f"{out}/sentiment")
+
+
+# ------------------------------------------------------------ creating tables
+
+def described_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Columns and row counts of both result tables, created where they are absent.
+
+    The store begins with a full hashtag table and no sentiment table.
+    """
+    store = work_dir(spark, "store")
+    replace_table(load(spark, base_dir, "hashtag_windows").select("hashtag", "window", "count"), f"{store}/hashtags")
+    for _ in range(2):
+        ensure_table(spark, f"{store}/sentiment", SENTIMENT_TABLE)
+        ensure_table(spark, f"{store}/hashtags", HASHTAG_TABLE)
+    described = []
+    for name in ("sentiment", "hashtags"):
+        table = read_current(spark, f"{store}/{name}")
+        columns = F.array(*(F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"), F.lit(t).alias("column_type"))
+                            for i, (c, t) in enumerate(table.dtypes, start=1)))
+        described.append(table.agg(F.count(F.lit(1)).alias("n_rows"))
+                         .select(F.lit(name).alias("table_name"), F.inline(columns), "n_rows"))
+    return described[0].union(described[1])
+
+
 # ---------------------------------------------------------- merge new minutes
 
 def merge_post_minutes(stored: DataFrame, posts: DataFrame, table_dir: str, batch_id: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators import posts as P
@@ -16,12 +16,12 @@ def first_received_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.dedupe(load(spark, base_dir, "posts"))
 
 
-def quarantine_posts(posts: DataFrame, out_dir: str) -> None:
+def quarantine_posts(posts: DataFrame, out_dir: str, place: Column | None = None) -> None:
     """Check every row once and write one snapshot partitioned by ``flagged``:
     flagged rows with their reasons form the quarantine, the others pass on
     unchanged. See ``quarantined`` and ``passed``. ``posts`` should come straight
     from a scan (see ``operators.posts.with_reasons``)."""
-    checked = P.with_reasons(posts).withColumn("flagged", F.size("reasons") > 0)
+    checked = P.with_reasons(posts, place).withColumn("flagged", F.size("reasons") > 0)
     replace_table(checked, out_dir, partition_by=("flagged",))
 
 

@@ -280,3 +280,36 @@ def sentiment_per_post_kind(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 SENTIMENT_PER_POST_KIND_SQL = _SCORED_FIRST_ROWS + f"SELECT ref_type, {_BREAKDOWN} FROM scored GROUP BY 1"
+
+
+def responses_to_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Retweets, replies and quotes of each post, and the mood of its replies and quotes.
+
+    Finds posts under fire. Retweets have no say in the mood, since they repeat the original's
+    words. Reactions are counted per task before they are shuffled, so a post that everyone
+    answers to costs one row per task.
+    """
+    posts = dedupe(load(spark, base_dir, "posts").select(
+        "post_id", "author_id", "text", "ref_type", "ref_post_id", "received_at"))
+    kind, mood = F.col("ref_type"), F.col("sentiment")
+    responses = posts.where(F.col("ref_post_id").isNotNull() & kind.isin("retweeted", "replied_to", "quoted"))
+    scored = S.score_rows(responses, "post_id", load(spark, base_dir, "lexicon"))
+    counts = scored.groupBy("ref_post_id").agg(
+        F.count_if(kind == "retweeted").alias("retweets"), F.count_if(kind == "replied_to").alias("replies"),
+        F.count_if(kind == "quoted").alias("quotes"),
+        F.count_if((kind != "retweeted") & (mood == "positive")).alias("positive"),
+        F.count_if((kind != "retweeted") & (mood == "negative")).alias("negative"))
+    named = posts.select(F.col("post_id").alias("ref_post_id"), "author_id", "text")
+    return counts.join(named, "ref_post_id", "left").select(
+        "ref_post_id", "author_id", "text", "retweets", "replies", "quotes", "positive", "negative")
+
+
+POST_RESPONSES_SQL = _SCORED_FIRST_ROWS + """,
+c AS (SELECT ref_post_id, COUNT(*) FILTER (ref_type = 'retweeted') AS retweets,
+             COUNT(*) FILTER (ref_type = 'replied_to') AS replies, COUNT(*) FILTER (ref_type = 'quoted') AS quotes,
+             COUNT(*) FILTER (ref_type <> 'retweeted' AND sentiment = 'positive') AS positive,
+             COUNT(*) FILTER (ref_type <> 'retweeted' AND sentiment = 'negative') AS negative
+      FROM scored WHERE ref_post_id IS NOT NULL AND ref_type IN ('retweeted', 'replied_to', 'quoted') GROUP BY 1)
+SELECT c.ref_post_id, p.author_id, p.text, retweets, replies, quotes, positive, negative
+FROM c LEFT JOIN scored p ON p.post_id = c.ref_post_id
+"""

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from postpulse.operators import hashtags as H
 from postpulse.operators.chains import chain_roots
 from postpulse.operators.posts import dedupe, validate
@@ -36,7 +38,7 @@ def test_validation_reasons(spark):
             (3, "  \n", D(2026, 12, 20), D(2026, 12, 20, 0, 2, 1)),
             (4, "x", D(2026, 12, 20), D(2026, 12, 20, 0, 2, 0))]
     df = spark.createDataFrame(rows, "post_id long, text string, created_at timestamp, received_at timestamp")
-    got = sorted((r.post_id, tuple(r.reasons)) for r in validate(df).collect())
+    got = sorted((r.post_id, tuple(r.reasons)) for r in validate(df, F.monotonically_increasing_id()).collect())
     assert got == [(1, ("late", "repeat")), (2, ("null_created_at", "null_text")), (3, ("blank_text", "late"))]
 
 
@@ -64,7 +66,7 @@ def test_quarantine_splits_copies(spark):
             (2, "fine", D(2026, 12, 20), D(2026, 12, 20, 0, 1))]
     df = spark.createDataFrame(rows, "post_id long, text string, created_at timestamp, received_at timestamp")
     out = work_dir(spark, "t-quarantine")
-    quarantine_posts(df, out)
+    quarantine_posts(df, out, F.monotonically_increasing_id())
     clean = passed(spark, out)
     assert sorted(r.post_id for r in clean.collect()) == [1, 2]
     assert clean.columns == df.columns
