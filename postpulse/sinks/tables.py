@@ -122,13 +122,17 @@ def _empty(spark: SparkSession, schema: StructType | None, commits: list, table_
     return spark.createDataFrame([], schema)
 
 
-def read_appended(spark: SparkSession, table_dir: str, schema: StructType | None = None) -> DataFrame:
+def read_appended(spark: SparkSession, table_dir: str, schema: StructType | None = None,
+                  batch_id: int | None = None) -> DataFrame:
     """Rows of all committed batches, with their ``batch_id`` column.
 
     Only the committed folders are listed into the scan; event-date partitions inside them stay
-    prunable. ``schema`` is that of the table before its first batch.
+    prunable. ``schema`` is that of the table before its first batch. With ``batch_id`` only the
+    batches of that number are read.
     """
     log = _commits(spark, table_dir).where("kind = 'append'")
+    if batch_id is not None:
+        log = log.where(F.col("batch_id") == batch_id)
     commits = log.orderBy("sequence").select("path", "schema").collect()
     paths = [c["path"] for c in commits if c["path"]]
     if not paths:

@@ -82,16 +82,21 @@ def unwrap(lines: DataFrame, require_keys: bool = False) -> DataFrame:
                        _string(F.col("v"), "$.data.created_at").alias("created_at"))
 
 
-def envelope_posts(lines: DataFrame) -> DataFrame:
-    """Typed post fields of every envelope whose ``data`` is an object."""
+def envelope_posts(lines: DataFrame, require_keys: bool = False, carry: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """Typed post fields of every envelope whose ``data`` is an object.
+
+    With ``require_keys`` only of those that the relay accepts. ``carry`` names columns of
+    ``lines`` to copy.
+    """
     checked = envelope_checks(lines)
-    keep = checked.where(F.col("reason").isNull() | (F.col("reason") == MISSING_KEY))
+    accepted = F.col("reason").isNull()
+    keep = checked.where(accepted if require_keys else accepted | (F.col("reason") == MISSING_KEY))
     v = F.col("v")
     author = _string(v, "$.data.author_id")
     users = F.try_variant_get(v, "$.includes.users", "array<struct<id:string,username:string>>")
     match = F.get(F.filter(users, lambda u: u["id"] == author), 0)
     return keep.select(
-        "line_id",
+        *carry,
         _id(_string(v, "$.data.id")).alias("post_id"),
         _id(author).alias("author_id"),
         _string(v, "$.data.text").alias("text"),
@@ -126,3 +131,11 @@ def encode_wire(text: Column, created_at: Column) -> Column:
     """One JSON object per line with exactly ``text`` and ``created_at``; nulls kept."""
     return F.to_json(F.struct(text.alias("text"), iso_text(created_at).alias("created_at")),
                      {"ignoreNullFields": "false"})
+
+
+def relayed(lines: DataFrame) -> DataFrame:
+    """Accepted feed lines as wire lines (column ``value``), as the relay passes them on."""
+    v = F.col("v")
+    fields = F.struct(_string(v, "$.data.text").alias("text"), _string(v, "$.data.created_at").alias("created_at"))
+    return (envelope_checks(lines.select("value")).where("reason is null")
+            .select(F.to_json(fields, {"ignoreNullFields": "false"}).alias("value")))

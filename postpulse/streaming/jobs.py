@@ -20,8 +20,9 @@ from postpulse.functions.text import extract_hashtags
 from postpulse.functions.timefmt import MINUTE_TEXT_FORMAT, minute
 from postpulse.operators import sentiment as S
 from postpulse.schemas import SENTIMENT_TABLE
-from postpulse.sinks.tables import (append_batch, merge_counts, next_row_id, read_appended, replace_table,
-                                    with_row_ids)
+from postpulse.sinks import jdbc
+from postpulse.sinks.tables import (append_batch, merge_counts, next_row_id, read_appended, read_current,
+                                    replace_table, with_row_ids)
 from postpulse.sources import feed
 
 TRIGGER_INTERVAL = "10 seconds"
@@ -336,6 +337,83 @@ def start_relay_counts(lines: DataFrame, table_dir: str, checkpoint_dir: str,
                   output_mode="complete")
 
 
+def start_relay(feed_lines: DataFrame, root: str, checkpoint_dir: str,
+                run_to_end: bool = False) -> StreamingQuery:
+    """Store accepted feed lines as wire lines in ``root``/relayed, the others in ``root``/quarantine."""
+
+    def handle(batch: DataFrame, batch_id: int, query: str) -> None:
+        rows = _persisted(batch)
+        try:
+            append_batch(feed.relayed(rows), f"{root}/relayed", batch_id, query=query)
+            refused = feed.envelope_checks(rows).where("reason is not null").select("value", "reason")
+            append_batch(refused, f"{root}/quarantine", batch_id, query=query)
+        finally:
+            rows.unpersist()
+
+    return _start(feed_lines.select("value"), "relay", checkpoint_dir, run_to_end, handle)
+
+
+ARCHIVE_COLUMNS = ("post_id", "line_id", "received_at", "author_id", "username", "text", "created_at",
+                   "lang", "ref_type", "ref_post_id")
+
+
+def start_archive(feed_lines: DataFrame, root: str, checkpoint_dir: str, run_to_end: bool = False) -> StreamingQuery:
+    """Keep each post of the feed once, as first delivered, in ``root``/posts by event date.
+
+    Lines without a usable post go to ``root``/quarantine with the reason. ``feed_lines`` come in
+    the order of their ``line_id``. The archive itself tells which posts are known: each batch
+    reads its column of ids, so large and infrequent batches suit this job.
+    """
+    def handle(batch: DataFrame, batch_id: int, query: str) -> None:
+        rows = _persisted(batch)
+        try:
+            posts = feed.envelope_posts(rows, require_keys=True, carry=("line_id", "received_at"))
+            others = [c for c in ARCHIVE_COLUMNS if c != "post_id"]
+            first = (posts.where("post_id is not null").groupBy("post_id")
+                     .agg(F.min_by(F.struct(*others), "line_id").alias("r")).select("post_id", "r.*"))
+            known = read_appended(batch.sparkSession, f"{root}/posts", first.schema).select("post_id")
+            append_batch(first.join(known, "post_id", "left_anti").withColumn("event_date", F.to_date("created_at")),
+                         f"{root}/posts", batch_id, partition_by=("event_date",), query=query)
+            refused = feed.envelope_checks(rows).where("reason is not null").select("line_id", "value", "reason")
+            nameless = posts.where("post_id is null").select("line_id", F.lit("no_post_id").alias("reason"))
+            nameless = rows.join(nameless, "line_id").select("line_id", "value", "reason")
+            append_batch(refused.union(nameless), f"{root}/quarantine", batch_id, query=query)
+        finally:
+            rows.unpersist()
+
+    return _start(feed_lines.select("line_id", "received_at", "value"), "archive", checkpoint_dir, run_to_end, handle)
+
+
+# ------------------------------------------------------------------ database
+
+def start_database_streams(lines: DataFrame, lexicon: DataFrame, root: str, checkpoint_root: str, url: str,
+                           driver: str | None = None, run_to_end: bool = False,
+                           state_partitions: int | None = None,
+                           after_commit: BatchCallback | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+    """Run the sentiment and hashtag jobs and copy each committed batch to a database.
+
+    The tables under ``root`` (``tweets``, ``hashtags``) stay the record of what was processed.
+    Scored posts go to the database table ``sentiment`` by row id and the hashtag snapshot
+    replaces ``hashtags``, so a batch that runs again after a failure changes neither.
+    """
+    spark = lines.sparkSession
+
+    def copy_posts(batch: DataFrame, batch_id: int) -> None:
+        rows = read_appended(spark, f"{root}/tweets", SENTIMENT_TABLE, batch_id).select(*SENTIMENT_OUTPUT)
+        jdbc.append_missing(rows, url, "sentiment", column_types=jdbc.SENTIMENT_COLUMN_TYPES, driver=driver)
+        if after_commit is not None:
+            after_commit(batch, batch_id)
+
+    def copy_hashtags(batch: DataFrame, batch_id: int) -> None:
+        jdbc.write_table(read_current(spark, f"{root}/hashtags"), url, "hashtags", mode="overwrite", driver=driver)
+        if after_commit is not None:
+            after_commit(batch, batch_id)
+
+    return (start_sentiment(lines, lexicon, f"{root}/tweets", f"{checkpoint_root}/sentiment", run_to_end, copy_posts),
+            start_hashtags(lines, f"{root}/hashtags", f"{checkpoint_root}/hashtags", run_to_end, copy_hashtags,
+                           state_partitions=state_partitions))
+
+
 # -------------------------------------------------------------- live reports
 
 def start_live_reports(lines: DataFrame, lexicon: DataFrame, root: str, run_to_end: bool = False,
@@ -348,7 +426,6 @@ def start_live_reports(lines: DataFrame, lexicon: DataFrame, root: str, run_to_e
     computed from committed table snapshots only, so none reads a half-written batch.
     """
     from postpulse.plans.jobs import refresh_hashtag_reports, refresh_sentiment_reports
-    from postpulse.sinks.tables import read_current
 
     spark = lines.sparkSession
     reports = f"{root}/reports"
