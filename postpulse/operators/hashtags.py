@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -170,14 +172,18 @@ def cooccurrence(distinct_posts: DataFrame) -> DataFrame:
 def heavy_hitters(posts: DataFrame, share: float = 0.01) -> DataFrame:
     """Hashtags making up at least ``share`` of all occurrences, with their counts.
 
-    Counts are exact: a grouped count with map-side combining keeps per-task memory
-    bounded by the number of distinct hashtags in a partition, and the total is a
-    scalar subquery over the already aggregated counts.
+    A first pass finds candidates with a frequent-items sketch of bounded size. It lists twice as
+    many hashtags as can reach the share, and misjudges none by more than a thirtieth of it. A
+    second pass counts the candidates alone, so counts are exact and no task holds all hashtags.
     """
-    counts = (explode_hashtags(posts, keep=()).groupBy("hashtag")
-              .agg(F.count(F.lit(1)).alias("est_count")))
-    total = counts.select(F.sum("est_count")).scalar()
-    return counts.where(F.col("est_count") >= F.lit(share) * total)
+    occurrences = explode_hashtags(posts, keep=())
+    listed = math.ceil(2 / share)
+    sketch = F.expr(f"approx_top_k(hashtag, {listed}, {64 * listed})")
+    likely = (occurrences.agg(sketch.alias("top"), F.count("*").alias("total"))
+              .select(F.explode("top.item").alias("hashtag"), "total"))
+    return (occurrences.join(F.broadcast(likely), "hashtag").groupBy("hashtag", "total")
+            .agg(F.count("*").alias("est_count"))
+            .where(F.col("est_count") >= share * F.col("total")).select("hashtag", "est_count"))
 
 
 def distinct_authors(posts: DataFrame) -> DataFrame:
