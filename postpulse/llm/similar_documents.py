@@ -17,8 +17,11 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 24, 4
 STEP = 16  # MinHash values compared at a time
 BLOCK = 256  # texts of one group that a task holds against another such block
+BAND_BLOCK = 4096  # the same for the signatures of one band
+TILE = 512  # signatures compared at a time
 SKETCH_SCHEMA = "doc_id long, content long, content_size long, bands array<long>, signature binary"
 PAIR_SCHEMA = "doc_id long, root long, links long"
+MERGE_SCHEMA = "node long, root long"
 
 _FACTORS = np.random.default_rng(96).integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -105,12 +108,55 @@ def _verifier(threshold: float):
     return verify
 
 
+def _merger(needed: list[tuple[int, int]]):
+    """Links between the groups that the texts of one band lie in, found from all their signatures."""
+    def merge(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks().sort_by("root")
+        groups, group = np.unique(table.column("root").to_numpy(), return_inverse=True)
+        signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(len(group), -1)
+        values = np.ascontiguousarray(signatures.T)
+        block, joined = table.column("block").to_numpy(), np.arange(len(groups))
+        left, right = (np.flatnonzero(block == b) for b in (block.min(), block.max()))
+        for i in range(0, len(left), TILE):
+            for j in range(i if left[0] == right[0] else 0, len(right), TILE):
+                a, b = left[i:i + TILE], right[j:j + TILE]
+                alive = joined[group[a]][:, None] != joined[group[b]]
+                matches = np.zeros(alive.shape, np.uint8)
+                for n, least in needed:
+                    if not alive.any():
+                        break
+                    for k in range(n - STEP, n):
+                        matches += values[k, a][:, None] == values[k, b]
+                    alive &= matches >= least
+                x, y = np.nonzero(alive)
+                x, y, roots = joined[group[a[x]]], joined[group[b[y]]], np.arange(len(groups))
+                while (roots[x] != roots[y]).any():
+                    least_root = np.minimum(roots[x], roots[y])
+                    np.minimum.at(roots, x, least_root)
+                    np.minimum.at(roots, y, least_root)
+                joined = roots[joined]
+        moved = joined != np.arange(len(groups))
+        return pa.table({"node": groups[moved], "root": groups[joined[moved]]})
+
+    return merge
+
+
+def _facing_blocks(members: DataFrame, group: str, size: int) -> DataFrame:
+    """Deal each group's texts into blocks of about ``size``, and bring any two blocks together as ``i`` and ``j``."""
+    counts = members.groupBy(group).agg(F.ceil(F.count("*") / size).alias("blocks"))
+    return (members.join(counts, group).withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks)"))
+            .withColumn("facing", F.explode(F.expr("sequence(0L, blocks - 1)")))
+            .withColumns({"i": F.least("block", "facing"), "j": F.greatest("block", "facing")}).drop("blocks", "facing"))
+
+
 def join_similar(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-4) -> DataFrame:
     """Find all documents whose shingle sets have a Jaccard index of at least ``threshold``.
 
     Texts with the same words in the same order are copies, and the smallest id stands for them.
     Texts that agree on a band of four MinHash values are held against the first and the last
-    text of that band, so a band costs as many pairs as it has texts. MinHash values are compared
+    text of that band, which gathers most near copies into groups. Where a band's texts still lie
+    in several groups, as when many long texts quote one passage, all of them are held against
+    each other, and groups with a likely pair are merged. MinHash values are compared
     16 at a time, and a pair is dropped once the probability that it reaches the threshold falls
     below ``tolerance``. Inside the groups that remain, all different texts are compared exactly,
     in blocks of a bounded number of texts.
@@ -120,7 +166,8 @@ def join_similar(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-
     ``n_links``, the number of different texts linked to its own. Null, empty and blank texts are
     copies of each other. Rows without an id are left out; rows that share an id count as one
     document with the links of all its texts; other columns are ignored. At the default
-    threshold a linked pair shares no band with a probability of three in a million.
+    threshold a pair right on it shares no band with a probability of three in a million, and is
+    dropped by its MinHash values with one of seven in ten thousand, if nothing else joins its groups.
     """
     docs = docs.where("doc_id is not null").selectExpr("cast(doc_id as long) doc_id", "text")
     sketches = stored(docs.mapInArrow(_sketch, SKETCH_SCHEMA), "sketches")
@@ -131,7 +178,8 @@ def join_similar(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-
               .select("doc_id", "bands", "signature"))
     firsts = stored(firsts, "texts")
     banded = firsts.select("doc_id", F.explode("bands").alias("band"))
-    ends = banded.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    ends = banded.groupBy("band").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")).where("low < high")
     pairs = (banded.join(ends, "band").select("doc_id", F.explode(F.array("low", "high")).alias("other"))
              .where("doc_id != other").select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
              .distinct())
@@ -151,11 +199,15 @@ def join_similar(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-
     signed = firsts.select("doc_id", "signature")
     likely = (pairs.join(signed.toDF("a", "left"), "a").join(signed.toDF("b", "right"), "b")
               .where(may_reach("left", "right")).select("a", "b"))
-    groups = stored(components(likely), "groups")
-    sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    placed = (groups.join(sizes, "root").withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
-              .selectExpr("node doc_id", "root", "block", "explode(sequence(0L, blocks - 1)) facing")
-              .select("doc_id", "root", "block", F.least("block", "facing").alias("i"), F.greatest("block", "facing").alias("j")))
+    groups = stored(components(likely).toDF("doc_id", "root"), "groups")
+    # The first and the last text of a band of three have met all others.
+    grouped = stored(banded.join(ends.where("n > 3").select("band"), "band").join(groups, "doc_id", "left")
+                     .select("doc_id", "band", F.coalesce("root", "doc_id").alias("root")), "banded")
+    split = grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    merged = (_facing_blocks(grouped.join(split.select("band"), "band"), "band", BAND_BLOCK).join(signed, "doc_id")
+              .groupBy("band", "i", "j").applyInArrow(_merger(needed), MERGE_SCHEMA))
+    groups = stored(components(groups.where("doc_id != root").union(merged)).toDF("doc_id", "root"), "groups")
+    placed = _facing_blocks(groups, "root", BLOCK)
     verified = stored(placed.join(docs.dropDuplicates(["doc_id"]), "doc_id").groupBy("root", "i", "j")
                       .applyInArrow(_verifier(threshold), PAIR_SCHEMA), "verified")
     classes = components(verified.where("doc_id != root").select("doc_id", "root"))

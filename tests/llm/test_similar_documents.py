@@ -68,3 +68,22 @@ def test_needed_matches_grow():
     needed = least_matches(0.8, 1e-4)
     assert [n for n, _ in needed] == [16, 32, 48, 64, 80, 96]
     assert all(0.2 * n < m < 0.8 * n for n, m in needed)
+
+
+def test_links_between_texts_that_many_longer_ones_quote(spark):
+    rng = random.Random(11)
+
+    def words(n):
+        return [str(rng.randrange(10**9)) for _ in range(n)]
+
+    docs, at = {}, 0
+    for _ in range(12):
+        passage = words(200)
+        for place in range(301):
+            if place == 150:  # two short texts between the longer ones
+                docs[at], docs[at + 1] = (" ".join(passage + words(19)) for _ in range(2))
+                at += 2
+            docs[at], at = " ".join(passage + words(200)), at + 1
+    df = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    linked = {r.doc_id: r.class_id for r in join_similar(df).where("n_links > 0").collect()}
+    assert linked == {k * 303 + 150 + i: k * 303 + 150 for k in range(12) for i in range(2)}
