@@ -128,13 +128,14 @@ def robust_shapes(rows: DataFrame, share: float, rounds: int, floor: float, prio
     return shapes
 
 
-def judge_quality(docs: DataFrame, share: float = 0.75, rounds: int = 3, floor: float = 0.1,
+def judge_quality(docs: DataFrame, share: float = 0.5, rounds: int = 3, floor: float = 0.1,
                   prior: int = 200, cutoff: float = 40.0) -> DataFrame:
     """Reject documents that break a base rule or lie far from their language and source.
 
     A document fails the base rules with fewer than 50 words, or if over half of its words lie
     in repeated three-word windows. The others are compared with the robust centre and spread
-    of their group, estimated from documents that passed; squared distances are scaled down where
+    of their group, estimated from the nearest ``share`` of the documents that passed. At a half,
+    junk can't enter the estimate while it is the smaller part. Squared distances are scaled down where
     their median exceeds that of a normal distribution, and those over ``cutoff`` are rejected.
 
     Returns ``doc_id``, the five statistics, ``base_failed``, ``kept`` and ``distance`` (null

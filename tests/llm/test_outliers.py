@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from postpulse.llm.outliers import judge_quality, judged_documents, text_measures
 
 
@@ -43,3 +45,20 @@ def test_odd_rows(spark):
     assert [(r.n_words, r.base_failed, r.kept) for r in sorted(rows, key=lambda r: r.n_words)] == [
         (0, True, False), (0, True, False), (80, False, True)]
     assert judge_quality(docs.limit(0)).count() == 0
+
+
+def test_rejects_junk_that_makes_up_much_of_a_group(spark):
+    rng = random.Random(3)
+    vocabulary = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 9))) for _ in range(5000)]
+
+    def text(junk):  # made up for the test: every second word of junk is a run of symbols
+        words = rng.choices(vocabulary, k=int(rng.lognormvariate(5.5, 0.4)) + 50)
+        return " ".join("|#$%|" if junk and i % 2 else w for i, w in enumerate(words))
+
+    rows = [(k * 1000 + i, text(i < share * 1000), "en", f"{share}", i < share * 1000)
+            for k, share in enumerate([0.0, 0.2, 0.3, 0.4]) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, junk boolean")
+    judged = judge_quality(docs).join(docs.select("doc_id", "source", "junk"), "doc_id").where("not base_failed")
+    kept = {(r.source, r.junk): r.share for r in judged.groupBy("source", "junk").agg(
+        F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert len(kept) == 7 and all(share == (not junk) for (_, junk), share in kept.items()), kept
