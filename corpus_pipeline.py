@@ -47,8 +47,12 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Repeat documents of small sources until the sources' shares are more even."""
-    return mix(docs, target_entropy=0.9, max_repetition=2.0).select(*docs.columns)
+    """Repeat documents of small sources until the sources' shares are more even.
+
+    Rows come pass by pass, each pass in its own permutation, so copies of a document lie far apart.
+    """
+    mixed = mix(docs, target_entropy=0.9, max_repetition=2.0)
+    return mixed.orderBy("mix_pass", "mix_order").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -38,3 +38,12 @@ def test_odd_documents(spark, data_root):
         table.write.mode("overwrite").parquet(f"{folder}/documents.parquet")
         rows = corpus_pipeline.run(spark, folder).collect()
         assert bool(rows) == (table is docs)
+
+
+def test_copies_lie_in_different_passes(spark):
+    docs = spark.range(1100).selectExpr(
+        "id doc_id", "concat('text ', id) text", "'en' lang", "if(id < 1000, 'large', 'small') source", "8L n_chars")
+    ids = [r.doc_id for r in corpus_pipeline.mix_sources(spark, docs, "").collect()]
+    first, second = ids[:1100], ids[1100:]
+    assert sorted(first) == list(range(1100)) and first != sorted(first)
+    assert len(second) > 50 and len(set(second)) == len(second) and set(second) <= set(range(1000, 1100))
