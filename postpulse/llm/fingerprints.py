@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -13,6 +16,8 @@ from postpulse.llm.repeats import WindowHashes, word_symbols
 BINS = 512
 BITS = 4
 SHINGLE_WORDS = 5
+SLICE_BYTES = 1 << 20
+COMPARED = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
 
 # For each bin, the order in which it looks for another bin to borrow from.
 _PROBES = np.argsort(np.random.default_rng(512).random((BINS, BINS)), axis=1).astype(np.int16)
@@ -74,6 +79,15 @@ def fingerprint_texts(texts: pa.Array) -> pa.Array:
     return pa.array(prints, pa.string()).take(coded.indices)
 
 
+def _likeness(a: str, b: str) -> float:
+    if not a or not b:
+        return float(a == b)
+    differ = np.frombuffer(bytes.fromhex(a), np.uint8) ^ np.frombuffer(bytes.fromhex(b), np.uint8)
+    same = 1 - (np.count_nonzero(differ & 15) + np.count_nonzero(differ >> 4)) / BINS
+    chance = 2.0 ** -BITS
+    return max(0.0, (same - chance) / (1 - chance))
+
+
 @F.arrow_udf(DoubleType())
 def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
     """Estimated share of common shingles, 0 to 1, from two columns of fingerprints.
@@ -81,16 +95,7 @@ def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
     Unlike minimums still agree in their stored bits once in 16 times; the estimate takes that
     out. Two texts without words are alike (1), one without words is like no other (0).
     """
-    result = []
-    for a, b in zip(left.to_pylist(), right.to_pylist()):
-        if not a or not b:
-            result.append(float(a == b))
-            continue
-        differ = np.frombuffer(bytes.fromhex(a), np.uint8) ^ np.frombuffer(bytes.fromhex(b), np.uint8)
-        same = 1 - (np.count_nonzero(differ & 15) + np.count_nonzero(differ >> 4)) / BINS
-        chance = 2.0 ** -BITS
-        result.append(max(0.0, (same - chance) / (1 - chance)))
-    return pa.array(result, pa.float64())
+    return pa.array(map(_likeness, left.to_pylist(), right.to_pylist()), pa.float64())
 
 
 def fingerprint(*texts: Column | str) -> Column:
@@ -110,18 +115,38 @@ def fingerprint(*texts: Column | str) -> Column:
     return prints(*texts)
 
 
+def _in_slices(batches: Iterator[pa.RecordBatch], texts: slice) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows whose texts take about a megabyte, or a single longer row."""
+    for batch in batches:
+        ends = sum(np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+                   for column in batch.columns[texts])
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def compare_versions(docs: DataFrame) -> DataFrame:
     """Fingerprint texts and their edited versions, and say how alike they are.
 
     ``docs`` holds ``doc_id``, ``text``, ``edited_text`` and ``next_text``, another document to
-    compare with. Nulls count as empty texts; every input row gives one row.
+    compare with. Nulls count as empty texts; every input row gives one row. Where one row's
+    ``next_text`` is the text of a row nearby, it is fingerprinted once. Tasks work through
+    their texts about a megabyte at a time.
     """
-    printed = docs.select(
-        "doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
-        F.sha2(F.coalesce("edited_text", F.lit("")).cast("binary"), 256).alias("edited_sha256"),
-        fingerprint("text", "edited_text", "next_text").alias("prints"))
-    return printed.select(
-        "doc_id", "n_chars", "edited_sha256", F.col("prints")[0].alias("fingerprint"),
-        F.col("prints")[1].alias("edited_fingerprint"),
-        likeness(F.col("prints")[0], F.col("prints")[1]).alias("near_edited"),
-        likeness(F.col("prints")[0], F.col("prints")[2]).alias("near_next"))
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _in_slices(batches, slice(3, 6)):
+            prints = fingerprint_texts(pa.concat_arrays(rows.columns[3:6])).to_pylist()
+            own, edited, following = (prints[i * rows.num_rows: (i + 1) * rows.num_rows] for i in range(3))
+            yield pa.RecordBatch.from_arrays(
+                [*rows.columns[:3], pa.array(own, pa.string()), pa.array(edited, pa.string()),
+                 pa.array(map(_likeness, own, edited), pa.float64()),
+                 pa.array(map(_likeness, own, following), pa.float64())], COMPARED)
+
+    edited = F.coalesce("edited_text", F.lit(""))
+    return docs.select(
+        F.col("doc_id").cast("long"), F.length(F.coalesce("text", F.lit(""))).cast("long"),
+        F.sha2(edited.cast("binary"), 256), "text", "edited_text", "next_text").mapInArrow(
+        compare, "{} long, {} long, {} string, {} string, {} string, {} double, {} double".format(*COMPARED))
