@@ -20,14 +20,16 @@ WIRE_KEYS = ("text", "created_at")
 
 
 def parsed(value: Column) -> Column:
-    """The line as a VARIANT when it is one JSON object, else null.
+    """The line as a VARIANT when it is one JSON object and nothing else, else null.
 
-    The line is parsed as the only element of an array, since the parser ignores what
-    follows a complete value.
+    The parser ignores what follows a complete value. So the line is parsed as the first element
+    of an array whose second is the line's own checksum: anything else behind the object would
+    take the checksum's place or close the array before it.
     """
     is_object = F.ltrim(value, F.lit(" \t\r\n")).startswith("{")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    alone = _member(wrapped, "$[1]").isNull()
+    mark = F.xxhash64(value)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), mark.cast("string"), F.lit("]")))
+    alone = F.try_variant_get(wrapped, "$[1]", "bigint") == mark
     return F.when(is_object & alone, _member(wrapped, "$[0]"))
 
 

@@ -65,10 +65,24 @@ def test_only_one_whole_object_counts(spark):
     # Made-up lines with text after the object, repeated keys and stray white space.
     good = '{"text": "a", "created_at": "2026-12-20T18:04:05Z"}'
     lines = [good, good + " junk", good + good, good + "," + good, good + ",", '{"text": "a", "text": "b"}',
-             '{"text": "a", "created_at": "2026-12-20T18:04:05Z\\n"}', "  " + good + " "]
+             '{"text": "a", "created_at": "2026-12-20T18:04:05Z\\n"}', "  " + good + " ",
+             good + "]", good + "] junk", good + "],[" + good, good + "}", good + ",1]", good + ",1"]
     rows = feed.parse_wire(spark.createDataFrame(list(enumerate(lines)), "line_id int, value string")).orderBy("line_id").collect()
-    assert [r.text for r in rows] == ["a", None, None, None, None, "b", "a", "a"]
-    assert [r.created_at is not None for r in rows] == [True] + [False] * 6 + [True]
+    assert [r.text for r in rows] == ["a", None, None, None, None, "b", "a", "a"] + [None] * 6
+    assert [r.created_at is not None for r in rows] == [True] + [False] * 6 + [True] + [False] * 6
+
+
+def test_a_stream_rejects_what_follows_an_object(spark, tmp_path):
+    from postpulse.sinks.tables import read_current
+    from postpulse.sources.streams import text_lines
+    from postpulse.streaming.jobs import start_relay_counts
+
+    good = '{"data": {"text": "a", "created_at": "2026-12-20T18:04:05Z"}}'
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "lines.txt").write_text("\n".join([good, good + "]", good + "] junk", good + "],[" + good]))
+    query = start_relay_counts(text_lines(spark, f"{tmp_path}/in"), f"{tmp_path}/counts", f"{tmp_path}/ckpt", run_to_end=True)
+    query.awaitTermination()
+    assert tuple(read_current(spark, f"{tmp_path}/counts").first()) == (1, 3)
 
 
 def test_ids_are_plain_digits(spark):
