@@ -95,20 +95,20 @@ _BREAKDOWN = ("CAST(COUNT(*) AS BIGINT) AS n_posts, "
               "CAST(COUNT(*) FILTER (WHERE sentiment = 'negative') AS BIGINT) AS negative, "
               "AVG(compound) AS avg_compound")
 
-_SCORED_FIRST_ROWS = (
+SCORED_FIRST_ROWS_SQL = (
     "WITH " + _FIRST_RECEIVED + ",\ncleaned_rows AS (SELECT post_id AS k, "
     + cleaning_duckdb("text") + " AS cleaned FROM first_rows)," + _SCORES_CTE
     + f",\nscored AS (SELECT f.*, s.compound, {_LABEL} AS sentiment FROM first_rows f "
     "JOIN scores s ON s.k = f.post_id)\n")
 
-SENTIMENT_PER_LANGUAGE_SQL = _SCORED_FIRST_ROWS + f"SELECT lang, {_BREAKDOWN} FROM scored GROUP BY lang"
+SENTIMENT_PER_LANGUAGE_SQL = SCORED_FIRST_ROWS_SQL + f"SELECT lang, {_BREAKDOWN} FROM scored GROUP BY lang"
 
 SENTIMENT_PER_HASHTAG_SQL = (
-    _SCORED_FIRST_ROWS + f"SELECT hashtag, {_BREAKDOWN} FROM (SELECT UNNEST(list_distinct("
+    SCORED_FIRST_ROWS_SQL + f"SELECT hashtag, {_BREAKDOWN} FROM (SELECT UNNEST(list_distinct("
     "regexp_extract_all(text, '#[A-Za-z0-9_]+'))) AS hashtag, sentiment, compound FROM scored) GROUP BY hashtag")
 
 SENTIMENT_PER_AUTHOR_SQL = (
-    _SCORED_FIRST_ROWS + f"SELECT s.author_id, a.username, n_posts, positive, neutral, negative, avg_compound "
+    SCORED_FIRST_ROWS_SQL + f"SELECT s.author_id, a.username, n_posts, positive, neutral, negative, avg_compound "
     f"FROM (SELECT author_id, {_BREAKDOWN} FROM scored GROUP BY author_id) s "
     "LEFT JOIN authors a ON a.author_id = s.author_id")
 
@@ -253,13 +253,13 @@ m AS (SELECT DISTINCT t.post_id, r.tag FROM word_toks t JOIN rules r ON r.keywor
         AND (t.ref_type IS NULL OR NOT list_contains(r.exclude, t.ref_type)))
 """.format(rules=CURRENT_RULES_SQL)
 
-SENTIMENT_PER_RULE_TAG_SQL = _SCORED_FIRST_ROWS + _RULE_TOKENS + """,
+SENTIMENT_PER_RULE_TAG_SQL = SCORED_FIRST_ROWS_SQL + _RULE_TOKENS + """,
 per AS (SELECT m.tag, s.sentiment, CAST(COUNT(*) AS BIGINT) AS n FROM m JOIN scored s USING (post_id) GROUP BY 1, 2)
 SELECT tag, sentiment, n, CAST(((20000 * n + SUM(n) OVER (PARTITION BY tag)) // (2 * SUM(n) OVER (PARTITION BY tag)))
        / 100.0 AS REAL) AS percentage FROM per
 """
 
-SENTIMENT_PER_COUNTRY_SQL = _SCORED_FIRST_ROWS + f"SELECT place_country, {_BREAKDOWN} FROM scored GROUP BY 1"
+SENTIMENT_PER_COUNTRY_SQL = SCORED_FIRST_ROWS_SQL + f"SELECT place_country, {_BREAKDOWN} FROM scored GROUP BY 1"
 
 TOP_HASHTAGS_PER_RULE_TAG_SQL = "WITH " + _FIRST_RECEIVED + _RULE_TOKENS + """,
 pairs AS (SELECT DISTINCT m.post_id, m.tag, UNNEST(list_distinct(regexp_extract_all(f.text, '#[A-Za-z0-9_]+'))) AS hashtag
@@ -279,7 +279,7 @@ def sentiment_per_post_kind(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.groupBy("ref_type").agg(*S.label_counts_columns())
 
 
-SENTIMENT_PER_POST_KIND_SQL = _SCORED_FIRST_ROWS + f"SELECT ref_type, {_BREAKDOWN} FROM scored GROUP BY 1"
+SENTIMENT_PER_POST_KIND_SQL = SCORED_FIRST_ROWS_SQL + f"SELECT ref_type, {_BREAKDOWN} FROM scored GROUP BY 1"
 
 
 def responses_to_posts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -304,7 +304,7 @@ def responses_to_posts(spark: SparkSession, base_dir: str) -> DataFrame:
         "ref_post_id", "author_id", "text", "retweets", "replies", "quotes", "positive", "negative")
 
 
-POST_RESPONSES_SQL = _SCORED_FIRST_ROWS + """,
+POST_RESPONSES_SQL = SCORED_FIRST_ROWS_SQL + """,
 c AS (SELECT ref_post_id, COUNT(*) FILTER (ref_type = 'retweeted') AS retweets,
              COUNT(*) FILTER (ref_type = 'replied_to') AS replies, COUNT(*) FILTER (ref_type = 'quoted') AS quotes,
              COUNT(*) FILTER (ref_type <> 'retweeted' AND sentiment = 'positive') AS positive,
