@@ -134,6 +134,21 @@ def top_timeline(table: DataFrame, k: int = 5) -> DataFrame:
             .orderBy("hashtag", "window"))
 
 
+def trending(table: DataFrame, minutes: int = 10, k: int = 10) -> DataFrame:
+    """For each minute, the k hashtags used most in it and the ``minutes`` - 1 before it.
+
+    The overlapping stretches are summed from the table's minute counts, so each use is counted
+    once and then added to ``minutes`` sums. Ties go to the smaller hashtag in binary order.
+    """
+    start = parse_minute_text(F.col("window"))
+    lists = F.explode(F.sequence(start, start + F.expr(f"INTERVAL {minutes - 1} MINUTES"), F.expr("INTERVAL 1 MINUTE")))
+    counts = table.select("hashtag", "count", lists.alias("minute")).groupBy("minute", "hashtag").agg(
+        F.sum("count").alias("count"))
+    rank = F.row_number().over(Window.partitionBy("minute").orderBy(F.desc("count"), F.asc("hashtag")))
+    return (counts.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
+            .select("minute", "rank", "hashtag", "count"))
+
+
 def snapshot(table: DataFrame) -> DataFrame:
     """The whole stored table ordered by hashtag then minute text."""
     return table.select("hashtag", "window", "count").orderBy("hashtag", "window")

@@ -1,6 +1,6 @@
 """Streaming jobs: sentiment append, hashtag snapshots, de-duplication, roll-ups.
 
-Every job has its own checkpoint folder. Sinks are written from ``foreachBatch``
+Every job has its own checkpoint folder. Plain appends go through Spark's file sink. Other sinks are written from ``foreachBatch``
 keyed by query and micro-batch, so a batch replayed after a failure adds nothing to
 its own output. The query's id comes from its checkpoint. Jobs fire every ten seconds of processing time by
 default; ``run_to_end=True`` processes what is available and stops, for tests and
@@ -9,12 +9,16 @@ backfills.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from threading import Event
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from postpulse.functions.text import extract_hashtags
 from postpulse.functions.timefmt import MINUTE_TEXT_FORMAT, minute
@@ -61,9 +65,13 @@ def _start(stream: DataFrame, name: str, checkpoint_dir: str, run_to_end: bool,
               .option("checkpointLocation", checkpoint_dir)
               .trigger(**_trigger(run_to_end))
               .foreachBatch(run))
+    return _with_state_partitions(stream.sparkSession, state_partitions, begin)
+
+
+def _with_state_partitions(spark: SparkSession, state_partitions: int | None,
+                           begin: Callable[[], StreamingQuery]) -> StreamingQuery:
     if not state_partitions:
         return begin()
-    spark = stream.sparkSession
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
     spark.conf.set(key, str(state_partitions))
@@ -73,6 +81,25 @@ def _start(stream: DataFrame, name: str, checkpoint_dir: str, run_to_end: bool,
         spark.conf.set(key, before)
 
 
+def append_files(stream: DataFrame, name: str, table_dir: str, checkpoint_dir: str, run_to_end: bool = False,
+                 state_partitions: int | None = None, partition_by: tuple[str, ...] = ()) -> StreamingQuery:
+    """Append a stream's rows to a folder of Parquet files, each micro-batch exactly once.
+
+    The folder keeps Spark's own log of committed files, which ``read_files`` follows.
+    """
+    writer = (stream.writeStream.queryName(name).format("parquet").option("path", table_dir)
+              .option("checkpointLocation", checkpoint_dir).trigger(**_trigger(run_to_end)))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    return _with_state_partitions(stream.sparkSession, state_partitions, writer.start)
+
+
+def read_files(spark: SparkSession, table_dir: str, schema: StructType | str) -> DataFrame:
+    """The committed rows of a folder that ``append_files`` fills."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.read.schema(schema).parquet(table_dir).select(*schema.names)
+
+
 def wire_posts(lines: DataFrame) -> DataFrame:
     """Typed (text, created_at) rows of a stream of wire lines; no line is dropped."""
     return feed.parse_wire(lines, keep=())
@@ -140,20 +167,11 @@ POST_SENTIMENT_OUTPUT = ("post_id", "text", "cleaned_text", "created_at", "senti
 
 def start_post_sentiment(posts: DataFrame, lexicon: DataFrame, table_dir: str, checkpoint_dir: str,
                          run_to_end: bool = False) -> StreamingQuery:
-    """Score each arriving post row and append it, keyed by micro-batch id."""
-    lex = Lexicon(lexicon)
-
-    def handle(batch: DataFrame, batch_id: int, query: str) -> None:
-        rows = _persisted(batch)
-        try:
-            scored = score_batch(rows, 0, lex, keep=("post_id", "text", "created_at"))
-            out = scored.select(*POST_SENTIMENT_OUTPUT).withColumn("event_date", F.to_date("created_at"))
-            append_batch(out, table_dir, batch_id, partition_by=("event_date",), query=query)
-        finally:
-            rows.unpersist()
-
-    return _start(posts.select("post_id", "text", "created_at"), "post-sentiment",
-                  checkpoint_dir, run_to_end, handle)
+    """Score each arriving post row and append it, by event date."""
+    scored = S.score_rows(posts.select("post_id", "text", "created_at"), "post_id", lexicon,
+                          inline=S.InlineLexicon.load(lexicon)).select(*POST_SENTIMENT_OUTPUT)
+    return append_files(scored.withColumn("event_date", F.to_date("created_at")), "post-sentiment", table_dir,
+                        checkpoint_dir, run_to_end, partition_by=("event_date",))
 
 
 def start_sentiment_rollup(posts: DataFrame, lexicon: DataFrame, table_dir: str, checkpoint_dir: str,
@@ -270,38 +288,40 @@ def read_upserted(spark, table_dir: str, keys: tuple[str, ...] = ("hashtag", "wi
 
 # ------------------------------------------------------------ de-duplication
 
-def first_arrivals(posts: DataFrame) -> DataFrame:
-    """Per post id, its earliest row and the first and last micro-batch that held it.
+def earliest_of_batch(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """Of the rows of a micro-batch that share ``key``, the one with the smallest ``order``.
 
-    A streaming aggregation in update mode keeps, in checkpointed state, the row
-    with the smallest ``received_at`` seen so far and the timestamps of the first
-    and last micro-batch that touched the id (``current_timestamp`` is fixed per
-    micro-batch and recorded for replays). It runs in the JVM with map-side
-    combining; see ``new_first_arrivals`` for the rows to emit.
+    Needs no state. A task holds its share of one micro-batch, which the source's limit on
+    files per trigger bounds.
     """
-    cols = [c for c in posts.columns if c != "post_id"]
-    stamped = posts.withColumn("_batch_time", F.current_timestamp())
-    return stamped.groupBy("post_id").agg(
-        F.min_by(F.struct(*cols), F.col("received_at")).alias("r"),
-        F.min("_batch_time").alias("first_batch"), F.max("_batch_time").alias("last_batch"))
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        if batches:
+            table = pa.Table.from_batches(batches)
+            table = table.take(pc.sort_indices(table.select([key, order]), [(key, "ascending"), (order, "ascending")]))
+            keys = table.column(key).to_numpy()
+            yield from table.filter(pa.array(np.append(True, keys[1:] != keys[:-1])[:len(keys)])).to_batches()
 
+    return rows.repartition(key).mapInArrow(reduce, rows.schema)
 
-def new_first_arrivals(updates: DataFrame) -> DataFrame:
-    """Rows of ids first seen in this micro-batch: first and last batch coincide."""
-    cols = [f.name for f in updates.schema["r"].dataType.fields]
-    fresh = updates.where(F.col("first_batch") == F.col("last_batch"))
-    return fresh.select("post_id", *[F.col(f"r.{c}").alias(c) for c in cols])
 
+def first_arrivals(posts: DataFrame, forget_after: str | None = None) -> DataFrame:
+    """A stream of posts in which each ``post_id`` passes once, the first time it arrives.
 
-def start_dedupe(posts: DataFrame, table_dir: str, checkpoint_dir: str,
-                 run_to_end: bool = False, state_partitions: int | None = None) -> StreamingQuery:
-    """Pass each post id through once, the first time it arrives, exactly once."""
+    State holds ids only. With ``forget_after`` an id is forgotten once ``received_at`` has moved on
+    by that much; without it, never.
+    """
+    first = earliest_of_batch(posts, "post_id", "received_at")
+    if forget_after is None:
+        return first.dropDuplicates(["post_id"])
+    return first.withWatermark("received_at", forget_after).dropDuplicatesWithinWatermark(["post_id"])
 
-    def handle(batch: DataFrame, batch_id: int, query: str) -> None:
-        append_batch(new_first_arrivals(batch), table_dir, batch_id, query=query)
 
-    return _start(first_arrivals(posts), "dedupe-posts", checkpoint_dir, run_to_end, handle,
-                  output_mode="update", state_partitions=state_partitions)
+def start_dedupe(posts: DataFrame, table_dir: str, checkpoint_dir: str, run_to_end: bool = False,
+                 state_partitions: int | None = None, forget_after: str | None = None) -> StreamingQuery:
+    """Store each post once, as first received. ``posts`` come in the order of ``received_at``."""
+    return append_files(first_arrivals(posts, forget_after), "dedupe-posts", table_dir, checkpoint_dir, run_to_end,
+                        state_partitions)
 
 
 # -------------------------------------------------------------------- ingest
@@ -309,11 +329,7 @@ def start_dedupe(posts: DataFrame, table_dir: str, checkpoint_dir: str,
 def start_line_copy(lines: DataFrame, table_dir: str, checkpoint_dir: str,
                     run_to_end: bool = False) -> StreamingQuery:
     """Store every streamed line exactly once, unchanged."""
-
-    def handle(batch: DataFrame, batch_id: int, query: str) -> None:
-        append_batch(batch.select("value"), table_dir, batch_id, query=query)
-
-    return _start(lines, "lines", checkpoint_dir, run_to_end, handle)
+    return append_files(lines.select("value"), "lines", table_dir, checkpoint_dir, run_to_end)
 
 
 def relay_counts(lines: DataFrame) -> DataFrame:

@@ -90,7 +90,8 @@ def test_sentiment_stream_stores_every_line_once(spark):
     assert table.where(F.col("text").isNull()).select("sentiment").distinct().collect()[0][0] == "neutral"
 
 
-def test_stream_dedupe_keeps_first_arrival(spark):
+@pytest.mark.parametrize("forget_after", [None, "3 days"])
+def test_stream_dedupe_keeps_first_arrival(spark, forget_after):
     run = work_dir(spark, "t-dedupe")
     schema = "post_id long, text string, received_at timestamp"
     batches = [[(1, "x", D(2026, 12, 20, 0, 5)), (1, "x", D(2026, 12, 20, 0, 1)), (2, "y", D(2026, 12, 20, 0, 2))],
@@ -98,8 +99,12 @@ def test_stream_dedupe_keeps_first_arrival(spark):
     for i, batch in enumerate(batches):
         spark.createDataFrame(batch, schema).coalesce(1).write.parquet(f"{run}/in/c{i:03d}")
     posts = parquet_rows(spark, f"{run}/in/*", spark.createDataFrame([], schema).schema, 1)
-    _run(J.start_dedupe(posts, f"{run}/t", f"{run}/ck", run_to_end=True))
-    got = sorted((r.post_id, r.received_at) for r in read_appended(spark, f"{run}/t").collect())
+    query = J.start_dedupe(posts, f"{run}/t", f"{run}/ck", run_to_end=True, forget_after=forget_after)
+    _run(query)
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
+    plan = query._jsq.streamingQuery().lastExecution().executedPlan().toString()
+    assert "StreamingDeduplicate" in plan and "StateStoreSave" not in plan  # ids, no rows
+    got = sorted((r.post_id, r.received_at) for r in J.read_files(spark, f"{run}/t", schema).collect())
     assert got == [(1, D(2026, 12, 20, 0, 1)), (2, D(2026, 12, 20, 0, 2)), (3, D(2026, 12, 20, 1, 0))]
 
 
@@ -179,7 +184,7 @@ def test_processing_time_trigger_runs_until_stopped(spark):
     finally:
         query.stop()
     assert not query.isActive
-    assert read_appended(spark, f"{run}/t").count() == 4
+    assert J.read_files(spark, f"{run}/t", "value string").count() == 4
 
 
 def test_relay_counts_publish_a_batch_metric(spark):
