@@ -53,8 +53,13 @@ class _Packer:
         self.capacity, self.sequence, self.with_ids = capacity, first_sequence, with_ids
         self.pool: dict[int, list] = defaultdict(list)
         self.size, self.rows = 0, []
+        self.pooled: set = set()
 
     def add(self, doc_id, ids: bytes) -> None:
+        if doc_id in self.pooled:
+            self.finish()  # another copy: what came before goes into sequences of its own
+        if doc_id is not None:
+            self.pooled.add(doc_id)
         tokens = len(ids) // 4
         whole = tokens - tokens % self.capacity
         for start in range(0, whole, self.capacity):
@@ -105,6 +110,8 @@ class _Packer:
                 left, window = left - size, []
                 room = size = min(self.capacity, 1 << (left.bit_length() - 1)) if left else 0
         self.pool.clear()
+        self.pooled.clear()
+        self.size = 0
 
 
 def pack(docs: DataFrame, capacity: int = 1024, tokenizer: str | None = None, with_ids: bool = False,
@@ -119,7 +126,8 @@ def pack(docs: DataFrame, capacity: int = 1024, tokenizer: str | None = None, wi
     Returns one row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``,
     ``ids_crc32``, ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence; ``with_ids``
     adds the ids as little-endian 32-bit integers. Null and empty texts are the closing id
-    alone. Repeated rows and ids are packed once per row. Other columns are ignored.
+    alone. Repeated rows and ids are packed once per row, and rows with the same id never share a
+    sequence, so repeated passes over documents stay apart. Other columns are ignored.
     ``tokenizer`` is the folder of tokenizer files, by default the one TOKENIZER_DIR names.
     """
     schema = SCHEMA + ", ids binary" * with_ids

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm.running import running_total
@@ -10,6 +10,11 @@ from postpulse.llm.running import running_total
 TURNS_PER_BLOCK = 256
 
 
+def _plain(text: Column) -> Column:
+    """The text with a space inside whatever would read as the start or end of a turn."""
+    return F.regexp_replace(text, r"<(?=\|im_(?:start|end)\|>)", "< ")
+
+
 def rotate_perspectives(turns: DataFrame) -> DataFrame:
     """Render each conversation for every participant, who then speaks as the assistant.
 
@@ -22,10 +27,11 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     characters of the dialogue to learn from (both null for turns by others). Rows in order of
     ``offset`` make up the dialogue, so one of any length is shared by many tasks. A null role
     is the participant ``unknown``; null texts are empty; repeated turns are kept, in order of
-    role and text; other columns are ignored.
+    role and text; other columns are ignored. Turn marks inside texts and names get a space, and
+    line ends in names become spaces, so that nobody can speak as another participant.
     """
-    turns = turns.select("conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"),
-                         F.coalesce("text", F.lit("")).alias("text"))
+    role = F.regexp_replace(F.coalesce("role", F.lit("unknown")), r"[\r\n\x{85}\x{2028}\x{2029}]", " ")
+    turns = turns.select("conv_id", "turn", _plain(role).alias("role"), _plain(F.coalesce("text", F.lit(""))).alias("text"))
     roles = turns.groupBy("conv_id", "role").agg(F.lit(1).alias("one"))
     speakers = (roles.groupBy("conv_id").agg(F.max((F.col("role") != "system").cast("int")).alias("spoken"))
                 .withColumnRenamed("conv_id", "owner"))

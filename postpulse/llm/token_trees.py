@@ -41,11 +41,21 @@ class TokenTree:
         if chars is not None:
             self.chars, self.tokens = list(chars), list(tokens)
             return
+        self._grow(self._segments(text))
+        self.encoded = 0
+
+    def _segments(self, text: str) -> list[tuple[int, int]]:
+        """Characters and tokens of each segment that ``text`` divides into."""
         parts, at = [], 0
         while at < len(text):
             stop = next_break(text, at + SEGMENT_CHARS)
-            parts.append((stop - at, len(encode(text[at:stop]))))
+            parts.append((stop - at, len(self.encode(text[at:stop]))))
             at = stop
+        self.encoded += len(text)
+        return parts
+
+    def _grow(self, parts: list[tuple[int, int]]) -> None:
+        """Build the tree over known segments."""
         leaves = 1 << max(0, len(parts) - 1).bit_length()
         parts += [(0, 0)] * (leaves - len(parts))
         self.chars, self.tokens = ([0] * leaves + [p[k] for p in parts] for k in (0, 1))
@@ -75,10 +85,14 @@ class TokenTree:
         end = last_begin + self.chars[last]
         region = self.text[begin:start] + replacement + self.text[stop:end]
         self.text = self.text[:begin] + region + self.text[end:]
-        self.encoded += len(region)
-        for node in range(first, last + 1):
-            self.chars[node] = self.tokens[node] = 0
-        self.chars[first], self.tokens[first] = len(region), len(self.encode(region))
+        parts = self._segments(region)
+        if len(parts) > last + 1 - first:
+            # More segments than there is room for: only counts move, no other text is encoded.
+            leaves = list(zip(self.chars, self.tokens))
+            self._grow([leaf for leaf in leaves[len(leaves) // 2:first] + parts + leaves[last + 1:] if leaf[0]])
+            return
+        for node, (chars, tokens) in zip(range(first, last + 1), parts + [(0, 0)] * (last + 1 - first)):
+            self.chars[node], self.tokens[node] = chars, tokens
         low, high = first // 2, last // 2
         while low:
             for node in range(low, high + 1):

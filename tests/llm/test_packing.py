@@ -14,7 +14,6 @@ TEXTS = [None, "", " ", "\n\n\n", "plain words only", "  two  spaces \n and\tlin
 
 
 TOKENIZER = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-TOKENIZER.encode_special_tokens = True
 
 
 def plain_ids(text):
@@ -54,5 +53,15 @@ def test_round_trip_without_padding(spark):
     assert np.frombuffer(ids, "<u4").tolist() == plain_ids("no id") + [0]
 
 
+def test_copies_never_share_a_sequence(spark):
+    docs = [(i % 50, f"text {i % 50} " * (i % 50 + 1)) for i in range(400)]
+    df = spark.createDataFrame(docs, "doc_id long, text string").repartition(2)
+    pieces = {}
+    for r in pack(df).collect():
+        pieces.setdefault(r.sequence_id, []).append((r.doc_id, r.start))
+    assert all(len({d for d, _ in p}) == len(p) for p in pieces.values())
+    assert sum(map(len, pieces.values())) >= 400
+
+
 def test_no_documents(spark):
     assert pack(spark.createDataFrame([], "doc_id long, text string")).collect() == []

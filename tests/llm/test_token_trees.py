@@ -13,12 +13,23 @@ def test_counts_follow_random_edits():
         tree = TokenTree(encode, text)
         assert tree.tokens[-len(tree.tokens) // 2 - 1 if len(tree.tokens) < 2 else 1] == len(encode(text))
         for _ in range(60):
-            start, length, new = rng.randint(0, len(text) + 2), rng.randint(0, 30), make(rng.randint(0, 9))
+            start, length, new = rng.randint(0, len(text) + 2), rng.randint(0, 30), make(rng.choice([0, 3, 9, 900]))
             tree.edit(start, length, new)
             text = text[:start] + new + text[start + length:]
             assert tree.text == text and tree.tokens[1] == len(encode(text))
 
 
+def test_inserted_text_is_divided():
+    encode = encoder()
+    tree = TokenTree(encode, "short text here")
+    tree.edit(6, 0, "many more words " * 10_000)
+    before = tree.encoded
+    tree.edit(80_000, 1, "x")
+    assert tree.encoded - before < 2000 and tree.tokens[1] == len(encode(tree.text))
+    tree.edit(10, 150_000, "")
+    assert tree.tokens[1] == len(encode(tree.text)) and tree.chars[1] == len(tree.text)
+
+
 def test_encodes_little_again(spark):
     docs = [(1, "many words " * 20_000, "x"), (2, None, "x"), (2, "", "x"), (None, "short", "x")]
     trees = build_trees(spark.createDataFrame(docs, "doc_id long, text string, tokens string"))
