@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from postpulse.functions.text import extract_hashtags
 from postpulse.functions.timefmt import MINUTE_TEXT_FORMAT, minute
 from postpulse.operators import sentiment as S
+from postpulse.operators.rules import match_rules, rule_versions
 from postpulse.schemas import SENTIMENT_TABLE
 from postpulse.sinks import jdbc
 from postpulse.sinks.tables import (append_batch, merge_counts, next_row_id, read_appended, read_current,
@@ -196,9 +197,6 @@ def start_rule_filter(posts: DataFrame, rule_log_path: str, table_dir: str, chec
     The rule log is read again for every micro-batch, so rule changes take effect
     without restarting the query.
     """
-    from postpulse.operators.rules import match_rules, rule_versions
-
-
     def handle(batch: DataFrame, batch_id: int, query: str) -> None:
         spark = batch.sparkSession
         versions = rule_versions(spark.read.parquet(rule_log_path))
@@ -353,20 +351,32 @@ def start_relay_counts(lines: DataFrame, table_dir: str, checkpoint_dir: str,
                   output_mode="complete")
 
 
-def start_relay(feed_lines: DataFrame, root: str, checkpoint_dir: str,
-                run_to_end: bool = False) -> StreamingQuery:
-    """Store accepted feed lines as wire lines in ``root``/relayed, the others in ``root``/quarantine."""
+def tracked_lines(feed_lines: DataFrame, rule_log: DataFrame) -> DataFrame:
+    """Accepted feed lines that match a rule active at their ``received_at``, as wire lines."""
+    posts = feed.envelope_posts(feed_lines, require_keys=True, carry=("value", "received_at"))
+    return feed.relayed(match_rules(posts, rule_versions(rule_log), keep=("value",), at="received_at"))
+
+
+def start_relay(feed_lines: DataFrame, root: str, checkpoint_dir: str, run_to_end: bool = False,
+                rule_log_path: str | None = None) -> StreamingQuery:
+    """Store accepted feed lines as wire lines in ``root``/relayed, malformed ones in ``root``/quarantine.
+
+    With a rule log only lines that match a rule are relayed.
+    """
 
     def handle(batch: DataFrame, batch_id: int, query: str) -> None:
         rows = _persisted(batch)
         try:
-            append_batch(feed.relayed(rows), f"{root}/relayed", batch_id, query=query)
+            passing = feed.relayed(rows) if rule_log_path is None else tracked_lines(
+                rows, batch.sparkSession.read.parquet(rule_log_path))
+            append_batch(passing, f"{root}/relayed", batch_id, query=query)
             refused = feed.envelope_checks(rows).where("reason is not null").select("value", "reason")
             append_batch(refused, f"{root}/quarantine", batch_id, query=query)
         finally:
             rows.unpersist()
 
-    return _start(feed_lines.select("value"), "relay", checkpoint_dir, run_to_end, handle)
+    columns = ["value"] if rule_log_path is None else ["value", "received_at"]
+    return _start(feed_lines.select(*columns), "relay", checkpoint_dir, run_to_end, handle)
 
 
 ARCHIVE_COLUMNS = ("post_id", "line_id", "received_at", "author_id", "username", "text", "created_at",
@@ -400,7 +410,50 @@ def start_archive(feed_lines: DataFrame, root: str, checkpoint_dir: str, run_to_
     return _start(feed_lines.select("line_id", "received_at", "value"), "archive", checkpoint_dir, run_to_end, handle)
 
 
-# ------------------------------------------------------------------ database
+# ------------------------------------------------------- database and reports
+
+def in_turn(*callbacks: BatchCallback | None) -> BatchCallback:
+    """One callback that calls all those given."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        for callback in callbacks:
+            if callback is not None:
+                callback(batch, batch_id)
+    return run
+
+
+def database_copies(spark: SparkSession, posts_dir: str, hashtags_dir: str, url: str,
+                    driver: str | None = None) -> tuple[BatchCallback, BatchCallback]:
+    """Callbacks that copy each committed batch of the sentiment and hashtag tables to a database.
+
+    Scored posts go to the database table ``sentiment`` by row id. The hashtag snapshot replaces
+    ``hashtags`` in one transaction. A batch that runs again after a failure changes neither.
+    """
+    def copy_posts(_batch: DataFrame, batch_id: int) -> None:
+        rows = read_appended(spark, posts_dir, SENTIMENT_TABLE, batch_id).select(*SENTIMENT_OUTPUT)
+        jdbc.append_missing(rows, url, "sentiment", column_types=jdbc.SENTIMENT_COLUMN_TYPES, driver=driver)
+
+    def copy_hashtags(_batch: DataFrame, _batch_id: int) -> None:
+        jdbc.replace_rows(read_current(spark, hashtags_dir), url, "hashtags", driver)
+
+    return copy_posts, copy_hashtags
+
+
+def report_refreshes(spark: SparkSession, posts_dir: str, hashtags_dir: str,
+                     reports_dir: str) -> tuple[BatchCallback, BatchCallback]:
+    """Callbacks that refresh the five sentiment and the three hashtag reports in ``reports_dir``/<name>.
+
+    Reports are computed from committed table snapshots only, so none reads a half-written batch.
+    """
+    from postpulse.plans.jobs import refresh_hashtag_reports, refresh_sentiment_reports
+
+    def refresh_sentiment(_batch: DataFrame, _batch_id: int) -> None:
+        refresh_sentiment_reports(read_sentiment_table(spark, posts_dir), reports_dir)
+
+    def refresh_hashtags(_batch: DataFrame, _batch_id: int) -> None:
+        refresh_hashtag_reports(read_current(spark, hashtags_dir), reports_dir)
+
+    return refresh_sentiment, refresh_hashtags
+
 
 def start_database_streams(lines: DataFrame, lexicon: DataFrame, root: str, checkpoint_root: str, url: str,
                            driver: str | None = None, run_to_end: bool = False,
@@ -409,28 +462,13 @@ def start_database_streams(lines: DataFrame, lexicon: DataFrame, root: str, chec
     """Run the sentiment and hashtag jobs and copy each committed batch to a database.
 
     The tables under ``root`` (``tweets``, ``hashtags``) stay the record of what was processed.
-    Scored posts go to the database table ``sentiment`` by row id and the hashtag snapshot
-    replaces ``hashtags``, so a batch that runs again after a failure changes neither.
     """
-    spark = lines.sparkSession
-
-    def copy_posts(batch: DataFrame, batch_id: int) -> None:
-        rows = read_appended(spark, f"{root}/tweets", SENTIMENT_TABLE, batch_id).select(*SENTIMENT_OUTPUT)
-        jdbc.append_missing(rows, url, "sentiment", column_types=jdbc.SENTIMENT_COLUMN_TYPES, driver=driver)
-        if after_commit is not None:
-            after_commit(batch, batch_id)
-
-    def copy_hashtags(batch: DataFrame, batch_id: int) -> None:
-        jdbc.write_table(read_current(spark, f"{root}/hashtags"), url, "hashtags", mode="overwrite", driver=driver)
-        if after_commit is not None:
-            after_commit(batch, batch_id)
+    posts, tags = database_copies(lines.sparkSession, f"{root}/tweets", f"{root}/hashtags", url, driver)
+    return (start_sentiment(lines, lexicon, f"{root}/tweets", f"{checkpoint_root}/sentiment", run_to_end,
+                            in_turn(posts, after_commit)),
+            start_hashtags(lines, f"{root}/hashtags", f"{checkpoint_root}/hashtags", run_to_end,
+                           in_turn(tags, after_commit), state_partitions=state_partitions))
 
-    return (start_sentiment(lines, lexicon, f"{root}/tweets", f"{checkpoint_root}/sentiment", run_to_end, copy_posts),
-            start_hashtags(lines, f"{root}/hashtags", f"{checkpoint_root}/hashtags", run_to_end, copy_hashtags,
-                           state_partitions=state_partitions))
-
-
-# -------------------------------------------------------------- live reports
 
 def start_live_reports(lines: DataFrame, lexicon: DataFrame, root: str, run_to_end: bool = False,
                        state_partitions: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
@@ -438,25 +476,12 @@ def start_live_reports(lines: DataFrame, lexicon: DataFrame, root: str, run_to_e
     reports after each committed micro-batch.
 
     Under ``root``: ``tweets`` and ``hashtags`` (the result tables), ``reports/<name>``
-    (one snapshot table per report) and one checkpoint folder per query. Reports are
-    computed from committed table snapshots only, so none reads a half-written batch.
+    (one snapshot table per report) and one checkpoint folder per query.
     """
-    from postpulse.plans.jobs import refresh_hashtag_reports, refresh_sentiment_reports
-
-    spark = lines.sparkSession
-    reports = f"{root}/reports"
-
-    def refresh_sentiment(_batch: DataFrame, _batch_id: int) -> None:
-        refresh_sentiment_reports(read_sentiment_table(spark, f"{root}/tweets"), reports)
-
-    def refresh_hashtags(_batch: DataFrame, _batch_id: int) -> None:
-        refresh_hashtag_reports(read_current(spark, f"{root}/hashtags"), reports)
-
-    q1 = start_sentiment(lines, lexicon, f"{root}/tweets", f"{root}/ckpt-sentiment", run_to_end,
-                         refresh_sentiment)
-    q2 = start_hashtags(lines, f"{root}/hashtags", f"{root}/ckpt-hashtags", run_to_end, refresh_hashtags,
-                        state_partitions=state_partitions)
-    return q1, q2
+    posts, tags = report_refreshes(lines.sparkSession, f"{root}/tweets", f"{root}/hashtags", f"{root}/reports")
+    return (start_sentiment(lines, lexicon, f"{root}/tweets", f"{root}/ckpt-sentiment", run_to_end, posts),
+            start_hashtags(lines, f"{root}/hashtags", f"{root}/ckpt-hashtags", run_to_end, tags,
+                           state_partitions=state_partitions))
 
 
 REPORT_NAMES = ("sentiment_shares", "sentiment_timeline", "recent_positive", "recent_neutral",

@@ -93,3 +93,38 @@ def test_database_holds_each_post_once_after_a_crash(spark, lexicon):
     tags = spark.read.format("jdbc").options(url=url, dbtable="hashtags", driver=jdbc.DERBY_DRIVER).load()
     assert {(r.hashtag, r["count"]) for r in tags.collect()} == {("#a", 2), ("#b", 1)}
     assert read_current(spark, f"{run}/hashtags").count() == 2
+
+
+def test_monitor_tracks_topics_into_a_database(spark, lexicon):
+    run, url = work_dir(spark, "t-topics"), jdbc.embedded_url("t" + uuid.uuid4().hex[:8])
+    lexicon.write.parquet(f"{run}/lexicon")
+    (spark.createDataFrame([(1, 1, "add", "snow", " Snow ", None, ["retweeted"]), (2, 1, "delete", None, None, None, None)],
+                           "change_id long, rule_id long, action string, tag string, keyword string, lang string, exclude array<string>")
+     .selectExpr("*", "timestamp_seconds(1000 * change_id) changed_at").write.parquet(f"{run}/rules"))
+    batches = [[("good snow #a", 1500), ("good #a", 1500), ("bad SNOW #b #b", 500)], [("bad snow #a", 1999), ("snow", 2000), ("bad snow #a", 1999)]]
+    for i, batch in enumerate(batches):
+        rows = [(_envelope("1", text), at) for text, at in batch] + [("oops", 1500)]
+        (spark.createDataFrame(rows, "value string, at long").selectExpr("value", "timestamp_seconds(at) received_at")
+         .coalesce(1).write.parquet(f"{run}/in/c{i}"))
+    argv = ["--feed", f"{run}/in/*", "--feed-format", "parquet", "--rules", f"{run}/rules", "--lexicon", f"{run}/lexicon",
+            "--tables", f"{run}/t", "--checkpoints", f"{run}/c", "--database", url, "--driver", jdbc.DERBY_DRIVER,
+            "--reports", "--files-per-batch", "1", "--state-partitions", "2", "--once"]
+    for _ in range(2):  # the second run finds nothing new
+        monitor.wait(monitor.start(spark, monitor.arguments(argv)), threading.Event())
+    found = monitor.topic_reports(jdbc.read_table_parallel(spark, url, "sentiment", driver=jdbc.DERBY_DRIVER),
+                                  jdbc.read_table(spark, url, "hashtags", driver=jdbc.DERBY_DRIVER)).collect()
+    assert {(r.report, r.item, r.minute is None, r.n) for r in found} == {
+        ("shares", "positive", True, 1), ("shares", "negative", True, 2), ("timeline", "positive", False, 1),
+        ("timeline", "negative", False, 2), ("top", "#a", True, 3), ("top_timeline", "#a", False, 3)}
+    assert {tuple(r) for r in read_current(spark, f"{run}/t/reports/top_hashtags").collect()} == {(1, "#a", 3)}
+    assert (read_appended(spark, f"{run}/t/relayed").count(), read_appended(spark, f"{run}/t/quarantine").count()) == (3, 2)
+
+
+def test_a_failed_replacement_keeps_the_old_rows(spark):
+    url = jdbc.embedded_url("t" + uuid.uuid4().hex[:8])
+    old = spark.createDataFrame([("#a", 1)], "hashtag string, count long")
+    jdbc.replace_rows(old, url, "tags", jdbc.DERBY_DRIVER)
+    jdbc.replace_rows(old, url, "tags", jdbc.DERBY_DRIVER)
+    with pytest.raises(Exception):  # the new rows don't fit the table
+        jdbc.replace_rows(old.selectExpr("hashtag", "count", "1 extra"), url, "tags", jdbc.DERBY_DRIVER)
+    assert [tuple(r) for r in jdbc.read_table(spark, url, "tags", jdbc.DERBY_DRIVER).collect()] == [("#a", 1)]
