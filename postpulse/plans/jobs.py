@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from postpulse.operators import hashtags as H
 from postpulse.operators import reports as R
 from postpulse.operators.posts import dedupe
+from postpulse.operators.repair import differences, mended
 from postpulse.operators.rules import match_rules, rule_versions
 from postpulse.plans.common import load
 from postpulse.operators.sentiment import score_rows
@@ -18,7 +19,7 @@ from postpulse.plans.sentiment_queries import STORED_COLUMNS
 from postpulse.schemas import HASHTAG_TABLE, SENTIMENT_TABLE
 from postpulse.session import use_utc, work_dir
 from postpulse.sinks import jdbc
-from postpulse.sinks.tables import ensure_table, merge_counts, read_current, replace_table
+from postpulse.sinks.tables import ensure_table, merge_counts, read_current, replace_table, with_row_ids
 from postpulse.sources import feed
 
 
@@ -248,3 +249,26 @@ def sentiment_table_via_jdbc(spark: SparkSession, base_dir: str) -> DataFrame:
     return jdbc.round_trip(table, jdbc.embedded_url(), "sentiment_rows",
                            column_types=jdbc.SENTIMENT_COLUMN_TYPES, num_partitions=8,
                            driver=jdbc.DERBY_DRIVER)
+
+
+# ------------------------------------------------------------------- repair
+
+def repair_stored_posts(lines: DataFrame, stored: DataFrame, lexicon: DataFrame, root: str) -> DataFrame:
+    """Make the stored sentiment table hold each relayed line exactly as often as it was relayed.
+
+    ``lines`` are parsed wire lines, ``stored`` is the sentiment table. The differences are written
+    to ``root``/differences and returned. The repaired table becomes current in ``root``/repaired in
+    one step, once a second comparison has found nothing.
+    """
+    spark = stored.sparkSession
+    replace_table(differences(lines, stored), f"{root}/differences")
+    found = read_current(spark, f"{root}/differences")
+    stay, anew = mended(stored, found)
+    free = (stored.agg(F.max("id")).first()[0] or 0) + 1
+    scored = score_rows(with_row_ids(anew, free), "id", lexicon).select(*stored.columns)
+    replace_table(stay.unionByName(scored), f"{root}/candidate")
+    candidate = read_current(spark, f"{root}/candidate")
+    if not differences(lines, candidate).isEmpty():
+        raise RuntimeError(f"the repaired table in {root}/candidate still differs from the relayed lines")
+    replace_table(candidate, f"{root}/repaired")
+    return found

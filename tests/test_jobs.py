@@ -68,3 +68,19 @@ def test_report_jobs_equal_the_reports(spark, sf_dir):
     assert got == {tuple(r) for r in rq.sentiment_shares_report(spark, sf_dir).collect()}
     assert jobs.backfill_posts(spark, sf_dir).count() == \
         spark.read.parquet(f"{sf_dir}/posts.parquet").select("post_id").distinct().count()
+
+
+def test_repair_restores_lost_rows_and_drops_surplus_ones(spark):
+    noon = D(2026, 12, 24, 12)
+    pairs = [("good", noon)] * 2 + [("good", None)] * 3 + [(None, None)] * 2 + [("bad", noon), ("", noon)]
+    lines = spark.createDataFrame(pairs, "text string, created_at timestamp")
+    kept = [("good", noon), ("good", None)] + [(None, None)] * 4 + [("bad", noon), ("unknown", noon), ("", noon)]
+    stored = jobs.score_rows(spark.createDataFrame([(i, *pair) for i, pair in enumerate(kept)],
+                                                   "id long, text string, created_at timestamp"), "id", _lexicon(spark))
+    root = work_dir(spark, "t-repair")
+    found = {tuple(r) for r in jobs.repair_stored_posts(lines, stored, _lexicon(spark), root).collect()}
+    assert found == {("good", noon, 2, 1), ("good", None, 3, 1), (None, None, 2, 4), ("unknown", noon, 0, 1)}
+    repaired = read_current(spark, f"{root}/repaired").collect()
+    assert sorted((str(r.text), str(r.created_at)) for r in repaired) == sorted((str(t), str(c)) for t, c in pairs)
+    assert len({r.id for r in repaired}) == len(repaired)
+    assert {r.sentiment for r in repaired if r.text == "good"} == {"positive"}
