@@ -78,7 +78,7 @@ def _moments(rows: DataFrame) -> DataFrame:
 
 
 def _whitened(groups: DataFrame) -> DataFrame:
-    """Per group, the mean and the inverse of the covariance's Cholesky factor."""
+    """Per group, the mean, the inverse of the covariance's Cholesky factor, and half its log determinant."""
     for i in range(D):
         for j in range(i + 1):
             known = sum((F.col(f"l{i}{k}") * F.col(f"l{j}{k}") for k in range(j)), F.lit(0.0))
@@ -89,6 +89,7 @@ def _whitened(groups: DataFrame) -> DataFrame:
             known = sum((F.col(f"l{i}{k}") * F.col(f"w{k}{j}") for k in range(j, i)), F.lit(0.0))
             groups = groups.withColumn(f"w{i}{j}", ((1.0 if i == j else 0.0) - known) / F.col(f"l{i}{i}"))
     return groups.select("lang", "source", F.array(*(f"m{i}" for i in range(D))).alias("mean"),
+                         sum(F.log(f"l{i}{i}") for i in range(D)).alias("volume"),
                          *(F.array(*(f"w{i}{j}" for j in range(i + 1))).alias(f"row{i}") for i in range(D)))
 
 
@@ -97,15 +98,14 @@ def _distances(rows: DataFrame, shapes: DataFrame) -> DataFrame:
     parts = [sum(F.col(f"row{i}")[j] * (F.col("x")[j] - F.col("mean")[j]) for j in range(i + 1)) for i in range(D)]
     return (_with_group(rows, shapes)
             .withColumn("distance", sum(p * p for p in parts))
-            .drop("mean", *(f"row{i}" for i in range(D))))
+            .drop("mean", "volume", *(f"row{i}" for i in range(D))))
 
 
-def robust_shapes(rows: DataFrame, share: float, rounds: int, floor: float, prior: int) -> DataFrame:
-    """Minimum covariance determinant estimate per group.
+def _starts(rows: DataFrame, floor: float) -> list[DataFrame]:
+    """Two first guesses at each group's centre and spread, neither moved far by outliers.
 
-    From medians and median deviations on, each round keeps the ``share`` of a group's rows
-    that lie nearest and estimates centre and covariance anew from them. Small groups lean on
-    the estimate over all rows, which counts as ``prior`` rows. ``floor`` is the least variance.
+    Both are centred on the medians. One takes the statistics as independent, with their median
+    deviations. The other adds how they vary together, from each row's direction alone.
     """
     middle = rows.groupBy("lang", "source").agg(
         F.array(*(F.percentile_approx(F.col("x")[i], 0.5) for i in range(D))).alias("mid"))
@@ -113,7 +113,18 @@ def robust_shapes(rows: DataFrame, share: float, rounds: int, floor: float, prio
         *(F.first("mid")[i].alias(f"m{i}") for i in range(D)),
         *((F.pow(1.4826 * F.percentile_approx(F.abs(F.col("x")[i] - F.col("mid")[i]), 0.5), F.lit(2.0)) + floor
            if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i in range(D) for j in range(i + 1))), "shapes")
-    shapes = _whitened(spread)
+    scaled = [(F.col("x")[i] - F.col(f"m{i}")) / F.sqrt(f"c{i}{i}") for i in range(D)]
+    length = F.greatest(F.sqrt(sum(u * u for u in scaled)), F.lit(1e-9))
+    aimed = _with_group(rows, spread).withColumn("way", F.array(*(u / length for u in scaled)))
+    together = stored(aimed.groupBy("lang", "source").agg(
+        *(F.first(f"m{i}").alias(f"m{i}") for i in range(D)),
+        *((D * F.avg(F.col("way")[i] * F.col("way")[j]) * F.sqrt(F.first(f"c{i}{i}") * F.first(f"c{j}{j}"))
+           + (floor if i == j else 0.0)).alias(f"c{i}{j}") for i in range(D) for j in range(i + 1))), "shapes")
+    return [_whitened(spread), _whitened(together)]
+
+
+def _concentrated(rows: DataFrame, shapes: DataFrame, share: float, rounds: int, floor: float, prior: int) -> DataFrame:
+    """Estimate centre and covariance anew from the nearest ``share`` of each group, ``rounds`` times."""
     for _ in range(rounds):
         measured = _distances(rows, shapes)
         limits = measured.groupBy("lang", "source").agg(F.percentile_approx("distance", share).alias("limit"))
@@ -128,6 +139,21 @@ def robust_shapes(rows: DataFrame, share: float, rounds: int, floor: float, prio
     return shapes
 
 
+def robust_shapes(rows: DataFrame, share: float, rounds: int, floor: float, prior: int) -> DataFrame:
+    """Minimum covariance determinant estimate per group.
+
+    From each start on, rounds keep the ``share`` of a group's rows that lie nearest and estimate
+    anew from them. Of the results a group gets the one with the smallest determinant. Small
+    groups lean on the estimate over all rows, which counts as ``prior`` rows. ``floor`` is the
+    least variance.
+    """
+    results = [_concentrated(rows, start, share, rounds, floor, prior) for start in _starts(rows, floor)]
+    shape = [c for c in results[0].columns if c not in ("lang", "source")]
+    best = results[0].union(results[1]).groupBy("lang", "source").agg(
+        F.min_by(F.struct(*shape), "volume").alias("best"))
+    return stored(best.select("lang", "source", "best.*"), "shapes")
+
+
 def judge_quality(docs: DataFrame, share: float = 0.5, rounds: int = 3, floor: float = 0.1,
                   prior: int = 200, cutoff: float = 40.0) -> DataFrame:
     """Reject documents that break a base rule or lie far from their language and source.

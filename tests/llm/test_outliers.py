@@ -2,8 +2,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from postpulse.llm import outliers
 from postpulse.llm.outliers import judge_quality, judged_documents, text_measures
 
 
@@ -62,3 +64,17 @@ def test_rejects_junk_that_makes_up_much_of_a_group(spark):
     kept = {(r.source, r.junk): r.share for r in judged.groupBy("source", "junk").agg(
         F.avg(F.col("kept").cast("int")).alias("share")).collect()}
     assert len(kept) == 7 and all(share == (not junk) for (_, junk), share in kept.items()), kept
+
+
+def test_the_smallest_determinant_wins(spark):
+    rng = np.random.default_rng(8)
+    mixing = rng.normal(size=(5, 5))
+    rows = [("en", g, i % 32, (rng.normal(size=5) @ (mixing if g == "a" else np.eye(5)) + 9 * (i % 3 == 0)).tolist())
+            for g in ("a", "b") for i in range(900)]
+    df = spark.createDataFrame(rows, "lang string, source string, salt int, x array<double>").cache()
+    options = (0.5, 3, 1e-3, 1)
+    best = {r.source: r.volume for r in outliers.robust_shapes(df, *options).collect()}
+    tried = [{r.source: r.volume for r in outliers._concentrated(df, start, *options).collect()}
+             for start in outliers._starts(df, options[2])]
+    assert best.keys() == {"a", "b"}
+    assert all(abs(best[g] - min(t[g] for t in tried)) < 1e-6 for g in best)
