@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.functions.binding import let
 from postpulse.functions.text import clean_text, space_tokens
 
 # Constants of the scoring rules.
@@ -388,6 +389,45 @@ def score_rows(df: DataFrame, key: str, lexicon: DataFrame, text_col: str = "tex
         *[F.col(c).cast(kind).alias(c) for c in SCORE_COLUMNS])
 
 
+def word_influence(posts: DataFrame, lexicon: DataFrame, cleaned_col: str = "cleaned_text") -> DataFrame:
+    """For each lexicon row, how many posts hold its token and how many owe their label to it.
+
+    ``posts`` has one row per post. Each is labelled as it is and then anew without each lexicon
+    token that it holds, all in one projection; only counts per token are shuffled. ``n_changed``
+    posts would get another label without the row: ``to_negative`` and ``to_positive`` tell which.
+    The lexicon is read to the driver, as for ``InlineLexicon``.
+    """
+    lex = InlineLexicon.load(lexicon)
+    back = range(1, len(BOOST_DISTANCE_FACTORS) + 1)
+
+    def entry(i: Column) -> Column:
+        token = F.get("_t", i)
+        ahead = [F.get("_t", i - k).alias(f"p{k}") for k in back]
+        kinds = [lex.kind(F.get("_t", i - k)).alias(f"k{k}") for k in back]
+        return F.struct(i.alias("i"), token.alias("token"), lex.valence(token).alias("v"), *ahead, *kinds)
+
+    def label_without(gone: Column) -> Column:
+        def value(e: Column) -> Column:
+            kinds = [F.when(e[f"p{k}"] == gone, F.lit(None)).otherwise(e[f"k{k}"]) for k in back]
+            return F.when(e["token"] == gone, 0.0).otherwise(_adjusted(e["i"], e["v"], F.col("_but"), None, kinds))
+
+        return let(_sum(F.transform("_e", value)), lambda s: let(
+            round_half_away(s / F.sqrt(s * s + NORMALISATION_ALPHA), 4), label))
+
+    places = F.filter(F.transform("_t", lambda t, i: F.when(t.isin(lex.words), i)), lambda i: i.isNotNull())
+    staged = posts.select(space_tokens(F.col(cleaned_col)).alias("_t"))
+    staged = staged.select(
+        (F.array_position("_t", "but") - 1).alias("_but"), F.transform(places, entry).alias("_e"),
+        F.array_distinct(F.filter("_t", lambda t: t.isin(lex.tokens))).alias("_known")).where(F.size("_known") > 0)
+    outcomes = F.transform("_known", lambda t: F.struct(t.alias("token"), label_without(t).alias("other")))
+    outcomes = staged.select(label_without(F.lit(None).cast("string")).alias("own"), F.explode(outcomes).alias("o"))
+    changed = F.col("o.other") != F.col("own")
+    counts = outcomes.groupBy("o.token").agg(
+        F.count(F.lit(1)).alias("n_posts"), F.count_if(changed).alias("n_changed"),
+        *(F.count_if(changed & (F.col("o.other") == name)).alias(f"to_{name}") for name in ("negative", "positive")))
+    return lexicon.select("token", "kind").join(counts, "token", "left").na.fill(0)
+
+
 def label_counts_columns(label_col: str = "sentiment", compound_col: str = "compound") -> list[Column]:
     """Aggregates shared by the sentiment breakdowns: posts, label counts, mean compound."""
     lab = F.col(label_col)

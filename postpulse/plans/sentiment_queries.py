@@ -10,7 +10,7 @@ from postpulse.functions.text import (clean_text, cleaning_duckdb, cleaning_step
                                      cleaning_steps_duckdb, extract_hashtags)
 from postpulse.operators import sentiment as S
 from postpulse.operators.posts import dedupe
-from postpulse.operators.rules import CURRENT_RULES_SQL, current_rules, match_rules
+from postpulse.operators.rules import CURRENT_RULES_SQL, current_rules, hashtags_beyond_rules, match_rules
 from postpulse.operators.tokens import token_frequencies, unknown_tokens
 from postpulse.plans.common import load
 
@@ -271,6 +271,27 @@ SELECT * FROM r WHERE rank <= 5
 """
 
 
+def hashtags_missed_by_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hashtags of tracked posts that many other posts carry without matching a current rule."""
+    posts = dedupe(load(spark, base_dir, "posts").select("post_id", "text", "lang", "ref_type", "received_at"))
+    return hashtags_beyond_rules(posts, current_rules(load(spark, base_dir, "rule_log")))
+
+
+HASHTAGS_MISSED_BY_RULES_SQL = "WITH " + _FIRST_RECEIVED + _RULE_TOKENS + """,
+carried AS (SELECT post_id, UNNEST(list_distinct(list_transform(regexp_extract_all(text, '#[A-Za-z0-9_]+'),
+                                                               lambda tag: lower(tag)))) AS hashtag FROM first_rows)
+SELECT hashtag, COUNT(*) FILTER (post_id IN (SELECT post_id FROM m)) AS n_tracked,
+       COUNT(*) FILTER (post_id NOT IN (SELECT post_id FROM m)) AS n_missed
+FROM carried GROUP BY hashtag HAVING n_tracked > 0
+"""
+
+
+def deciding_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many posts owe their label to each row of the lexicon, to find the words that deserve a check."""
+    posts = dedupe(load(spark, base_dir, "posts").select("post_id", "text", "received_at"))
+    return S.word_influence(posts.select(clean_text(F.col("text")).alias("cleaned_text")), load(spark, base_dir, "lexicon"))
+
+
 def sentiment_per_post_kind(spark: SparkSession, base_dir: str) -> DataFrame:
     """Label counts and mean compound per post kind (``ref_type``; null for original
     posts), over distinct posts, to see how retweets, replies and quotes differ."""

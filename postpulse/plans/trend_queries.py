@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postpulse.operators import bursts as B
 from postpulse.operators import moods, reach
 from postpulse.operators import sentiment as S
+from postpulse.operators.influence import author_influence
 from postpulse.operators.posts import dedupe
 from postpulse.plans.common import load
 from postpulse.plans.sentiment_queries import SCORED_FIRST_ROWS_SQL
@@ -87,3 +88,9 @@ def reach_of_hashtags(spark: SparkSession, base_dir: str) -> DataFrame:
         halves.append(spark.read.parquet(f"{run}/part{half}"))
     reach.merge(*halves).write.parquet(f"{run}/summaries")
     return reach.daily_reach(spark.read.parquet(f"{run}/summaries"))
+
+
+def influential_authors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Authors scored by the responses they draw from others, those of influential authors weighing more."""
+    posts = load(spark, base_dir, "posts").select("post_id", "author_id", "ref_post_id", "received_at")
+    return author_influence(dedupe(posts))
