@@ -109,15 +109,24 @@ def rule_filtered_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 # -------------------------------------------------------------- report refresh
 
 def refresh_sentiment_reports(table: DataFrame, reports_dir: str) -> None:
-    """Write the five sentiment reports from one snapshot of the sentiment table.
+    """Write the five sentiment reports from one read of the sentiment table.
 
-    The shares come from the stored timeline, which has a row per minute and label.
+    All posts are sorted once into ``recent_posts``, with a folder per label, newest first. The
+    timeline comes from its times and labels, and the shares from the timeline, which has a row
+    per minute and label.
     """
-    replace_table(R.timeline(table), f"{reports_dir}/sentiment_timeline")
-    minutes = read_current(table.sparkSession, f"{reports_dir}/sentiment_timeline")
+    spark = table.sparkSession
+    replace_table(R.sorted_posts(table), f"{reports_dir}/recent_posts", partition_by=("sentiment",))
+    replace_table(R.timeline(read_current(spark, f"{reports_dir}/recent_posts")), f"{reports_dir}/sentiment_timeline")
+    minutes = read_current(spark, f"{reports_dir}/sentiment_timeline")
     replace_table(R.shares(minutes, F.sum("n")), f"{reports_dir}/sentiment_shares")
-    for label in R.LABELS:
-        replace_table(R.recent_posts(table, label), f"{reports_dir}/recent_{label}")
+
+
+def read_report(spark: SparkSession, reports_dir: str, name: str) -> DataFrame:
+    """A stored report by its name. The lists of posts, ``recent_<label>``, are newest first."""
+    if name in {f"recent_{label}" for label in R.LABELS}:
+        return R.recent_posts(read_current(spark, f"{reports_dir}/recent_posts"), name.removeprefix("recent_"))
+    return read_current(spark, f"{reports_dir}/{name}")
 
 
 def refresh_hashtag_reports(table: DataFrame, reports_dir: str) -> None:

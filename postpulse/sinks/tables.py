@@ -3,9 +3,9 @@
 A table folder holds data folders and a ``_commits`` log. Every write goes to a
 fresh, uniquely named folder (``attempt=<id>``), and only the folder named by a
 commit record is visible, so a reader never sees half a batch or a mix of two
-snapshots, a replayed batch finds its record and writes nothing, and nothing
-is ever deleted: an interrupted attempt's folder is simply never referenced.
-Readers pin the committed folders when they build the DataFrame, so every report
+snapshots, and a replayed batch finds its record and writes nothing. An
+interrupted attempt's folder is simply never referenced. Of the snapshots that one
+application writes to a table, the latest few stay; others are left alone. Readers pin the committed folders when they build the DataFrame, so every report
 derived from one read sees the same snapshot. Batches are known by their query and
 number, so queries with checkpoints of their own may follow each other on one table;
 they must not write to it at the same time.
@@ -37,6 +37,11 @@ _COMMIT_SCHEMA = StructType([
 # Row ids count partitions in steps of this size.
 _PARTITION_IDS = 1 << 33
 
+# Snapshots of a table that stay for readers who began before the latest switch.
+KEPT_SNAPSHOTS = 5
+
+_own_snapshots: dict[str, list[str]] = {}  # written by this application, oldest first
+
 
 def _commits(spark: SparkSession, table_dir: str) -> DataFrame:
     try:
@@ -90,9 +95,20 @@ def _write(df: DataFrame, table_dir: str, kind: str, query: str, batch_id: int |
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     row = [(kind, query, batch_id, sequence, folder, df.schema.json(), next_id, now)]
     spark.createDataFrame(row, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table_dir}/{COMMITS}")
+    if kind == "version" and folder:
+        _drop_outdated(spark, table_dir, folder)
     return sequence
 
 
+def _drop_outdated(spark: SparkSession, table_dir: str, newest: str) -> None:
+    """Remove snapshots that this application itself wrote and has since replaced several times."""
+    own = _own_snapshots.setdefault(table_dir, [])
+    own.append(newest)
+    while len(own) > KEPT_SNAPSHOTS:
+        path = spark._jvm.org.apache.hadoop.fs.Path(own.pop(0))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _consume(df: DataFrame) -> None:
     """Run a replayed batch without keeping its rows: a stateful query must still save its state."""
     df.write.format("noop").mode("overwrite").save()

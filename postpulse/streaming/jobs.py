@@ -379,35 +379,28 @@ def start_relay(feed_lines: DataFrame, root: str, checkpoint_dir: str, run_to_en
     return _start(feed_lines.select(*columns), "relay", checkpoint_dir, run_to_end, handle)
 
 
-ARCHIVE_COLUMNS = ("post_id", "line_id", "received_at", "author_id", "username", "text", "created_at",
-                   "lang", "ref_type", "ref_post_id")
+ARCHIVE_SCHEMA = ("post_id long, line_id long, received_at timestamp, author_id long, username string, text string, "
+                  "created_at timestamp, lang string, ref_type string, ref_post_id long")
 
 
-def start_archive(feed_lines: DataFrame, root: str, checkpoint_dir: str, run_to_end: bool = False) -> StreamingQuery:
+def start_archive(feed_lines: DataFrame, root: str, checkpoint_dir: str, run_to_end: bool = False,
+                  state_partitions: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Keep each post of the feed once, as first delivered, in ``root``/posts by event date.
 
-    Lines without a usable post go to ``root``/quarantine with the reason. ``feed_lines`` come in
-    the order of their ``line_id``. The archive itself tells which posts are known: each batch
-    reads its column of ids, so large and infrequent batches suit this job.
+    A second stream keeps the lines without a usable post in ``root``/quarantine, with the reason.
+    ``feed_lines`` come in the order of their ``line_id``. State holds the ids of all archived
+    posts, so a batch reads nothing of the archive. ``read_files`` reads both folders.
     """
-    def handle(batch: DataFrame, batch_id: int, query: str) -> None:
-        rows = _persisted(batch)
-        try:
-            posts = feed.envelope_posts(rows, require_keys=True, carry=("line_id", "received_at"))
-            others = [c for c in ARCHIVE_COLUMNS if c != "post_id"]
-            first = (posts.where("post_id is not null").groupBy("post_id")
-                     .agg(F.min_by(F.struct(*others), "line_id").alias("r")).select("post_id", "r.*"))
-            known = read_appended(batch.sparkSession, f"{root}/posts", first.schema).select("post_id")
-            append_batch(first.join(known, "post_id", "left_anti").withColumn("event_date", F.to_date("created_at")),
-                         f"{root}/posts", batch_id, partition_by=("event_date",), query=query)
-            refused = feed.envelope_checks(rows).where("reason is not null").select("line_id", "value", "reason")
-            nameless = posts.where("post_id is null").select("line_id", F.lit("no_post_id").alias("reason"))
-            nameless = rows.join(nameless, "line_id").select("line_id", "value", "reason")
-            append_batch(refused.union(nameless), f"{root}/quarantine", batch_id, query=query)
-        finally:
-            rows.unpersist()
-
-    return _start(feed_lines.select("line_id", "received_at", "value"), "archive", checkpoint_dir, run_to_end, handle)
+    lines = feed_lines.select("line_id", "received_at", "value")
+    posts = feed.envelope_posts(lines, require_keys=True, carry=("line_id", "received_at", "value"))
+    columns = StructType.fromDDL(ARCHIVE_SCHEMA).names
+    first = earliest_of_batch(posts.where("post_id is not null").select(*columns), "post_id", "line_id")
+    first = first.dropDuplicates(["post_id"]).withColumn("event_date", F.to_date("created_at"))
+    nameless = posts.where("post_id is null").select("line_id", "value", F.lit("no_post_id").alias("reason"))
+    return (append_files(first, "archive", f"{root}/posts", f"{checkpoint_dir}/posts", run_to_end, state_partitions,
+                         partition_by=("event_date",)),
+            append_files(feed.rejected(lines).union(nameless), "archive-quarantine", f"{root}/quarantine",
+                         f"{checkpoint_dir}/quarantine", run_to_end))
 
 
 # ------------------------------------------------------- database and reports
@@ -484,5 +477,6 @@ def start_live_reports(lines: DataFrame, lexicon: DataFrame, root: str, run_to_e
                            state_partitions=state_partitions))
 
 
+# As ``plans.jobs.read_report`` knows them.
 REPORT_NAMES = ("sentiment_shares", "sentiment_timeline", "recent_positive", "recent_neutral",
                 "recent_negative", "top_hashtags", "top_hashtag_timeline", "hashtag_snapshot")

@@ -64,9 +64,10 @@ def test_archive_keeps_the_first_delivery(spark):
         (spark.createDataFrame(batch, "line_id long, value string").selectExpr("line_id", "timestamp_seconds(0) received_at", "value")
          .coalesce(1).write.parquet(f"{run}/in/c{i}"))
     schema = spark.read.parquet(f"{run}/in/c0").schema
-    J.start_archive(parquet_rows(spark, f"{run}/in/*", schema, 1), run, f"{run}/ck", run_to_end=True).awaitTermination()
-    assert {(r.post_id, r.line_id, r.text) for r in read_appended(spark, f"{run}/posts").collect()} == {(7, 1, "first"), (8, 6, None)}
-    refused = {(r.line_id, r.reason) for r in read_appended(spark, f"{run}/quarantine").collect()}
+    for query in J.start_archive(parquet_rows(spark, f"{run}/in/*", schema, 1), run, f"{run}/ck", run_to_end=True):
+        query.awaitTermination()
+    assert {(r.post_id, r.line_id, r.text) for r in J.read_files(spark, f"{run}/posts", J.ARCHIVE_SCHEMA).collect()} == {(7, 1, "first"), (8, 6, None)}
+    refused = {(r.line_id, r.reason) for r in spark.read.parquet(f"{run}/quarantine").collect()}
     assert {x[0] for x in refused} == {3, 5} and (5, "no_post_id") in refused
 
 

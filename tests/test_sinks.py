@@ -1,14 +1,15 @@
 """Exactly-once appends, atomic replacement, merges and the JDBC round trip."""
 
 import datetime as dt
+import glob
 import uuid
 
 from pyspark.sql import functions as F
 
 from postpulse.session import work_dir
 from postpulse.sinks import jdbc
-from postpulse.sinks.tables import (append_batch, merge_counts, next_row_id, read_appended, read_current,
-                                    replace_table, with_row_ids)
+from postpulse.sinks.tables import (KEPT_SNAPSHOTS, append_batch, merge_counts, next_row_id, read_appended,
+                                    read_current, replace_table, with_row_ids)
 
 
 def test_replayed_batch_adds_nothing(spark):
@@ -43,6 +44,14 @@ def test_replace_switches_whole_snapshot(spark):
     assert sorted(tuple(r) for r in read_current(spark, table).collect()) == sorted(tuple(r) for r in b.collect())
 
 
+def test_the_number_of_snapshots_stays_fixed(spark):
+    table = work_dir(spark, "t-snapshots")
+    for batch in range(8):
+        replace_table(spark.range(batch + 1), table, batch)
+    assert len(glob.glob(f"{table.removeprefix('file:')}/attempt=*")) == KEPT_SNAPSHOTS
+    assert read_current(spark, table).count() == 8
+
+
 def test_merge_is_once_per_batch(spark):
     table = work_dir(spark, "t-merge")
     stored = spark.createDataFrame([("#a", "w1", 2), ("#a", "w1", 1), ("#b", "w2", 5)],

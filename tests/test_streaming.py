@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postpulse.operators import hashtags as H
+from postpulse.plans.jobs import read_report
 from postpulse.session import work_dir
 from postpulse.sinks.tables import read_appended, read_current
 from postpulse.sources.streams import parquet_rows, text_lines
@@ -169,7 +170,7 @@ def test_live_reports_equal_batch_definitions(spark):
         return tuple((v is None, str(v)) for v in row)
 
     for name, expected in want.items():
-        got = sorted((tuple(r) for r in read_current(spark, f"{run}/reports/{name}").collect()), key=key)
+        got = sorted((tuple(r) for r in read_report(spark, f"{run}/reports", name).collect()), key=key)
         assert got == sorted((tuple(r) for r in expected.collect()), key=key), name
 
 
