@@ -63,6 +63,8 @@ def start_live_replies(posts: DataFrame, table_dir: str, checkpoint_dir: str, ru
 FLOOD_POSTS = 10
 FLOOD_SPAN = 3_600_000_000       # microseconds
 ALERT_PAUSE = 24 * FLOOD_SPAN
+AUTHOR_GROUPS = 1024
+NO_AUTHOR = -(1 << 63)           # posts without an author are watched as one author's
 
 ALERT_SCHEMA = "author_id long, alerted_at timestamp, post_id long, n_posts long"
 
@@ -94,35 +96,58 @@ class Watch:
         return max(last + FLOOD_SPAN, 0 if self.alerted is None else self.alerted + ALERT_PAUSE)
 
 
-def _watch_author(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _watch_authors(_key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Alerts on a group of authors; state has their posts of the last hour and the times of their last alerts."""
     if state.hasTimedOut:
         state.remove()
         return
-    watch = Watch(*state.get) if state.exists else Watch()
-    rows = [frame[["time", "post_id"]].to_numpy(np.int64) for frame in frames]
-    rows = np.concatenate(rows)
+    *stored, alerted_authors, alerted_times = state.get if state.exists else ((),) * 5
+    alerted, columns = dict(zip(alerted_authors, alerted_times)), ["author_id", "time", "post_id"]
+    earlier = pd.DataFrame(dict(zip(columns, stored)), dtype=np.int64)
+    rows = pd.concat([earlier, *(frame[columns] for frame in frames)]).sort_values(columns, ignore_index=True)
+    authors, times, back = rows["author_id"].to_numpy(), rows["time"].to_numpy(), FLOOD_POSTS - 1
+    crowded = (authors[back:] == authors[:-back]) & (times[back:] - times[:-back] <= FLOOD_SPAN)
     alerts = []
-    for time, post_id in rows[np.lexsort((rows[:, 1], rows[:, 0]))].tolist():
-        count = watch.see(post_id, time)
-        if count is not None:
-            alerts.append((key[0], time, post_id, count))
-    state.update((list(watch.recent), list(watch.recent.values()), watch.alerted))
-    state.setTimeoutTimestamp(max(watch.needed_until() // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame(alerts, columns=["author_id", "time", "post_id", "n_posts"])
-
-
-def flood_alerts(posts: DataFrame) -> DataFrame:
+    for author, own in rows[rows["author_id"].isin(authors[back:][crowded])].groupby("author_id"):
+        watch = Watch(alerted=alerted.get(author))
+        for time, post_id in own[["time", "post_id"]].to_numpy().tolist():  # stored posts raise no alert again
+            count = watch.see(post_id, time)
+            if count is not None:
+                alerts.append((author, time, post_id, count))
+                alerted[author] = time
+
+    watermark = state.getCurrentWatermarkMs() * 1000
+    # An alert outlasts the stored posts that it kept from raising another.
+    alerted = {author: time for author, time in alerted.items() if time + ALERT_PAUSE + FLOOD_SPAN >= watermark}
+    newest = rows.groupby("author_id")["time"].transform("max").to_numpy()
+    kept = rows[times >= np.maximum(newest, watermark) - FLOOD_SPAN].drop_duplicates(["author_id", "post_id"], keep="last")
+    counts_from = [alerted[a] + ALERT_PAUSE - FLOOD_SPAN if a in alerted else 0 for a in kept["author_id"].tolist()]
+    kept = kept[kept["time"].to_numpy() >= np.array(counts_from, np.int64)]
+    state.update((*(kept[c].tolist() for c in columns), list(alerted), list(alerted.values())))
+    needed_until = max(int(times.max()) + FLOOD_SPAN, max(alerted.values(), default=0) + ALERT_PAUSE + FLOOD_SPAN)
+    state.setTimeoutTimestamp(max(needed_until // 1000 + 1, state.getCurrentWatermarkMs() + 1))
+    if alerts:
+        yield pd.DataFrame(alerts, columns=["author_id", "time", "post_id", "n_posts"])
+
+
+def flood_alerts(posts: DataFrame, groups: int = AUTHOR_GROUPS) -> DataFrame:
     """An alert when an author has ten posts or more within an hour, at most one a day per author.
 
     Posts come in the order of ``received_at``, and those received at the same time in the same
-    micro-batch; redeliveries within the hour count once. Authors are forgotten when neither
-    their last posts nor their last alert matter any more.
+    micro-batch; redeliveries within the hour count once. Authors are watched in ``groups``, chosen by
+    hash, as a call of Python per author would take most of the time; a checkpoint holds for one
+    number of groups. Authors are forgotten when neither their last posts nor their last alert matter
+    any more.
     """
-    arrivals = posts.select("author_id", "post_id", "received_at", F.unix_micros("received_at").alias("time"))
-    alerts = arrivals.withWatermark("received_at", "1 hour").groupBy("author_id").applyInPandasWithState(
-        _watch_author, "author_id long, time long, post_id long, n_posts long",
-        "post_ids array<long>, times array<long>, alerted long", "append", GroupStateTimeout.EventTimeTimeout)
-    return alerts.select("author_id", F.timestamp_micros("time").alias("alerted_at"), "post_id", "n_posts")
+    author = F.coalesce("author_id", F.lit(NO_AUTHOR))
+    arrivals = posts.select(author.alias("author_id"), "post_id", "received_at", F.unix_micros("received_at").alias("time"),
+                            F.pmod(F.hash("author_id"), F.lit(groups)).alias("author_group"))
+    alerts = arrivals.withWatermark("received_at", "1 hour").groupBy("author_group").applyInPandasWithState(
+        _watch_authors, "author_id long, time long, post_id long, n_posts long",
+        "authors array<long>, times array<long>, post_ids array<long>, alerted_authors array<long>, alerted_times array<long>",
+        "append", GroupStateTimeout.EventTimeTimeout)
+    return alerts.select(F.nullif("author_id", F.lit(NO_AUTHOR)).alias("author_id"),
+                         F.timestamp_micros("time").alias("alerted_at"), "post_id", "n_posts")
 
 
 def start_flood_alerts(posts: DataFrame, table_dir: str, checkpoint_dir: str, run_to_end: bool = False,

@@ -85,6 +85,29 @@ def test_flood_alerts_across_batches(spark):
         (1, hour(0, 540), 9, 10), (1, hour(24, 549), 109, 10)]
 
 
+def test_many_authors_share_few_groups_of_state(spark):
+    rng, run = random.Random(5), work_dir(spark, "t-many-authors")
+    spans = [rng.choice([30, 300, 3000]) for _ in range(200)]
+    posts = sorted({(rng.randrange(spans[a]), a, rng.randrange(40)) for a in range(200) for _ in range(40)})
+    rows = [(1000 * a + i, a or None, None, None, hour(0, 60 * minute), None, None) for minute, a, i in posts]
+    cuts = [next(i for i, p in enumerate(posts) if p[0] >= m) for m in (0, 20, 200, 1500)] + [len(rows)]
+    query = live.start_flood_alerts(stream(spark, run, [rows[a:b] for a, b in zip(cuts, cuts[1:])]), f"{run}/t", f"{run}/ck",
+                                    run_to_end=True, state_partitions=2)
+    finish(query)
+    expected = {(a or None, hour(0, t // 1_000_000), i, n) for a in range(200) for t, i, n in alerts_of(
+        sorted((60_000_000 * minute, 1000 * a + i) for minute, b, i in posts if a == b))}
+    assert set(map(tuple, read_files(spark, f"{run}/t", live.ALERT_SCHEMA).collect())) == expected
+    assert len(expected) > 50
+
+
+def test_state_has_a_row_per_group_of_authors(spark):
+    run = work_dir(spark, "t-groups")
+    rows = [(a, a, None, None, hour(0, 0), None, None) for a in range(3000)]
+    query = live.start_flood_alerts(stream(spark, run, [rows]), f"{run}/t", f"{run}/ck", run_to_end=True, state_partitions=2)
+    finish(query)
+    assert 0 < query.recentProgress[0]["stateOperators"][0]["numRowsTotal"] <= 1024
+
+
 def test_trend_lists_cover_ten_minutes(spark):
     rows = [("#b", "2026-12-20 23:55:00", 2), ("#a", "2026-12-20 23:55:00", 1), ("#a", "2026-12-21 00:00:00", 1)]
     rows += [(f"#x{i}", "2026-12-22 00:00:00", 1) for i in range(12)]
