@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from postpulse.functions.text import clean_text
 from postpulse.operators.influence import author_influence
 from postpulse.operators.rules import hashtags_beyond_rules
 from postpulse.operators.sentiment import score_rows, word_influence
@@ -69,3 +70,10 @@ def test_hashtags_beyond_rules(spark):
     assert sorted(map(tuple, hashtags_beyond_rules(posts, rules).collect())) == [
         ("#ice", 1, 0), ("#tree", 2, 0), ("#xmas", 1, 2)]
     assert hashtags_beyond_rules(posts, rules.limit(0)).collect() == []
+
+
+def test_word_influence_cleans_each_text_once(spark, capsys):
+    lexicon = spark.createDataFrame([("good", 2.0, "valence"), ("not", 0.0, "negator")], "token string, valence double, kind string")
+    posts = spark.createDataFrame([("Not good!",)], "text string").select(clean_text(F.col("text")).alias("cleaned_text"))
+    word_influence(posts, lexicon).explain()
+    assert capsys.readouterr().out.count("lower(text") == 1
